@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.inputs import ModelInput, input_array
+from holdfast.models.inputs import ModelInput, with_inputs
 from holdfast.models.linear import LinearChurnModel
 from holdfast.models.trees import Trees
 
@@ -27,7 +27,8 @@ class EnsembleChurnModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn."""
-        scored = self.fitted.transform(features.withColumn("features", array_to_vector(input_array(self.inputs))))
+        vectors = with_inputs(features, self.inputs).withColumn("features", array_to_vector(F.col("inputs")))
+        scored = self.fitted.transform(vectors)
         return scored.select(*features.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
     def trees(self, spark: SparkSession) -> Trees:

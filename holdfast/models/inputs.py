@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import literal
+from holdfast.operators.projection import with_long_array
 from holdfast.schema import CATEGORIES, FLAGS, MEASURES
 
 # Every input is an expression in the plan and a coefficient or split candidate in memory.
@@ -35,12 +35,14 @@ class ModelInput:
     def raw_sql(self) -> str:
         """SQL for the filled but unscaled value. A feature that records no longer have is 0."""
         fill = literal(self.fill_value)
-        if self.feature in CATEGORIES:
-            matches = f"{self.feature} = {literal(self.category)}"
-            return f"CASE WHEN {self.feature} IS NULL THEN {fill} WHEN {matches} THEN 1D ELSE 0D END"
         if self.feature in (*MEASURES, *FLAGS):
             return f"coalesce(double({self.feature}), {fill})"
-        return "0D"
+        if self.feature not in CATEGORIES:
+            return "0D"
+        matches = f"double({self.feature} <=> {literal(self.category)})"
+        if self.category is not None and self.fill_value == 0:
+            return matches
+        return f"IF({self.feature} IS NULL, {fill}, {matches})"
 
     def sql(self) -> str:
         """SQL for the input itself; never null."""
@@ -49,6 +51,6 @@ class ModelInput:
         return f"({self.raw_sql()} - {literal(self.center)}) / {literal(self.spread)}"
 
 
-def input_array(inputs: Sequence[ModelInput]) -> Column:
-    """All inputs of a record, in the given order."""
-    return F.expr(f"CAST(array({', '.join(each.sql() for each in inputs)}) AS array<double>)")
+def with_inputs(features: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
+    """Add the array ``inputs``, in the given order."""
+    return with_long_array(features, "inputs", [each.sql() for each in inputs])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import UnusableDataError
 from holdfast.functions.expressions import literal
 from holdfast.models.inputs import MAX_MODEL_INPUTS, ModelInput
+from holdfast.operators.projection import new_step
 from holdfast.schema import CATEGORIES, MODEL_TERMS
 from holdfast.session import collect_at_most, small_table
 
@@ -73,17 +74,19 @@ class LinearChurnModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn."""
-        return features.withColumn("probability", F.expr(f"1 / (1 + exp(-({self._log_odds_sql()})))"))
+        return new_step(features).withColumn("probability", F.expr(f"1 / (1 + exp(-({self._log_odds_sql()})))"))
 
     def _log_odds_sql(self) -> str:
-        parts = [literal(self.intercept.log_odds(1.0))]
-        dummies = defaultdict(list)
+        """The weighted sum, with centers and spreads folded into the constants."""
+        constant, parts, dummies = self.intercept.log_odds(1.0), [], defaultdict(list)
         for term in self.terms:
             if term.input.feature in CATEGORIES:
                 dummies[term.input.feature].append(term)
             else:
-                parts.append(f"{literal(term.weight)} * ({term.input.sql()})")
-        return " + ".join(parts + [_category_sql(feature, terms) for feature, terms in dummies.items()])
+                constant += term.log_odds(0.0)
+                parts.append(f"{literal(term.weight / term.input.spread)} * {term.input.raw_sql()}")
+        parts += [_category_sql(feature, terms) for feature, terms in dummies.items()]
+        return " + ".join([literal(constant), *parts])
 
 
 def _category_sql(feature: str, terms: Sequence[Term]) -> str:

@@ -5,10 +5,11 @@ whenever it is seen and whatever other records come with it.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
@@ -18,6 +19,7 @@ from holdfast.operators.encoding import MISSING_LABEL
 from holdfast.operators.features import TENURE_GROUPS
 from holdfast.operators.imputation import medians
 from holdfast.operators.profiling import moments, value_counts
+from holdfast.operators.projection import new_step, with_many_columns
 from holdfast.schema import CATEGORIES, FLAGS, MEASURES, TEXT_ATTRIBUTES
 from holdfast.session import collect_at_most, concurrently
 
@@ -82,32 +84,39 @@ class Preparation:
         """Everything a churn model reads: measures, flags, dummies. Id and label are not among them."""
         return [*self.measure_inputs(), *map(ModelInput, FLAGS), *self.dummy_inputs()]
 
-    def measure_columns(self, scaled: bool = True) -> dict[str, Column]:
-        """The filled measures by name, standardized unless ``scaled`` is off."""
-        return {each.feature: F.expr(each.sql() if scaled else each.raw_sql()) for each in self.measure_inputs()}
-
-    def columns(self, encoding: Encoding = "onehot", scaled: bool = True) -> dict[str, Column]:
-        """One column per input, for tools outside Spark, with categories as dummies or as integer codes."""
-        columns = {flag: flag for flag in FLAGS}
-        if encoding == "onehot":
-            columns |= {_dummy_column(index, each): f"int({each.sql()})" for index, each in enumerate(self.dummy_inputs())}
-        elif encoding == "label":
-            columns |= {
-                name: f"int(array_position(array({literals(self.values[name])}), {self._filled(name)})) - 1"
+    def with_measures(self, features: DataFrame, scaled: bool = True) -> DataFrame:
+        """Fill the measures, and standardize them unless ``scaled`` is off."""
+        return features.withColumns(
+            {each.feature: F.expr(each.sql() if scaled else each.raw_sql()) for each in self.measure_inputs()}
+        )
+
+    def design_table(
+        self, features: DataFrame, keep: Sequence[str], encoding: Encoding = "onehot", scaled: bool = True
+    ) -> DataFrame:
+        """The ``keep`` columns and one column per input, with categories as dummies or as integer codes.
+
+        A value that was not seen in fitting sets no dummy, or gets the code -1.
+        """
+        measured = self.with_measures(features, scaled)
+        if encoding == "label":
+            codes = (
+                f"int(array_position(array({literals(self.values[name])}), {self._filled(name)})) - 1 AS {name}"
                 for name in CATEGORIES
-            }
-        else:
+            )
+            return new_step(measured).selectExpr(*keep, *MEASURES, *FLAGS, *codes)
+        if encoding != "onehot":
             raise ValueError(f"Unknown encoding: {encoding}")
-        return self.measure_columns(scaled) | {name: F.expr(sql) for name, sql in columns.items()}
+        dummies = {_dummy_column(index, each): f"int({each.sql()})" for index, each in enumerate(self.dummy_inputs())}
+        return with_many_columns(measured, dummies).selectExpr(*keep, *MEASURES, *FLAGS, *dummies)
 
-    def dummy_names(self) -> Column:
-        """The sorted names of the dummies that are 1 for a record."""
+    def with_dummy_names(self, features: DataFrame) -> DataFrame:
+        """Add ``dummies``: the sorted names of the dummies that are 1 for a record."""
         names = ", ".join(
             f"IF(array_contains(CAST(array({literals(self._levels(name)[1:])}) AS array<string>), {self._filled(name)}),"
             f" concat('{name}_', {self._filled(name)}), '')"
             for name in sorted(CATEGORIES)
         )
-        return F.expr(f"array_remove(array({names}), '')")
+        return new_step(features).selectExpr("*", f"array_remove(array({names}), '') AS dummies")
 
     def _levels(self, category: str) -> list[str]:
         return list(TENURE_GROUPS) if category == "tenure_group" else self.values[category]

@@ -4,8 +4,9 @@ A hundred trees spelled as SQL would be too large for the JVM to compile. The fu
 executors use NumPy and Arrow only, so the workers need not import this package.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,12 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import UnusableDataError
+from holdfast.functions.expressions import pick
 from holdfast.session import scratch_folder
 
+MAX_LEAVES = 64
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -55,8 +60,8 @@ class Trees:
         """
         path = scratch_folder(spark, "trees")
         model.save(path)
-        nodes = _saved_nodes(spark, path).withColumn("tree_weight", F.lit(model.treeWeights)[F.col("treeID")])
-        columns = nodes.selectExpr(
+        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        columns = nodes.withColumn("tree_weight", pick("treeID", model.treeWeights, "double")).selectExpr(
             "treeID",
             "id",
             "IF(leftChild < 0, NULL, split.featureIndex)",
@@ -64,8 +69,8 @@ class Trees:
             "leftChild",
             "rightChild",
             node_value,
-        ).toArrow()
-        return cls.from_nodes(zip(*(column.to_pylist() for column in columns)), root_id=0)
+        )
+        return cls.from_nodes(zip(*(column.to_pylist() for column in columns.toArrow().columns)), root_id=0)
 
     def is_leaf(self, node: int) -> bool:
         """Whether a node ends its branch."""
@@ -78,24 +83,50 @@ class Trees:
             depth, level = depth + 1, self.children[inner].ravel()
         return depth
 
-    def output(self, inputs: Iterable[Column]) -> Column:
-        """The ensemble's output for non-null double ``inputs``, summed in tree order."""
-        roots, feature, threshold, value = self.roots, self.feature, self.threshold, self.value
-        children, depth = self.children.ravel(), self.depth()
+    def output(self, inputs: Sequence[Column]) -> Column:
+        """The output for a few non-null double ``inputs``, summed in tree order. A tree may have 64 leaves.
+
+        Instead of walking the trees, each input looks up, as one bit mask per tree, the leaves that
+        its value can reach. The leaf that all inputs agree on is the one reached.
+        """
+        is_inner = self.children[:, 0] != np.arange(len(self.children))
+        cuts = [np.unique(self.threshold[is_inner & (self.feature == number)]) for number in range(len(inputs))]
+        reachable, leaf_values = self._leaf_masks(cuts)
+        first_leaves = np.arange(0, leaf_values.size, MAX_LEAVES)
 
         @F.arrow_udf("double")
         def sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            cells = np.column_stack([column.to_numpy() for column in columns]).ravel()
-            starts = np.arange(0, cells.size, len(columns))
-            total = np.zeros(starts.size)
-            for node in roots:
-                for _ in range(depth):
-                    node = children[2 * node + (cells[starts + feature[node]] > threshold[node])]
-                total += value[node]
-            return pa.array(total)
+            masks = (table[np.searchsorted(at, column.to_numpy())] for table, at, column in zip(reachable, cuts, columns))
+            leaves = np.bitwise_count(reduce(np.bitwise_and, masks) - 1)
+            return pa.array(leaf_values.take(first_leaves + leaves).cumsum(axis=1)[:, -1])
 
         return sum_of_leaves(*inputs)
 
+    def _leaf_masks(self, cuts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Per input, the reachable leaves by interval between its cuts and by tree; and the leaves' values."""
+        reachable = [np.zeros((len(at) + 1, len(self.roots)), np.uint64) for at in cuts]
+        leaf_values = np.zeros((len(self.roots), MAX_LEAVES))
+        for tree, root in enumerate(self.roots):
+            leaves = list(self._regions(root, cuts, [(0, len(at) + 1) for at in cuts]))
+            if len(leaves) > MAX_LEAVES:
+                raise UnusableDataError(f"A value tree may have {MAX_LEAVES} leaves, not {len(leaves)}")
+            for bit, (leaf, region) in enumerate(leaves):
+                leaf_values[tree, bit] = self.value[leaf]
+                for table, (start, stop) in zip(reachable, region):
+                    table[start:stop, tree] |= 1 << bit
+        return reachable, leaf_values
+
+    def _regions(self, node: int, cuts: Sequence[np.ndarray], region: list[tuple[int, int]]) -> Iterator[tuple]:
+        """Each leaf below ``node``, with the range of each input's intervals that leads to it."""
+        if self.is_leaf(node):
+            yield node, region
+            return
+        number = self.feature[node]
+        start, stop = region[number]
+        split = cuts[number].searchsorted(self.threshold[node], side="right")
+        for child, intervals in zip(self.children[node], [(start, min(stop, split)), (max(start, split), stop)]):
+            yield from self._regions(child, cuts, [*region[:number], intervals, *region[number + 1 :]])
+
     def baseline(self) -> float:
         """The output before any input is known: the sum of the roots' values."""
         return float(self.value[self.roots].sum())
@@ -123,7 +154,3 @@ class Trees:
             return pa.ListArray.from_arrays(np.append(starts, cells.size).astype(np.int32), credit)
 
         return path_contributions(inputs)
-
-
-def _saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    return spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*")

@@ -10,6 +10,7 @@ from holdfast.functions.expressions import evaluated_once, literals
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.features import FLAG_RULES, with_features
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.projection import new_step
 from holdfast.schema import CUSTOMER_COLUMNS
 
 RECORD, EMPTY, BROKEN_QUOTING, SURPLUS_FIELDS = "record", "empty", "broken quoting", "more fields than the header"
@@ -80,11 +81,13 @@ class CustomerFiles:
         )
 
     def _typed(self, lines: DataFrame) -> DataFrame:
-        return clean_customers(
+        texts = (
             lines.selectExpr("*", *(f"get(fields, {name}_at) AS {name}" for name in CUSTOMER_COLUMNS))
             .withColumns({name: unquoted(name) for name in CUSTOMER_COLUMNS})
+            .transform(new_step)
             .withColumns({name: unless_null_token(name, self._null_tokens) for name in CUSTOMER_COLUMNS})
         )
+        return new_step(clean_customers(texts))
 
 
 def _header_names(lines: DataFrame, loose: bool) -> DataFrame:

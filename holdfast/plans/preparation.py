@@ -82,16 +82,17 @@ def prepare(
     saved = load_preparation(spark, saved_preparation) if saved_preparation else None
     data = TrainingData.of(table, test_share, seed, fit_on, saved)
     save_preparation(spark, data.preparation, output)
-    inputs = data.preparation.columns(encoding, scaled)
-    sets = data.customers.withColumns(inputs).selectExpr("customer_id", "label", *inputs, "side")
+    keep = ("customer_id", "label", "side")
+    sets = data.preparation.design_table(data.customers, keep, encoding, scaled)
     stored = save_table(sets, f"{output}/sets", partition_by="side")
+    inputs = [name for name in sets.columns if name not in keep]
     sides, (unlabelled, ungrouped) = concurrently(
         spark,
         lambda: report_rows(side_summary(stored)),
         with_features(table).selectExpr("count(*) - count_if(churn IN ('Yes', 'No'))", "count_if(tenure_group IS NULL)").first,
     )
     write_report(
-        spark, output, rows_without_label=unlabelled, rows_without_tenure_group=ungrouped, sides=sides, inputs=list(inputs)
+        spark, output, rows_without_label=unlabelled, rows_without_tenure_group=ungrouped, sides=sides, inputs=inputs
     )
     return data
 

@@ -19,7 +19,7 @@ _FEATURES = sql.featured(sql.SUBSCRIBERS)
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test sets, and return their rows with the dummies that are set listed by name."""
     data = preparation.prepare(spark, path(data_dir, "subscribers"), scratch_folder(spark, "prepare"))
-    prepared = data.customers.withColumns({**data.preparation.measure_columns(), "dummies": data.preparation.dummy_names()})
+    prepared = data.preparation.with_dummy_names(data.preparation.with_measures(data.customers))
     return prepared.select("customer_id", "label", "side", *MEASURES, *FLAGS, "dummies")
 
 

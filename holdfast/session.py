@@ -18,10 +18,28 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def build_session(name: str = "holdfast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster sizing is left to spark-submit and ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # An unusually wide model runs faster unfused than as a method too large for the JVM to compile.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for intermediate results that must outlive one.
 

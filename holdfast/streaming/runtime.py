@@ -1,12 +1,12 @@
 """What all streaming jobs share: the file source, the trigger, and a sink that tolerates replays."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.session import default_settings
 from holdfast.sources import files
 
 # Ids are remembered for good, because a repeat may arrive at any time. RocksDB keeps them on disk
@@ -16,6 +16,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,7 +33,7 @@ CATCH_UP = Pace()
 
 def arriving(spark: SparkSession, location: str, schema: str, pace: Pace, file_format: str = "parquet") -> DataFrame:
     """The stream of rows in the files at ``location``, present and future."""
-    reader: DataStreamReader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema)
     if pace.files_per_increment:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_increment)
     # By default Spark ignores a file whose timestamp is a week behind the newest, as a restored file's may be.
@@ -49,7 +50,7 @@ def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: s
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    with _default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -69,16 +70,3 @@ class GrowingTable:
         reader = self.spark.read.schema(f"{schema}, increment bigint")
         stored = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
         return (stored if before is None else stored.where(f"increment < {before}")).drop("increment")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for just as long as a starting query needs to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
