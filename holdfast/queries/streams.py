@@ -8,23 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.queries import shared_sql as sql
 from holdfast.queries.data_folder import path
 from holdfast.queries.serving import BATCH_ANSWERS_SQL
-from holdfast.schema import CUSTOMER_TYPES, ddl
 from holdfast.session import scratch_folder
-from holdfast.sources.tables import stored_customers
 from holdfast.streaming import answers, customers, risk
-from holdfast.streaming.runtime import GrowingTable
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn answers to the stream of requests; they equal those of the batch job."""
     output = _catch_up(spark, answers.stream_churn_answers, data_dir, "score_requests", "churn_model")
-    return GrowingTable(spark, f"{output}/answers").read(answers.CHURN_ANSWERS)
+    return answers.read_churn_answers(spark, output)
 
 
 def stream_predict_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's total value beside the formula's future value for the stream of valid requests."""
     output = _catch_up(spark, answers.stream_ltv_answers, data_dir, "score_requests", "ltv_model")
-    return GrowingTable(spark, f"{output}/answers").read(answers.LTV_ANSWERS)
+    return answers.read_ltv_answers(spark, output)
 
 
 BOTH_LTV_ANSWERS_SQL = f"""
@@ -37,7 +34,7 @@ BOTH_LTV_ANSWERS_SQL = f"""
 def stream_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary for each list in the stream of posted lists."""
     output = _catch_up(spark, answers.stream_batch_answers, data_dir, "batch_requests", "churn_model")
-    return GrowingTable(spark, f"{output}/answers").read(answers.BATCH_SUMMARIES)
+    return answers.read_batch_answers(spark, output)
 
 
 BATCH_SUMMARIES_SQL = f"SELECT * EXCLUDE (predictions) FROM ({BATCH_ANSWERS_SQL})"
@@ -46,19 +43,19 @@ BATCH_SUMMARIES_SQL = f"SELECT * EXCLUDE (predictions) FROM ({BATCH_ANSWERS_SQL}
 def stream_ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table grown from the stream of CSV files; it equals the batch load."""
     output = _catch_up(spark, customers.stream_files, data_dir, "extract_lines", source_format="lines")
-    return GrowingTable(spark, f"{output}/customers").read(f"file_id bigint, line_no bigint, {ddl(CUSTOMER_TYPES)}")
+    return customers.read_loaded_customers(spark, output, "lines")
 
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the stream of updates; it equals the batch merge."""
     output = _catch_up(spark, customers.stream_updates, data_dir, "subscribers", "subscriber_updates")
-    return stored_customers(spark, f"{output}/customers").read().drop("exported_at")
+    return customers.read_current_customers(spark, output)
 
 
 def stream_latest_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current churn risk according to the stream of requests."""
     output = _catch_up(spark, risk.stream_latest_risk, data_dir, "score_requests", "churn_model")
-    return risk.latest_risk_table(spark, output).read()
+    return risk.read_latest_risk(spark, output)
 
 
 LATEST_RISK_SQL = f"""
@@ -72,7 +69,7 @@ LATEST_RISK_SQL = f"""
 def stream_daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, rejections and churn risk per day according to the stream of requests."""
     output = _catch_up(spark, risk.stream_daily_risk, data_dir, "score_requests", "churn_model")
-    return risk.daily_risk_table(spark, output).read()
+    return risk.read_daily_risk(spark, output)
 
 
 DAILY_RISK_SQL = f"""
@@ -86,7 +83,7 @@ DAILY_RISK_SQL = f"""
 def stream_retention_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each streamed request that shows high risk for a customer worth retaining."""
     output = _catch_up(spark, risk.stream_alerts, data_dir, "score_requests", "subscribers", "churn_model")
-    return GrowingTable(spark, f"{output}/alerts").read(risk.ALERTS)
+    return risk.read_alerts(spark, output)
 
 
 RETENTION_ALERTS_SQL = f"""

@@ -18,14 +18,6 @@ from holdfast.session import concurrently, persisted
 from holdfast.sources.reports import report_rows, write_report
 from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
 
-CHURN_ANSWERS = (
-    "request_id bigint, customer_id string, status string, churn_prediction int, churn_probability double, risk_level string"
-)
-LTV_ANSWERS = (
-    "request_id bigint, customer_id string, model_ltv double, model_band string, formula_ltv double, formula_band string"
-)
-BATCH_SUMMARIES = "batch_id bigint, status string, total_customers bigint, high_risk_count bigint, avg_churn_probability double"
-
 
 def stream_churn_answers(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Validate and score churn requests as they arrive.
@@ -53,6 +45,14 @@ def stream_churn_answers(spark: SparkSession, requests: str, model: str, output:
     return start(scored.dropDuplicates(["request_id"]), deliver, output, pace)
 
 
+def read_churn_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The churn answers given so far."""
+    return GrowingTable(spark, f"{output}/answers").read(
+        "request_id bigint, customer_id string, status string, "
+        "churn_prediction int, churn_probability double, risk_level string"
+    )
+
+
 def stream_ltv_answers(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Answer valid requests as they arrive, with the model's total value beside the formula's future value."""
     estimates = {"model": load_ltv_model(spark, model).estimate(), "formula": LtvFormula().estimate()}
@@ -70,6 +70,14 @@ def stream_ltv_answers(spark: SparkSession, requests: str, model: str, output: s
     return start(needed.dropDuplicates(["request_id"]), deliver, output, pace)
 
 
+def read_ltv_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The value answers given so far."""
+    return GrowingTable(spark, f"{output}/answers").read(
+        "request_id bigint, customer_id string, "
+        "model_ltv double, model_band string, formula_ltv double, formula_band string"
+    )
+
+
 def stream_batch_answers(spark: SparkSession, batches: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Summarize each posted list of customers as it arrives."""
     churn_model = load_churn_model(spark, model)
@@ -81,6 +89,13 @@ def stream_batch_answers(spark: SparkSession, batches: str, model: str, output:
     return start(arriving(spark, batches, BATCHES, pace).dropDuplicates(["batch_id"]), deliver, output, pace)
 
 
+def read_batch_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The list summaries given so far."""
+    return GrowingTable(spark, f"{output}/answers").read(
+        "batch_id bigint, status string, total_customers bigint, high_risk_count bigint, avg_churn_probability double"
+    )
+
+
 def _whole_if_invalid() -> Column:
     """The record as posted if it must be quarantined. Valid records pass the shuffle without their attributes."""
     return F.when(~is_valid(), F.struct("*"))

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators.customer_files import CustomerFiles
 from holdfast.plans.ingestion import CustomerStore
-from holdfast.schema import FILE_LINES, UPDATES
+from holdfast.schema import CUSTOMER_TYPES, FILE_LINES, UPDATES, ddl
 from holdfast.session import concurrently, persisted
-from holdfast.sources.text_lines import SourceFormat, number_lines, with_file_position
+from holdfast.sources.tables import stored_customers
+from holdfast.sources.text_lines import FILE_ID, SourceFormat, number_lines, with_file_position
 from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
 
 
@@ -30,12 +31,11 @@ def stream_files(
     else:
         stream = arriving(spark, source, FILE_LINES, pace)
     customers, quarantine, ledger = (GrowingTable(spark, f"{output}/{name}") for name in ("customers", "quarantine", "loaded_files"))
-    ledger_schema = f"file_id {dict(stream.dtypes)['file_id']}"
 
     def load(increment: DataFrame, number: int) -> None:
         lines = number_lines(increment) if source_format == "csv" else increment
         delivered = lines.where("line_no = 0").groupBy(*lines.columns).agg(F.count("*").alias("deliveries"))
-        with persisted(delivered.join(ledger.read(ledger_schema, before=number), "file_id", "left_anti")) as new_files:
+        with persisted(delivered.join(ledger.read(FILE_ID[source_format], before=number), "file_id", "left_anti")) as new_files:
             bodies = lines.where("line_no > 0")
             if not new_files.where("deliveries > 1").isEmpty():
                 bodies = bodies.distinct()
@@ -51,6 +51,12 @@ def stream_files(
     return start(stream, load, output, pace)
 
 
+def read_loaded_customers(spark: SparkSession, output: str, source_format: SourceFormat = "csv") -> DataFrame:
+    """The records of the files loaded so far."""
+    schema = f"{FILE_ID[source_format]}, line_no bigint, {ddl(CUSTOMER_TYPES)}"
+    return GrowingTable(spark, f"{output}/customers").read(schema)
+
+
 def stream_updates(spark: SparkSession, customers: str, updates: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the stored customer table current from a stream of late, repeated and unordered updates.
 
@@ -60,3 +66,8 @@ def stream_updates(spark: SparkSession, customers: str, updates: str, output: st
     stream = arriving(spark, updates, UPDATES, pace)
     store = CustomerStore(spark, customers, output)
     return start(stream, lambda increment, _: store.merge(increment), output, pace)
+
+
+def read_current_customers(spark: SparkSession, output: str) -> DataFrame:
+    """One row per customer, with the id of the update that last changed it."""
+    return stored_customers(spark, f"{output}/customers").read().drop("exported_at")

@@ -30,26 +30,10 @@ from holdfast.sources.merge_table import MergeTable
 from holdfast.sources.tables import read_customers
 from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
 
-ALERTS = "request_id bigint, customer_id string, churn_probability double, total_ltv double, value_at_risk double"
-
 _REQUEST_TIME = "coalesce(sent_at, received_at)"
 _SECONDS_PER_DAY = 86400
 
 
-def latest_risk_table(spark: SparkSession, output: str) -> MergeTable:
-    """Each customer's current risk. The request count only grows, so it tells the newer row."""
-    schema = """customer_id string, request_id bigint, as_of timestamp, requests bigint,
-                churn_probability double, risk_level string"""
-    return MergeTable(spark, f"{output}/latest_risk", schema, "customer_id", ["requests"])
-
-
-def daily_risk_table(spark: SparkSession, output: str) -> MergeTable:
-    """The figures of each day. The counts only grow, so they tell the newer row."""
-    schema = """day date, rejected bigint, scored bigint, predicted_churners bigint,
-                high_risk bigint, medium_risk bigint, low_risk bigint, avg_churn_probability double"""
-    return MergeTable(spark, f"{output}/daily_risk", schema, "day", ["scored", "rejected"])
-
-
 def stream_latest_risk(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Maintain each customer's request count and the churn risk of their latest valid request, in ``latest_risk``.
 
@@ -64,10 +48,15 @@ def stream_latest_risk(spark: SparkSession, requests: str, model: str, output: s
         .agg(latest, F.expr("count(*) AS requests"))
         .select("customer_id", "latest.request_id", "latest.as_of", "requests", *churn_answer("latest.probability"))
     )
-    table = latest_risk_table(spark, output)
+    table = _latest_risk_table(spark, output)
     return start(current, lambda changed, _: table.merge(changed), output, pace)
 
 
+def read_latest_risk(spark: SparkSession, output: str) -> DataFrame:
+    """Each customer's current risk."""
+    return _latest_risk_table(spark, output).read()
+
+
 def stream_daily_risk(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep request volume, rejections and churn risk per UTC day in ``daily_risk``, corrected as late requests arrive."""
     churn_model = load_churn_model(spark, model)
@@ -89,10 +78,15 @@ def stream_daily_risk(spark: SparkSession, requests: str, model: str, output: st
             (mean_units / PROBABILITY_UNITS).alias("avg_churn_probability"),
         )
     )
-    table = daily_risk_table(spark, output)
+    table = _daily_risk_table(spark, output)
     return start(days, lambda changed, _: table.merge(changed), output, pace)
 
 
+def read_daily_risk(spark: SparkSession, output: str) -> DataFrame:
+    """The current figures of each day."""
+    return _daily_risk_table(spark, output).read()
+
+
 def stream_alerts(
     spark: SparkSession, requests: str, customers: str, model: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
@@ -123,6 +117,27 @@ def stream_alerts(
     return start(at_risk, raise_alerts, output, pace)
 
 
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts raised so far."""
+    return GrowingTable(spark, f"{output}/alerts").read(
+        "request_id bigint, customer_id string, churn_probability double, total_ltv double, value_at_risk double"
+    )
+
+
+def _latest_risk_table(spark: SparkSession, output: str) -> MergeTable:
+    """The request count only grows, so it tells the newer row."""
+    schema = """customer_id string, request_id bigint, as_of timestamp, requests bigint,
+                churn_probability double, risk_level string"""
+    return MergeTable(spark, f"{output}/latest_risk", schema, "customer_id", ["requests"])
+
+
+def _daily_risk_table(spark: SparkSession, output: str) -> MergeTable:
+    """The counts only grow, so they tell the newer row."""
+    schema = """day date, rejected bigint, scored bigint, predicted_churners bigint,
+                high_risk bigint, medium_risk bigint, low_risk bigint, avg_churn_probability double"""
+    return MergeTable(spark, f"{output}/daily_risk", schema, "day", ["scored", "rejected"])
+
+
 def _scored_customer_requests(spark: SparkSession, requests: str, model: str, pace: Pace) -> DataFrame:
     """The stream of valid requests that name a customer, with their churn probability."""
     churn_model = load_churn_model(spark, model)

@@ -1,8 +1,10 @@
 """Ordinary records to vary in tests. All customers here are made up."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,10 +69,12 @@ def table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
-def stored(spark: SparkSession, rows: list[dict], schema: str, path) -> str:
-    """Add the rows to a Parquet folder as one more file."""
-    table(spark, rows, schema).coalesce(1).write.parquet(str(path), mode="append")
-    return str(path)
+def add_file(rows: list[dict], schema: str, folder: Path) -> str:
+    """Add the rows to a Parquet folder as one more file, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    content = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+    pq.write_table(content, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return str(folder)
 
 
 def by_key(df: DataFrame, *key: str) -> dict:
