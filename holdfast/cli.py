@@ -12,7 +12,17 @@ from typing import Any
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.errors import HoldfastError
-from holdfast.plans import evaluation, explanation, exploration, ingestion, preparation, retention, serving, training, valuation
+from holdfast.plans import (
+    evaluation,
+    explanation,
+    exploration,
+    ingestion,
+    preparation,
+    retention,
+    serving,
+    training,
+    valuation,
+)
 from holdfast.session import build_session
 from holdfast.streaming import answers, customers, risk
 
@@ -26,6 +36,7 @@ JOBS = (
     preparation.prepare,
     preparation.impute,
     preparation.split,
+    preparation.review_split,
     preparation.fit_scaler,
     preparation.scale_updates,
     preparation.fit_vocabulary,
@@ -59,6 +70,7 @@ JOBS = (
     answers.stream_churn_answers,
     answers.stream_ltv_answers,
     answers.stream_batch_answers,
+    answers.stream_call_answers,
     risk.stream_latest_risk,
     risk.stream_daily_risk,
     risk.stream_alerts,
@@ -88,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in JOBS:
         description = inspect.getdoc(job)
-        command = commands.add_parser(_dashed(job.__name__), help=description.partition("\n")[0], description=description)
+        command = commands.add_parser(
+            _dashed(job.__name__), help=description.partition("\n")[0], description=description
+        )
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):
@@ -120,7 +134,9 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 def _value(parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
     if dataclasses.is_dataclass(parameter.annotation):
-        return parameter.annotation(**{field.name: options[field.name] for field in dataclasses.fields(parameter.annotation)})
+        return parameter.annotation(
+            **{field.name: options[field.name] for field in dataclasses.fields(parameter.annotation)}
+        )
     return options[parameter.name]
 
 

@@ -28,6 +28,11 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(map(literal, values))
 
 
+def array_literal(values: Iterable[Scalar], kind: str) -> str:
+    """SQL for an array of constants, which has elements of the SQL type ``kind`` even if it is empty."""
+    return f"CAST(array({literals(values)}) AS array<{kind}>)"
+
+
 def lookup(key: str, table: Mapping[Scalar, Scalar], default: Scalar = None) -> Column:
     """The entry of a small fixed table for ``key``, or ``default`` if it has none."""
     cases = " ".join(f"WHEN {literal(name)} THEN {literal(value)}" for name, value in table.items())
@@ -36,7 +41,7 @@ def lookup(key: str, table: Mapping[Scalar, Scalar], default: Scalar = None) ->
 
 def pick(index: str, values: Iterable[Scalar], kind: str) -> Column:
     """The constant at the 0-based ``index`` of ``values``, as the SQL type ``kind``."""
-    return F.expr(f"CAST(array({literals(values)}) AS array<{kind}>)[{index}]")
+    return F.expr(f"{array_literal(values, kind)}[{index}]")
 
 
 def evaluated_once(expression: Column) -> Column:

@@ -53,7 +53,9 @@ class LinearChurnModel:
         return cls(intercepts[0], [term for term in terms if term.input.feature != INTERCEPT])
 
     @classmethod
-    def from_weights(cls, intercept: float, inputs: Sequence[ModelInput], weights: Sequence[float]) -> "LinearChurnModel":
+    def from_weights(
+        cls, intercept: float, inputs: Sequence[ModelInput], weights: Sequence[float]
+    ) -> "LinearChurnModel":
         """Number freshly fitted weights as terms."""
         terms = [Term(number, each, weight) for number, (each, weight) in enumerate(zip(inputs, weights), start=1)]
         return cls(Term(0, ModelInput(INTERCEPT, fill_value=1.0), intercept), terms)

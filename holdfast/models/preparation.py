@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
-from holdfast.functions.expressions import literal, literals
+from holdfast.functions.expressions import array_literal, literal, literals
 from holdfast.models.inputs import MAX_MODEL_INPUTS, ModelInput
 from holdfast.operators.encoding import MISSING_LABEL
 from holdfast.operators.features import TENURE_GROUPS
@@ -111,11 +111,12 @@ class Preparation:
 
     def with_dummy_names(self, features: DataFrame) -> DataFrame:
         """Add ``dummies``: the sorted names of the dummies that are 1 for a record."""
-        names = ", ".join(
-            f"IF(array_contains(CAST(array({literals(self._levels(name)[1:])}) AS array<string>), {self._filled(name)}),"
-            f" concat('{name}_', {self._filled(name)}), '')"
-            for name in sorted(CATEGORIES)
-        )
+
+        def dummy_name(category: str) -> str:
+            value, with_dummy = self._filled(category), array_literal(self._levels(category)[1:], "string")
+            return f"IF(array_contains({with_dummy}, {value}), concat('{category}_', {value}), '')"
+
+        names = ", ".join(map(dummy_name, sorted(CATEGORIES)))
         return new_step(features).selectExpr("*", f"array_remove(array({names}), '') AS dummies")
 
     def _levels(self, category: str) -> list[str]:

@@ -11,7 +11,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
@@ -96,7 +96,9 @@ class Trees:
 
         @F.arrow_udf("double")
         def sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            masks = (table[np.searchsorted(at, column.to_numpy())] for table, at, column in zip(reachable, cuts, columns))
+            masks = (
+                table[np.searchsorted(at, column.to_numpy())] for table, at, column in zip(reachable, cuts, columns)
+            )
             leaves = np.bitwise_count(reduce(np.bitwise_and, masks) - 1)
             return pa.array(leaf_values.take(first_leaves + leaves).cumsum(axis=1)[:, -1])
 
@@ -136,7 +138,9 @@ class Trees:
 
         Every split on a record's path credits the change of value, from parent to child, to its input.
         """
-        shared = spark.sparkContext.broadcast((self.roots, self.feature, self.threshold, self.children.ravel(), self.value))
+        shared = spark.sparkContext.broadcast(
+            (self.roots, self.feature, self.threshold, self.children.ravel(), self.value)
+        )
         depth = self.depth()
 
         @F.arrow_udf("array<double>")

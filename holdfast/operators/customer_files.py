@@ -13,8 +13,10 @@ from holdfast.operators.joins import lookup_join
 from holdfast.operators.projection import new_step
 from holdfast.schema import CUSTOMER_COLUMNS
 
-RECORD, EMPTY, BROKEN_QUOTING, SURPLUS_FIELDS = "record", "empty", "broken quoting", "more fields than the header"
-_IS_MALFORMED = f"line_kind IN ({literals([BROKEN_QUOTING, SURPLUS_FIELDS])})"
+# A line is a record, empty, or malformed for one of three reasons.
+RECORD, EMPTY = "record", "empty"
+NO_HEADER, BROKEN_QUOTING, SURPLUS_FIELDS = "no readable header", "broken quoting", "more fields than the header"
+_IS_MALFORMED = f"line_kind NOT IN ({literals([RECORD, EMPTY])})"
 
 
 class CustomerFiles:
@@ -30,17 +32,18 @@ class CustomerFiles:
         self._headers = _header_names(lines, loose_headers)
         layouts = self._headers.selectExpr(
             "file_id",
-            "size(names) AS header_columns",
+            "array_size(names) AS header_columns",
             *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in CUSTOMER_COLUMNS),
         )
         line_kind = F.expr(
             f"""CASE WHEN line = '' THEN '{EMPTY}'
+                     WHEN header_columns IS NULL THEN '{NO_HEADER}'
                      WHEN fields IS NULL THEN '{BROKEN_QUOTING}'
                      WHEN size(fields) > header_columns THEN '{SURPLUS_FIELDS}'
                      ELSE '{RECORD}' END"""
         )
         self._lines = (
-            lookup_join(lines.where("line_no > 0"), layouts, "file_id")
+            lookup_join(lines.where("line_no > 0"), layouts, "file_id", "left")
             .withColumn("fields", evaluated_once(split_fields("line")))
             .withColumn("line_kind", line_kind)
         )
@@ -74,7 +77,7 @@ class CustomerFiles:
         known = f"array({literals(CUSTOMER_COLUMNS)})"
         return self._headers.join(counts, "file_id", "left").selectExpr(
             "file_id",
-            "size(names) AS header_columns",
+            "array_size(names) AS header_columns",
             f"sort_array(array_except({known}, names)) AS absent_columns",
             f"sort_array(array_except(names, {known})) AS unknown_columns",
             *(f"coalesce({name}, 0) AS {name}" for name in tallies),
@@ -92,7 +95,7 @@ class CustomerFiles:
 
 def _header_names(lines: DataFrame, loose: bool) -> DataFrame:
     """The column names of each file, without quotes and surrounding spaces."""
-    headers = lines.where("line_no = 0").select("file_id", split_fields("line").alias("names"))
+    headers = lines.where("line_no = 0").select("file_id", split_fields("nullif(line, '')").alias("names"))
     stripped = """trim(replace(regexp_replace(name, r'\\A"|"\\z', ''), '""', '"'))"""
     headers = headers.withColumn("names", F.expr(f"transform(names, name -> {stripped})"))
     if not loose:

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import literals, lookup
+from holdfast.functions.expressions import array_literal, lookup
 from holdfast.operators.features import TENURE_GROUPS
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.profiling import column_cells, name_columns, value_counts
@@ -44,7 +44,9 @@ class Vocabulary:
     @classmethod
     def fit(cls, features: DataFrame) -> "Vocabulary":
         """For one-hot encoding: the texts that occur, by code point, and all tenure groups in their own order."""
-        return cls(_number_values(value_counts(features, CATEGORIES).where("value IS NOT NULL"), fixed_tenure_groups=True))
+        return cls(
+            _number_values(value_counts(features, CATEGORIES).where("value IS NOT NULL"), fixed_tenure_groups=True)
+        )
 
     @property
     def width(self) -> int:
@@ -57,11 +59,13 @@ class Vocabulary:
         for column in columns:
             name = f"{column}_position"
             if column in self._inline:
-                known = f"CAST(array({literals(self._inline[column])}) AS array<string>)"
+                known = array_literal(self._inline[column], "string")
                 positions[name] = F.expr(f"int(coalesce(array_position({known}, {column}), 0)) - 1")
             else:
                 entries = self.table.where(F.col("column_name") == column)
-                features = lookup_join(features, entries.selectExpr(f"value AS {column}", f"position AS {name}"), column, "left")
+                features = lookup_join(
+                    features, entries.selectExpr(f"value AS {column}", f"position AS {name}"), column, "left"
+                )
                 positions[name] = F.expr(f"coalesce({name}, -1)")
         return features.withColumns(positions)
 
@@ -75,7 +79,9 @@ def _number_values(counts: DataFrame, fixed_tenure_groups: bool) -> DataFrame:
     ranked = numbered(counts, "number", "column_name", "value")
     starts = dict(ranked.groupBy("column_name").min("number").collect())
     position = (F.col("number") - lookup("column_name", starts)).cast("int")
-    texts = ranked.where("column_name != 'tenure_group'").select("column_name", "value", position.alias("position"), "customers")
+    texts = ranked.where("column_name != 'tenure_group'").select(
+        "column_name", "value", position.alias("position"), "customers"
+    )
     groups = ranked.where("column_name = 'tenure_group'").collect()
     return texts.union(small_table(spark, list(_numbered_entries(groups, fixed_tenure_groups)), VOCABULARY))
 
@@ -97,7 +103,7 @@ def one_hot_encode(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the sparse one-hot encoding: the ``width`` of the dummies and the ascending numbers of the ``ones``."""
     offsets = accumulate((max(vocabulary.sizes[column] - 1, 0) for column in CATEGORIES), initial=0)
     dummies = ", ".join(
-        f"IF({column}_position > 0, {column}_position + {offset - 1}, -1)" for column, offset in zip(CATEGORIES, offsets)
+        f"IF({name}_position > 0, {name}_position + {offset - 1}, -1)" for name, offset in zip(CATEGORIES, offsets)
     )
     return vocabulary.with_positions(features).selectExpr(
         *features.columns, f"{vocabulary.width} AS width", f"array_remove(array({dummies}), -1) AS ones"

@@ -28,7 +28,7 @@ _FLAGGED = f"probability > {literal(DECISION_THRESHOLD)}"
 
 def usable_scores(holdout: DataFrame) -> DataFrame:
     """The kept test-side scores with a real outcome, renamed ``label``, and a probability from 0 to 1."""
-    return holdout.where("churned IN (0, 1) AND probability >= 0 AND probability <= 1").withColumnRenamed("churned", "label")
+    return holdout.where("churned IN (0, 1) AND probability BETWEEN 0 AND 1").withColumnRenamed("churned", "label")
 
 
 def usable_estimates(holdout: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def missing_values(customers: DataFrame) -> DataFrame:
     """The missing cells of each customer column, and of ``all`` columns together."""
-    counts = customers.selectExpr("count(*) AS total", *(f"count(*) - count({name}) AS {name}" for name in CUSTOMER_COLUMNS))
+    counts = customers.selectExpr(
+        "count(*) AS total", *(f"count(*) - count({name}) AS {name}" for name in CUSTOMER_COLUMNS)
+    )
     rows = [f"'{name}', total, {name}" for name in CUSTOMER_COLUMNS]
     rows.append(f"'all', total * {len(CUSTOMER_COLUMNS)}, {' + '.join(CUSTOMER_COLUMNS)}")
     profile = counts.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, cells, missing)")
@@ -44,7 +46,9 @@ def missing_values(customers: DataFrame) -> DataFrame:
 def load_quality(customers: DataFrame) -> dict:
     """The figures that vouch for a load: its rows, the gaps per column and the churn distribution."""
     total, churned, retained, *present = customers.selectExpr(
-        "count(*)", "count_if(churn = 'Yes')", "count_if(churn = 'No')", *(f"count({name})" for name in CUSTOMER_COLUMNS)
+        "count(*)", "count_if(churn = 'Yes')", "count_if(churn = 'No')", *(
+            f"count({name})" for name in CUSTOMER_COLUMNS
+        )
     ).first()
     outcomes = {"churned": churned, "retained": retained, "unlabelled": total - churned - retained}
     return {

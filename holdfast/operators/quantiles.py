@@ -20,7 +20,8 @@ from holdfast.functions.expressions import literal, pick
 
 # Doubles span fewer than 1,500 powers of e on each side of zero, which bounds the first scan's cells.
 CELLS_PER_POWER_OF_E = 64
-CELLS_PER_SPLIT = 16384
+# Later scans share this many cells among the ranks that are still open.
+CELLS_PER_SCAN = 32768
 
 
 @dataclass(frozen=True)
@@ -95,13 +96,15 @@ class SortedColumns:
                 "width": pick("series", [cell.high - cell.low for cell in cells], "double"),
             }
         )
-        counts = _count_cells(values, f"floor((value - low) / width * {CELLS_PER_SPLIT})")
+        counts = _count_cells(values, f"floor((value - low) / width * {max(CELLS_PER_SCAN // len(cells), 2)})")
         return {cell: _in_order(cell.column, counts[index], cell.below) for index, cell in enumerate(cells)}
 
 
 def _count_cells(values: DataFrame, *cell_key: str) -> dict[int, list[list]]:
     """The lowest value, highest value and size of every occupied cell, by series."""
-    cells = values.groupBy("series", *map(F.expr, cell_key)).agg(F.expr("struct(min(value), max(value), count(*)) cell"))
+    cells = values.groupBy("series", *map(F.expr, cell_key)).agg(
+        F.expr("struct(min(value), max(value), count(*)) cell")
+    )
     counts = defaultdict(list)
     for series, *cell in cells.select("series", "cell.*").collect():
         counts[series].append(cell)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
@@ -37,14 +37,18 @@ def train_sizes(strata: Sequence[int], test_share: float = TEST_SHARE) -> list[i
     return [whole + (index in favoured) for index, (whole, _) in enumerate(shares)]
 
 
-def fit_split(customers: DataFrame, stratified: bool, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
-    """An expression for each customer's side. A stratified split keeps the proportions of ``label``.
+def with_sides(
+    customers: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, stratified: bool = True
+) -> DataFrame:
+    """Add each customer's ``side``. A stratified split keeps the proportions of ``label``.
 
     Rows that share an id stay together, so sizes are exact as long as ids are unique.
     """
     draw = f"(shiftrightunsigned(xxhash64({seed}L, {_ID}), {64 - DRAW_BITS}) / {2**DRAW_BITS}D)"
     strata = {"retained": "label = 0", "churned": "label = 1"} if stratified else {"everyone": "true"}
-    draws = customers.selectExpr(f"{_ID} AS id", *(f"IF({rule}, {draw}, NULL) AS {name}" for name, rule in strata.items()))
+    draws = customers.selectExpr(
+        f"{_ID} AS id", *(f"IF({rule}, {draw}, NULL) AS {name}" for name, rule in strata.items())
+    )
     ranked = SortedColumns(draws, list(strata))
     sizes = train_sizes([ranked.count(name) for name in strata], test_share)
 
@@ -52,7 +56,7 @@ def fit_split(customers: DataFrame, stratified: bool, test_share: float = TEST_S
     for (name, rank), cut in ranked.locate((name, size - 1) for name, size in zip(strata, sizes) if size).items():
         on_cut = f"{draw} = {literal(cut.low)} AND {_tie_break(draws, cut, rank)}"
         is_train.append(f"({strata[name]} AND ({draw} < {literal(cut.low)} OR {on_cut}))")
-    return F.expr(f"IF({' OR '.join(is_train)}, '{TRAIN}', '{TEST}')")
+    return customers.withColumn("side", F.expr(f"IF({' OR '.join(is_train)}, '{TRAIN}', '{TEST}')"))
 
 
 def _tie_break(draws: DataFrame, cut: Cell, rank: int) -> str:

@@ -64,7 +64,9 @@ def backtest_churn_model(spark: SparkSession, customers: str, model: str, output
 
     Writes ``backtest``.
     """
-    return save_table(backtest_churn(read_customers(spark, customers), load_churn_model(spark, model)), f"{output}/backtest")
+    return save_table(
+        backtest_churn(read_customers(spark, customers), load_churn_model(spark, model)), f"{output}/backtest"
+    )
 
 
 def backtest_ltv_model(spark: SparkSession, customers: str, model: str, output: str) -> DataFrame:
@@ -72,4 +74,6 @@ def backtest_ltv_model(spark: SparkSession, customers: str, model: str, output:
 
     Writes ``backtest``.
     """
-    return save_table(backtest_ltv(read_customers(spark, customers), load_ltv_model(spark, model)), f"{output}/backtest")
+    return save_table(
+        backtest_ltv(read_customers(spark, customers), load_ltv_model(spark, model)), f"{output}/backtest"
+    )

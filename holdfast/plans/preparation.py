@@ -1,6 +1,7 @@
 """Turning a customer table into what a model can learn from, as one job or step by step."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from holdfast.operators.cleaning import clean_customers, labelled
 from holdfast.operators.encoding import VOCABULARY, Vocabulary, one_hot_encode, with_dummy_names
 from holdfast.operators.features import with_features
 from holdfast.operators.imputation import fill_gaps, fit_fills
-from holdfast.operators.splitting import IS_TEST, IS_TRAIN, SEED, TEST_SHARE, check_split, fit_split, side_summary
+from holdfast.operators.splitting import IS_TEST, IS_TRAIN, SEED, TEST_SHARE, check_split, side_summary, with_sides
 from holdfast.operators.validation import valid_records
 from holdfast.schema import MEASURES, REQUESTS, UPDATES
 from holdfast.session import concurrently
@@ -41,14 +42,11 @@ class TrainingData:
     ) -> "TrainingData":
         """Derive features, split by label, and fit the preparation unless a ``saved`` one is given."""
         features = with_features(labelled(customers))
-
-        def split() -> DataFrame:
-            return features.withColumn("side", fit_split(features, True, test_share, seed))
-
+        assign_sides = partial(with_sides, features, test_share, seed)
         if saved or fit_on == "train":
-            sides = split()
+            sides = assign_sides()
             return cls(sides, saved or Preparation.fit(sides.where(IS_TRAIN)))
-        return cls(*concurrently(customers.sparkSession, split, lambda: Preparation.fit(features)))
+        return cls(*concurrently(customers.sparkSession, assign_sides, partial(Preparation.fit, features)))
 
     @property
     def train(self) -> DataFrame:
@@ -86,11 +84,10 @@ def prepare(
     sets = data.preparation.design_table(data.customers, keep, encoding, scaled)
     stored = save_table(sets, f"{output}/sets", partition_by="side")
     inputs = [name for name in sets.columns if name not in keep]
-    sides, (unlabelled, ungrouped) = concurrently(
-        spark,
-        lambda: report_rows(side_summary(stored)),
-        with_features(table).selectExpr("count(*) - count_if(churn IN ('Yes', 'No'))", "count_if(tenure_group IS NULL)").first,
+    left_out = with_features(table).selectExpr(
+        "count(*) - count_if(churn IN ('Yes', 'No'))", "count_if(tenure_group IS NULL)"
     )
+    sides, (unlabelled, ungrouped) = concurrently(spark, lambda: report_rows(side_summary(stored)), left_out.first)
     write_report(
         spark, output, rows_without_label=unlabelled, rows_without_tenure_group=ungrouped, sides=sides, inputs=inputs
     )
@@ -109,17 +106,25 @@ def impute(spark: SparkSession, customers: str, output: str) -> DataFrame:
     return filled
 
 
-def split(spark: SparkSession, customers: str, output: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split(
+    spark: SparkSession, customers: str, output: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Split the labelled customers into train and test sides of exact size and equal churn rate.
 
-    Writes ``sides``, partitioned by side, and checks that the stored sides are disjoint and complete.
+    Writes ``sides``, partitioned by side.
     """
     outcomes = labelled(read_customers(spark, customers))
-    sides = outcomes.withColumn("side", fit_split(outcomes, True, test_share, seed))
-    stored = save_table(sides, f"{output}/sides", partition_by="side")
-    summary, _ = concurrently(spark, lambda: report_rows(side_summary(stored)), lambda: check_split(outcomes, stored))
-    write_report(spark, output, sides=summary)
-    return stored
+    return save_table(with_sides(outcomes, test_share, seed), f"{output}/sides", partition_by="side")
+
+
+def review_split(spark: SparkSession, customers: str, sides: str, output: str) -> DataFrame:
+    """Check that stored sides are disjoint and complete, and report the size and churn rate of each.
+
+    Writes ``side_summary``.
+    """
+    stored = read_table(spark, sides, "customer_id string, label int, side string")
+    check_split(labelled(read_customers(spark, customers)), stored)
+    return save_table(side_summary(stored), f"{output}/side_summary")
 
 
 def fit_scaler(spark: SparkSession, customers: str, output: str) -> DataFrame:

@@ -6,15 +6,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import MissingInputError
-from holdfast.functions.risk import churn_answer
+from holdfast.functions.risk import churn_answer, risk_level
 from holdfast.models.store import load_churn_model
 from holdfast.operators.cleaning import clean_customers
-from holdfast.operators.features import with_features
-from holdfast.operators.lifetime_value import with_lifetime_value
+from holdfast.operators.lifetime_value import with_segments
 from holdfast.operators.retention import PRIORITY_SHARE, priority_list, retainable, risk_value_cells
-from holdfast.operators.scoring import risk_changes, score_customers
+from holdfast.operators.scoring import risk_and_value, risk_changes, score_customers
 from holdfast.plans.ingestion import CustomerStore
 from holdfast.schema import UPDATES
+from holdfast.session import materialize
 from holdfast.sources import files
 from holdfast.sources.commits import CommittedFolder
 from holdfast.sources.reports import write_report
@@ -30,7 +30,9 @@ def score_base(spark: SparkSession, customers: str, model: str, output: str) ->
     """
     churn_model = load_churn_model(spark, model)
     scored = score_customers(read_customers(spark, customers), churn_model)
-    stored = save_table(scored.select("customer_id", *churn_answer(), "total_ltv", "ltv_segment"), f"{output}/customers")
+    stored = save_table(
+        scored.select("customer_id", *churn_answer(), "total_ltv", "ltv_segment"), f"{output}/customers"
+    )
     write_report(spark, output, stored_rows=stored.count())
     return stored
 
@@ -45,13 +47,15 @@ def rescore_updates(spark: SparkSession, customers: str, updates: str, model: st
     return save_table(moved, f"{output}/risk_changes")
 
 
-def plan_campaign(spark: SparkSession, customers: str, model: str, output: str, share: float = PRIORITY_SHARE) -> DataFrame:
+def plan_campaign(
+    spark: SparkSession, customers: str, model: str, output: str, share: float = PRIORITY_SHARE
+) -> DataFrame:
     """List the share of remaining customers with the most value at risk, in the order to contact them.
 
     Writes ``campaign``.
     """
-    candidates = with_features(with_lifetime_value(retainable(read_customers(spark, customers))))
-    return save_table(priority_list(load_churn_model(spark, model).score(candidates), share), f"{output}/campaign")
+    candidates = risk_and_value(retainable(read_customers(spark, customers)), load_churn_model(spark, model))
+    return save_table(priority_list(candidates, share), f"{output}/campaign")
 
 
 def refresh_dashboard(
@@ -73,13 +77,15 @@ def refresh_dashboard(
 
     def score() -> None:
         remaining = retainable(read_customers(spark, f"{output}/customers"))
-        save_table(score_customers(remaining, churn_model), stages.path("score"))
+        # Reading a merged table takes a join, so it is read once and the percentiles use the narrow result.
+        scored = materialize(risk_and_value(remaining, churn_model), "scored")
+        save_table(with_segments(scored).withColumn("risk_level", risk_level()), stages.path("score"))
 
     def publish() -> None:
         with CommittedFolder(spark, f"{output}/matrix").commit_next("matrix") as version:
             save_table(risk_value_cells(spark.read.parquet(stages.path("score"))), version)
 
-    finished = stages.entries()
+    finished = set(stages.entries())
     for name, run_stage in {"merge": merge, "score": score, "publish": publish}.items():
         if name in finished:
             log.info("Refresh %s has already finished the stage %s", refresh_id, name)

@@ -28,7 +28,9 @@ def value_customers(spark: SparkSession, customers: str, output: str, approximat
     valued = with_lifetime_value(read_customers(spark, customers))
     cuts = approximate_segment_cuts(valued) if approximate else segment_cuts(valued)
     columns = ("historical_ltv", "expected_total_tenure", "remaining_tenure", "predicted_ltv", "total_ltv")
-    stored = save_table(with_segments(valued, cuts).select("customer_id", *columns, "ltv_segment"), f"{output}/customers")
+    stored = save_table(
+        with_segments(valued, cuts).select("customer_id", *columns, "ltv_segment"), f"{output}/customers"
+    )
     (averages,), segments, _ = concurrently(
         spark,
         lambda: report_rows(stored.selectExpr(*(f"avg({name}) AS {name}" for name in AMOUNTS))),

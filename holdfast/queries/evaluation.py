@@ -25,7 +25,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_metrics(holdout_scores(spark, data_dir), _RUN_AND_MODEL)
 
 
-CLASSIFICATION_METRICS_SQL = f'SELECT run_id, model_name, tn, fp, fn, tp, accuracy, "precision", recall, f1 FROM {_JUDGED}'
+CLASSIFICATION_METRICS_SQL = f"""
+    SELECT run_id, model_name, tn, fp, fn, tp, accuracy, "precision", recall, f1 FROM {_JUDGED}"""
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_TRADEOFF_SQL = f"""
     SELECT *, {sql.rate("tp", "tp + fp")} AS "precision", {sql.rate("tp", "tp + fn")} AS recall
     FROM (SELECT run_id, model_name, pct::INTEGER AS threshold_pct,
-                 count(*) FILTER (label = 1 AND p > pct / 100) AS tp, count(*) FILTER (label = 0 AND p > pct / 100) AS fp,
+                 count(*) FILTER (label = 1 AND p > pct / 100) AS tp,
+                 count(*) FILTER (label = 0 AND p > pct / 100) AS fp,
                  count(*) FILTER (label = 1 AND p <= pct / 100) AS fn
           FROM (SELECT *, unnest(range(5, 100, 5)) AS pct FROM {_SCORES}) GROUP BY run_id, model_name, pct)"""
 
@@ -118,7 +120,8 @@ def backtest_saved_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TENURE_SLICES = f"""(SELECT label, p, unnest(['all', coalesce(tenure_group, 'other')]) AS slice
                       FROM {sql.scored(sql.LABELLED, "customer_id")})"""
-CHURN_BACKTEST_SQL = f'SELECT slice, tn, fp, fn, tp, "precision", recall, roc_auc FROM {sql.judged(_TENURE_SLICES, "slice")}'
+CHURN_BACKTEST_SQL = f"""
+    SELECT slice, tn, fp, fn, tp, "precision", recall, roc_auc FROM {sql.judged(_TENURE_SLICES, "slice")}"""
 
 
 def backtest_saved_ltv_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ INGESTED_FILES_SQL = f"SELECT file_id, line_no, {sql.CUSTOMER_COLUMN_LIST} FROM
 
 
 def ingest_with_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse an outage: load the export into a database that does not exist, and return the CSV saved instead."""
+    """Rehearse an outage: load the export to a store that does not exist, and return the CSV saved instead."""
     output = scratch_folder(spark, "fallback")
-    load = ingestion.load_export(spark, path(data_dir, "subscribers"), output, "table:offline_warehouse.customers")
+    load = ingestion.load_export(spark, path(data_dir, "subscribers"), output, "offline:/warehouse/customers")
     return load.rows.withColumn("sink", F.lit(load.sink))
 
 

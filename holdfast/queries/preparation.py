@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.cleaning import labelled
 from holdfast.operators.customer_files import with_file_features
 from holdfast.operators.encoding import label_encode
 from holdfast.operators.features import DERIVED_FEATURES
-from holdfast.operators.splitting import side_summary
+from holdfast.operators.splitting import check_split, side_summary, with_sides
 from holdfast.plans import preparation
 from holdfast.queries import data_folder
 from holdfast.queries import shared_sql as sql
@@ -14,6 +15,11 @@ from holdfast.schema import CATEGORIES, FLAGS, MEASURES, TEXT_ATTRIBUTES
 from holdfast.session import scratch_folder
 
 _FEATURES = sql.featured(sql.SUBSCRIBERS)
+_COMMONEST = "(SELECT {0} FROM customers WHERE {0} IS NOT NULL GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1)"
+_FILLED_TEXTS = ", ".join(f"coalesce({name}, {_COMMONEST.format(name)}) AS {name}" for name in TEXT_ATTRIBUTES)
+_CODES = ", ".join(
+    f"dense_rank() OVER (ORDER BY coalesce({name}, 'nan'))::INTEGER - 1 AS {name}" for name in CATEGORIES
+)
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +34,6 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.impute(spark, path(data_dir, "subscribers"), scratch_folder(spark, "impute"))
 
 
-_COMMONEST = "(SELECT {0} FROM customers WHERE {0} IS NOT NULL GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1)"
 IMPUTED_CUSTOMERS_SQL = f"""
     WITH customers AS {sql.SUBSCRIBERS}
     SELECT * REPLACE (
@@ -36,10 +41,26 @@ IMPUTED_CUSTOMERS_SQL = f"""
         coalesce(tenure, median(tenure) OVER ()) AS tenure,
         coalesce(monthly_charges, median(monthly_charges) OVER ()) AS monthly_charges,
         coalesce(total_charges, 0) AS total_charges,
-        {", ".join(f"coalesce({name}, {_COMMONEST.format(name)}) AS {name}" for name in TEXT_ATTRIBUTES)})
+        {_FILLED_TEXTS})
     FROM customers"""
 
 
+def prepare_label_encoded_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored training rows of both sides when categories become integer codes instead of dummies."""
+    output = scratch_folder(spark, "prepare-codes")
+    preparation.prepare(spark, path(data_dir, "subscribers"), output, encoding="label")
+    return spark.read.parquet(f"{output}/sets").drop("side")
+
+
+_STANDARDIZED = "({0} - avg({0}) OVER ()) / coalesce(nullif(stddev_pop({0}) OVER (), 0), 1) AS {0}"
+LABEL_ENCODED_SETS_SQL = f"""
+    WITH customers AS {sql.featured(sql.LABELLED)}
+    SELECT customer_id, label, {", ".join(map(_STANDARDIZED.format, MEASURES))}, {", ".join(FLAGS)}, {_CODES}
+    FROM (SELECT * REPLACE (
+        {", ".join(f"coalesce({name}, median({name}) OVER ()) AS {name}" for name in MEASURES)}, {_FILLED_TEXTS}
+    ) FROM customers)"""
+
+
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight account features that the churn models use."""
     return data_folder.subscriber_features(spark, data_dir).select("customer_id", "total_charges", *DERIVED_FEATURES)
@@ -77,7 +98,8 @@ VOCABULARY_SQL = f"""
                count(*) AS customers
         FROM cells WHERE value IS NOT NULL AND column_name != 'tenure_group' GROUP BY column_name, value
         UNION ALL
-        SELECT 'tenure_group', name, place, (SELECT count(*) FROM cells WHERE column_name = 'tenure_group' AND value = name)
+        SELECT 'tenure_group', name, place,
+               (SELECT count(*) FROM cells WHERE column_name = 'tenure_group' AND value = name)
         FROM (VALUES ('0-6m', 0), ('6-12m', 1), ('12-24m', 2), ('24-48m', 3), ('48-72m', 4)) tenure_groups(name, place))
     SELECT column_name, value, place::INTEGER AS "position", customers,
            CASE WHEN place > 0 THEN column_name || '_' || value END AS dummy_name
@@ -107,10 +129,7 @@ def label_encode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_encode(data_folder.subscriber_features(spark, data_dir).select("customer_id", *CATEGORIES))
 
 
-LABEL_CODES_SQL = f"""
-    SELECT customer_id,
-           {", ".join(f"(dense_rank() OVER (ORDER BY coalesce({c}, 'nan')) - 1)::INTEGER AS {c}" for c in CATEGORIES)}
-    FROM {_FEATURES}"""
+LABEL_CODES_SQL = f"SELECT customer_id, {_CODES} FROM {_FEATURES}"
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +164,16 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and churn rate of both sides, counted from the stored and checked split."""
-    return side_summary(stratified_split(spark, data_dir))
+    """Size and churn rate of both sides of that split, after checking that they are disjoint and complete."""
+    outcomes = labelled(data_folder.subscribers(spark, data_dir))
+    sides = with_sides(outcomes)
+    check_split(outcomes, sides)
+    return side_summary(sides)
 
 
 SPLIT_SIZES_SQL = f"""
-    WITH sizes AS (SELECT count(*) AS n, sum(label)::BIGINT AS m, count(*) - (count(*) + 4) // 5 AS t FROM {sql.LABELLED}),
+    WITH sizes AS (
+        SELECT count(*) AS n, sum(label)::BIGINT AS m, count(*) - (count(*) + 4) // 5 AS t FROM {sql.LABELLED}),
     shares AS (SELECT *, m * t // n + (m * t % n > (n - m) * t % n)::INTEGER AS trained FROM sizes)
     SELECT *, churners / nullif(customers, 0) AS churn_rate
     FROM (SELECT 'train' AS side, t AS customers, trained AS churners FROM shares

@@ -23,7 +23,8 @@ def _matrix_sql(customers: str) -> str:
                coalesce(sum(p * total_ltv), 0) AS value_at_risk
         FROM (SELECT *, unnest(['Low Value', 'Medium Value', 'High Value']) AS ltv_segment
               FROM (SELECT unnest(['High Risk', 'Medium Risk', 'Low Risk']) AS risk_level))
-        LEFT JOIN (SELECT *, {sql.risk_level()} AS risk_level FROM {sql.scored(sql.segmented(customers), "customer_id")})
+        LEFT JOIN (SELECT *, {sql.risk_level()} AS risk_level
+                   FROM {sql.scored(sql.segmented(customers), "customer_id")})
         USING (risk_level, ltv_segment) GROUP BY ALL)"""
 
 
@@ -45,7 +46,8 @@ def rescore_updated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RISK_CHANGES_SQL = f"""
-    SELECT customer_id, update_id, round(earlier.p, 4) AS old_probability, {sql.risk_level("earlier.p")} AS old_risk_level,
+    SELECT customer_id, update_id,
+           round(earlier.p, 4) AS old_probability, {sql.risk_level("earlier.p")} AS old_risk_level,
            round(later.p, 4) AS new_probability, {sql.risk_level("later.p")} AS new_risk_level
     FROM {sql.scored(sql.NEWEST_UPDATES, "customer_id")} later
     LEFT JOIN {sql.scored(sql.SUBSCRIBERS, "customer_id")} earlier USING (customer_id)"""

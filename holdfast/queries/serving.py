@@ -106,7 +106,8 @@ def _json_field_sql(name: str) -> str:
 
 _PARSED_CALLS = f"""
     calls AS (
-        SELECT DISTINCT call_id, endpoint, CASE WHEN json_valid(body) THEN body ELSE 'null' END::JSON AS body FROM api_calls),
+        SELECT DISTINCT call_id, endpoint, CASE WHEN json_valid(body) THEN body ELSE 'null' END::JSON AS body
+        FROM api_calls),
     lists AS (
         SELECT call_id, endpoint, json_array(body) AS records FROM calls WHERE endpoint IN ('churn', 'ltv')
         UNION ALL
@@ -165,7 +166,8 @@ def rejections_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CALLER_REJECTIONS_SQL = f"""
-    SELECT caller, field, count(*) AS failures, caller_requests, caller_rejected, count(*) / caller_requests AS failure_rate
+    SELECT caller, field, count(*) AS failures, caller_requests, caller_rejected,
+           count(*) / caller_requests AS failure_rate
     FROM (SELECT caller, unnest(failed_fields) AS field, count(*) OVER (PARTITION BY caller) AS caller_requests,
                  count(*) FILTER (len(failed_fields) > 0) OVER (PARTITION BY caller) AS caller_rejected
           FROM {sql.REQUESTS})

@@ -6,7 +6,9 @@ that a mistake in one is not repeated in the other. Each function wraps a relati
 
 from holdfast.schema import ATTRIBUTES, CATEGORIES, CUSTOMER_COLUMNS, FLAGS, MEASURES, SERVICES, TEXT_ATTRIBUTES
 
-EXPECTED_TENURE = "CASE contract WHEN 'Month-to-month' THEN 18 WHEN 'One year' THEN 36 WHEN 'Two year' THEN 60 ELSE 24 END"
+EXPECTED_TENURE = (
+    "CASE contract WHEN 'Month-to-month' THEN 18 WHEN 'One year' THEN 36 WHEN 'Two year' THEN 60 ELSE 24 END"
+)
 CONTRACT_TYPE = "CASE WHEN contract IN ('Month-to-month', 'One year', 'Two year') THEN contract ELSE 'other' END"
 
 
@@ -24,12 +26,14 @@ def whole(text: str) -> str:
 
 def risk_level(p: str = "p") -> str:
     """The risk level of a probability."""
-    return f"CASE WHEN {p} >= 0.7 THEN 'High Risk' WHEN {p} >= 0.4 THEN 'Medium Risk' WHEN {p} < 0.4 THEN 'Low Risk' END"
+    return f"""CASE WHEN {p} >= 0.7 THEN 'High Risk' WHEN {p} >= 0.4 THEN 'Medium Risk'
+                    WHEN {p} < 0.4 THEN 'Low Risk' END"""
 
 
 def value_band(v: str = "v") -> str:
     """The fixed band of an amount."""
-    return f"CASE WHEN {v} >= 3000 THEN 'High Value' WHEN {v} >= 1000 THEN 'Medium Value' WHEN {v} < 1000 THEN 'Low Value' END"
+    return f"""CASE WHEN {v} >= 3000 THEN 'High Value' WHEN {v} >= 1000 THEN 'Medium Value'
+                    WHEN {v} < 1000 THEN 'Low Value' END"""
 
 
 def rate(part: str, total: str) -> str:
@@ -184,7 +188,8 @@ FILE_LINES = f"""(
             regexp_extract_all(line || ',', '{_CSV_FIELD}', 1),
             lambda field: CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END
         ) END AS fields FROM extract_lines),
-    headers AS (SELECT file_id, list_transform(fields, lambda name: trim(name, ' ')) AS names FROM split WHERE line_no = 0)
+    headers AS (
+        SELECT file_id, list_transform(fields, lambda name: trim(name, ' ')) AS names FROM split WHERE line_no = 0)
     SELECT file_id, line_no, names,
            CASE WHEN line_no = 0 THEN 'header' WHEN line = '' THEN 'empty'
                 WHEN len(fields) <= len(names) THEN 'record' ELSE 'malformed' END AS kind,

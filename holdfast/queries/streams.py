@@ -40,6 +40,12 @@ def stream_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_SUMMARIES_SQL = f"SELECT * EXCLUDE (predictions) FROM ({BATCH_ANSWERS_SQL})"
 
 
+def stream_answer_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the stream of raw JSON calls; they equal those of the batch job."""
+    output = _catch_up(spark, answers.stream_call_answers, data_dir, "api_calls", "churn_model", "ltv_model")
+    return answers.read_call_answers(spark, output)
+
+
 def stream_ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table grown from the stream of CSV files; it equals the batch load."""
     output = _catch_up(spark, customers.stream_files, data_dir, "extract_lines", source_format="lines")
@@ -92,7 +98,9 @@ RETENTION_ALERTS_SQL = f"""
     WHERE p >= 0.7 AND churn IS DISTINCT FROM 'Yes' AND total_ltv > p20"""
 
 
-def _catch_up(spark: SparkSession, job: Callable[..., StreamingQuery], data_dir: str, *tables: str, **options: str) -> str:
+def _catch_up(
+    spark: SparkSession, job: Callable[..., StreamingQuery], data_dir: str, *tables: str, **options: str
+) -> str:
     """Run a streaming job on the named tables until nothing is left, and return its output location."""
     output = scratch_folder(spark, job.__name__)
     job(spark, *(path(data_dir, table) for table in tables), output, **options).awaitTermination()

@@ -80,13 +80,16 @@ def ltv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALUE_HISTOGRAM_SQL = f"""
     WITH spread AS (
-        SELECT total_ltv, ltv_segment, min(total_ltv) OVER () AS low, max(total_ltv) OVER () AS high, count(*) OVER () AS n,
+        SELECT total_ltv, ltv_segment, min(total_ltv) OVER () AS low, max(total_ltv) OVER () AS high,
+               count(*) OVER () AS n,
                round(quantile_cont(total_ltv, 0.75) OVER () - quantile_cont(total_ltv, 0.25) OVER (), 6) AS iqr
         FROM {sql.segmented(sql.VALUABLE)}),
-    sized AS (SELECT *, greatest(ceil(log2(n) + 1), ceil((high - low) * cbrt(n) / nullif(2 * iqr, 0)))::BIGINT AS k FROM spread),
+    sized AS (
+        SELECT *, greatest(ceil(log2(n) + 1), ceil((high - low) * cbrt(n) / nullif(2 * iqr, 0)))::BIGINT AS k
+        FROM spread),
     binned AS (
-        SELECT *, least(k - 1, round(100 * (total_ltv - low))::HUGEINT * k // round(100 * (high - low))::HUGEINT)::BIGINT AS bin
-        FROM sized)
+        SELECT *, least(k - 1, above_low * k // round(100 * (high - low))::HUGEINT)::BIGINT AS bin
+        FROM (SELECT *, round(100 * (total_ltv - low))::HUGEINT AS above_low FROM sized))
     SELECT bin, ltv_segment, low + (high - low) * bin / k AS bin_low, low + (high - low) * (bin + 1) / k AS bin_high,
            count(*) AS customers
     FROM binned GROUP BY ALL"""

@@ -21,9 +21,9 @@ class CommittedFolder:
     spark: SparkSession
     root: str
 
-    def entries(self) -> list[str]:
-        """The names of the committed entries, in order."""
-        return files.list_names(self.spark, f"{self.root}/_commits")
+    def entries(self) -> Iterator[str]:
+        """The names of the committed entries, last first."""
+        return files.names_from_last(self.spark, f"{self.root}/_commits")
 
     def path(self, entry: str) -> str:
         """Where an entry's files are."""
@@ -31,8 +31,7 @@ class CommittedFolder:
 
     def latest(self) -> str | None:
         """The path of the last committed entry, if there is one."""
-        entries = self.entries()
-        return self.path(entries[-1]) if entries else None
+        return next(map(self.path, self.entries()), None)
 
     @contextmanager
     def commit(self, entry: str) -> Iterator[str]:
@@ -42,6 +41,6 @@ class CommittedFolder:
 
     def commit_next(self, kind: str) -> AbstractContextManager[str]:
         """Like :meth:`commit`, for a numbered entry that sorts after all earlier ones."""
-        entries = self.entries()
-        number = int(entries[-1].partition("-")[0]) + 1 if entries else 0
+        last = next(self.entries(), None)
+        number = int(last.partition("-")[0]) + 1 if last else 0
         return self.commit(f"{number:010d}-{kind}")

@@ -1,6 +1,7 @@
 """Small files and folder listings, through the same file system layer that Spark uses."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -40,18 +41,10 @@ def holds_data(spark: SparkSession, location: str) -> bool:
     )
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    system, path = _locate(spark, location)
-    system.mkdirs(path)
-
-
-def list_names(spark: SparkSession, location: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, path = _locate(spark, location)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order, fetched only as far as they are asked for."""
+    system, pattern = _locate(spark, f"{folder}/*")
+    return (status.getPath().getName() for status in reversed(system.globStatus(pattern) or []))
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:

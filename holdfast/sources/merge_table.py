@@ -33,7 +33,7 @@ class MergeTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._folder.entries())
+        return self._folder.latest() is not None
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
@@ -59,9 +59,12 @@ class MergeTable:
 
     def _live_paths(self) -> list[str]:
         """The last snapshot, followed by the changes merged after it."""
-        entries = self._folder.entries()
-        start = max((index for index, entry in enumerate(entries) if entry.endswith(SNAPSHOT)), default=0)
-        return [self._folder.path(entry) for entry in entries[start:]]
+        paths = []
+        for entry in self._folder.entries():
+            paths.insert(0, self._folder.path(entry))
+            if entry.endswith(SNAPSHOT):
+                break
+        return paths
 
     def _needs_compaction(self) -> bool:
         snapshot_size, *change_sizes = (files.size_in_bytes(self._spark, path) for path in self._live_paths())

@@ -11,15 +11,18 @@ from holdfast.functions.numbers import cents
 from holdfast.functions.value import value_band
 from holdfast.models.ltv import LTV_FEATURES, LtvFormula
 from holdfast.models.store import load_churn_model, load_ltv_model
-from holdfast.operators.scoring import answer_batches, churn_answers, rejected_batches, with_probability
+from holdfast.operators.api_calls import parse_calls, refused_calls
+from holdfast.operators.scoring import answer_batches, answer_calls, churn_answers, rejected_batches, with_probability
 from holdfast.operators.validation import failed_fields, is_valid
-from holdfast.schema import BATCHES, REQUESTS
+from holdfast.schema import API_CALLS, BATCHES, REQUESTS
 from holdfast.session import concurrently, persisted
 from holdfast.sources.reports import report_rows, write_report
-from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
+from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, first_deliveries, start
 
 
-def stream_churn_answers(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_churn_answers(
+    spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Validate and score churn requests as they arrive.
 
     ``log/N/report.json`` has the count, predicted churners and mean probability of increment N.
@@ -42,7 +45,7 @@ def stream_churn_answers(spark: SparkSession, requests: str, model: str, output:
             )
         write_report(spark, f"{output}/log/{number}", increment=number, **figures)
 
-    return start(scored.dropDuplicates(["request_id"]), deliver, output, pace)
+    return start(first_deliveries(scored, "request_id"), deliver, output, pace)
 
 
 def read_churn_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -53,21 +56,25 @@ def read_churn_answers(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def stream_ltv_answers(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_ltv_answers(
+    spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Answer valid requests as they arrive, with the model's total value beside the formula's future value."""
     estimates = {"model": load_ltv_model(spark, model).estimate(), "formula": LtvFormula().estimate()}
     posted = arriving(spark, requests, REQUESTS, pace)
     needed = posted.select("request_id", "customer_id", *LTV_FEATURES, _whole_if_invalid().alias("rejected"))
     results = [
-        column for name in estimates for column in (cents(name).alias(f"{name}_ltv"), value_band(name).alias(f"{name}_band"))
+        column for name in estimates for column in (
+            cents(name).alias(f"{name}_ltv"), value_band(name).alias(f"{name}_band")
+        )
     ]
 
     def deliver(increment: DataFrame, number: int) -> None:
         with persisted(increment):
-            answers = increment.where("rejected IS NULL").withColumns(estimates).select("request_id", "customer_id", *results)
-            _append(answers, _rejected(increment), output, number)
+            estimated = increment.where("rejected IS NULL").withColumns(estimates)
+            _append(estimated.select("request_id", "customer_id", *results), _rejected(increment), output, number)
 
-    return start(needed.dropDuplicates(["request_id"]), deliver, output, pace)
+    return start(first_deliveries(needed, "request_id"), deliver, output, pace)
 
 
 def read_ltv_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -78,15 +85,19 @@ def read_ltv_answers(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def stream_batch_answers(spark: SparkSession, batches: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_batch_answers(
+    spark: SparkSession, batches: str, model: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Summarize each posted list of customers as it arrives."""
     churn_model = load_churn_model(spark, model)
 
     def deliver(increment: DataFrame, number: int) -> None:
         with persisted(increment):
-            _append(answer_batches(increment, churn_model).drop("predictions"), rejected_batches(increment), output, number)
+            _append(
+                answer_batches(increment, churn_model).drop("predictions"), rejected_batches(increment), output, number
+            )
 
-    return start(arriving(spark, batches, BATCHES, pace).dropDuplicates(["batch_id"]), deliver, output, pace)
+    return start(first_deliveries(arriving(spark, batches, BATCHES, pace), "batch_id"), deliver, output, pace)
 
 
 def read_batch_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -96,6 +107,25 @@ def read_batch_answers(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def stream_call_answers(
+    spark: SparkSession, calls: str, churn_model: str, ltv_model: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Parse, validate, route and answer raw JSON calls as they arrive."""
+    models = load_churn_model(spark, churn_model), load_ltv_model(spark, ltv_model)
+
+    def deliver(increment: DataFrame, number: int) -> None:
+        with persisted(parse_calls(increment)) as parsed:
+            _append(answer_calls(parsed, *models), refused_calls(parsed), output, number)
+
+    return start(first_deliveries(arriving(spark, calls, API_CALLS, pace), "call_id"), deliver, output, pace)
+
+
+def read_call_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The answers to calls given so far."""
+    schema = "call_id bigint, record_no int, status int, score double, band string"
+    return GrowingTable(spark, f"{output}/answers").read(schema)
+
+
 def _whole_if_invalid() -> Column:
     """The record as posted if it must be quarantined. Valid records pass the shuffle without their attributes."""
     return F.when(~is_valid(), F.struct("*"))

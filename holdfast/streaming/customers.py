@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators.customer_files import CustomerFiles
+from holdfast.operators.joins import lookup_join
 from holdfast.plans.ingestion import CustomerStore
 from holdfast.schema import CUSTOMER_TYPES, FILE_LINES, UPDATES, ddl
-from holdfast.session import concurrently, persisted
+from holdfast.session import concurrently
 from holdfast.sources.tables import stored_customers
 from holdfast.sources.text_lines import FILE_ID, SourceFormat, number_lines, with_file_position
 from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
@@ -30,23 +31,21 @@ def stream_files(
         stream = with_file_position(arriving(spark, source, "value string", pace, "text"))
     else:
         stream = arriving(spark, source, FILE_LINES, pace)
-    customers, quarantine, ledger = (GrowingTable(spark, f"{output}/{name}") for name in ("customers", "quarantine", "loaded_files"))
+    customers = GrowingTable(spark, f"{output}/customers")
+    quarantine = GrowingTable(spark, f"{output}/quarantine")
+    loaded_files = GrowingTable(spark, f"{output}/loaded_files")
 
     def load(increment: DataFrame, number: int) -> None:
         lines = number_lines(increment) if source_format == "csv" else increment
-        delivered = lines.where("line_no = 0").groupBy(*lines.columns).agg(F.count("*").alias("deliveries"))
-        with persisted(delivered.join(ledger.read(FILE_ID[source_format], before=number), "file_id", "left_anti")) as new_files:
-            bodies = lines.where("line_no > 0")
-            if not new_files.where("deliveries > 1").isEmpty():
-                bodies = bodies.distinct()
-            # Lines bind to their header by a join, so leaving out a known file's header leaves out the file.
-            customer_files = CustomerFiles(bodies.unionByName(new_files.drop("deliveries")), loose_headers)
-            concurrently(
-                spark,
-                lambda: customers.append(customer_files.records().drop("in_header"), number),
-                lambda: quarantine.append(customer_files.malformed_lines(), number),
-            )
-            ledger.append(new_files.select("file_id"), number)
+        delivered = lines.where("line_no = 0").select("file_id")
+        known = loaded_files.read(FILE_ID[source_format], before=number)
+        customer_files = CustomerFiles(_without_repeated_files(lines, delivered, known), loose_headers)
+        concurrently(
+            spark,
+            lambda: customers.append(customer_files.records().drop("in_header"), number),
+            lambda: quarantine.append(customer_files.malformed_lines(), number),
+            lambda: loaded_files.append(delivered, number),
+        )
 
     return start(stream, load, output, pace)
 
@@ -57,7 +56,9 @@ def read_loaded_customers(spark: SparkSession, output: str, source_format: Sourc
     return GrowingTable(spark, f"{output}/customers").read(schema)
 
 
-def stream_updates(spark: SparkSession, customers: str, updates: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_updates(
+    spark: SparkSession, customers: str, updates: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep the stored customer table current from a stream of late, repeated and unordered updates.
 
     The tables below ``output`` are those of the batch job ``merge_updates``. Each stored row knows
@@ -71,3 +72,17 @@ def stream_updates(spark: SparkSession, customers: str, updates: str, output: st
 def read_current_customers(spark: SparkSession, output: str) -> DataFrame:
     """One row per customer, with the id of the update that last changed it."""
     return stored_customers(spark, f"{output}/customers").read().drop("exported_at")
+
+
+def _without_repeated_files(lines: DataFrame, delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop known files and second copies. Repeats are rare, so the lines are shuffled only if there is one."""
+    sightings = delivered.withColumn("is_known", F.lit(False)).union(known.withColumn("is_known", F.lit(True)))
+    repeated = (
+        sightings.groupBy("file_id")
+        .agg(F.expr("any(is_known) AS is_known"), F.expr("count(*) > 1 AND NOT every(is_known) AS is_repeat"))
+        .where("is_repeat")
+    )
+    if repeated.isEmpty():
+        return lines
+    marked = lookup_join(lines, repeated, "file_id", "left")
+    return marked.where("is_known IS NOT TRUE").select(lines.columns).distinct()

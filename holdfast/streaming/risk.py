@@ -28,13 +28,15 @@ from holdfast.schema import REQUESTS
 from holdfast.session import materialize, persisted
 from holdfast.sources.merge_table import MergeTable
 from holdfast.sources.tables import read_customers
-from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
+from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, first_deliveries, start
 
 _REQUEST_TIME = "coalesce(sent_at, received_at)"
 _SECONDS_PER_DAY = 86400
 
 
-def stream_latest_risk(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_latest_risk(
+    spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Maintain each customer's request count and the churn risk of their latest valid request, in ``latest_risk``.
 
     Tasks reduce their own requests first, so a shared account with very many requests is no burden.
@@ -43,7 +45,7 @@ def stream_latest_risk(spark: SparkSession, requests: str, model: str, output: s
     current = (
         _scored_customer_requests(spark, requests, model, pace)
         .selectExpr("request_id", "customer_id", f"{_REQUEST_TIME} AS as_of", "probability")
-        .dropDuplicates(["request_id"])
+        .transform(first_deliveries, "request_id")
         .groupBy("customer_id")
         .agg(latest, F.expr("count(*) AS requests"))
         .select("customer_id", "latest.request_id", "latest.as_of", "requests", *churn_answer("latest.probability"))
@@ -57,15 +59,17 @@ def read_latest_risk(spark: SparkSession, output: str) -> DataFrame:
     return _latest_risk_table(spark, output).read()
 
 
-def stream_daily_risk(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep request volume, rejections and churn risk per UTC day in ``daily_risk``, corrected as late requests arrive."""
+def stream_daily_risk(
+    spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep volume, rejections and churn risk per UTC day in ``daily_risk``, corrected as late requests arrive."""
     churn_model = load_churn_model(spark, model)
     day = f"date_from_unix_date(int(floor(unix_seconds({_REQUEST_TIME}) / {_SECONDS_PER_DAY}))) AS day"
     mean_units = F.try_divide(F.sum(probability_units(F.col("churn_probability"))), F.count("churn_probability"))
     days = (
         with_probability(arriving(spark, requests, REQUESTS, pace), churn_model)
         .selectExpr("request_id", day, "probability")
-        .dropDuplicates(["request_id"])
+        .transform(first_deliveries, "request_id")
         .select("day", *churn_answer())
         .groupBy("day")
         .agg(
@@ -98,7 +102,7 @@ def stream_alerts(
         _scored_customer_requests(spark, requests, model, pace)
         .select("request_id", "customer_id", evaluated_once(F.col("probability")).alias("probability"))
         .where(f"probability >= {literal(HIGH_RISK_FROM)}")
-        .dropDuplicates(["request_id"])
+        .transform(first_deliveries, "request_id")
     )
     valuable = materialize(worth_retaining(read_customers(spark, customers)), "worth-retaining")
     alerts = GrowingTable(spark, f"{output}/alerts")

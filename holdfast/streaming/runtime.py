@@ -1,8 +1,10 @@
-"""What all streaming jobs share: the file source, the trigger, and a sink that tolerates replays."""
+"""What all streaming jobs share: the file source, deduplication, the trigger, and a sink that tolerates replays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +47,20 @@ def arriving(spark: SparkSession, location: str, schema: str, pace: Pace, file_f
     return reader.load(location)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Let each id through once in the life of the stream.
+
+    Spark's streaming deduplication sends all copies of an id to one task. Thinning every Arrow batch
+    beforehand keeps a flood of one id from landing there.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, pace: Pace) -> StreamingQuery:
     """Pass each increment and its number to ``handle``. After a stop, the last increment may be passed again."""
     spark = stream.sparkSession

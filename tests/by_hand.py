@@ -21,7 +21,8 @@ def r_squared(actual: pd.Series, predicted: pd.Series) -> float:
 
 def model_inputs(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
     """The filled, scaled and one-hot encoded inputs of the labelled customers, and their labels, by id."""
-    features = run_sql(f"FROM {shared_sql.featured(shared_sql.LABELLED)}", data_dir).to_pandas().set_index("customer_id")
+    features = run_sql(f"FROM {shared_sql.featured(shared_sql.LABELLED)}", data_dir).to_pandas()
+    features = features.set_index("customer_id")
     measures = features[list(MEASURES)].astype(float)
     measures = measures.fillna(measures.median())
     dummies = {}

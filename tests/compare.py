@@ -23,7 +23,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert _columns(actual.schema) == _columns(expected.schema)
     assert actual.num_rows == expected.num_rows
-    differing = [(got, wanted) for got, wanted in zip(_in_order(actual), _in_order(expected)) if not _close(got, wanted)]
+    differing = [
+        (got, wanted) for got, wanted in zip(_in_order(actual), _in_order(expected)) if not _close(got, wanted)
+    ]
     assert not differing, f"{len(differing)} rows differ, such as {differing[0]}"
 
 

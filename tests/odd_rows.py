@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 from holdfast.schema import ATTRIBUTES, CUSTOMER_COLUMNS
 from tests.builders import HEADER, START, csv_line, customer, record, request, update
 
-AWKWARD_TEXTS = ["", " ", "nan", "it's", 'say "hi", twice', "back\\slash\\", "${env:HOME}", "a\r\nb", "ｚ", "😀", "x" * 2000]
+AWKWARD_TEXTS = [
+    "", " ", "nan", "it's", 'say "hi", twice', "back\\slash\\", "${env:HOME}", "a\r\nb", "ｚ", "😀", "x" * 2000
+]
 AWKWARD_TOTALS = ["1e999", "1e2 ", "\t5", "5\n", "٣", "+.5e-1", ".", "-", "0x1p3", "1f", "Infinity"]
 NOTHING_KNOWN = dict.fromkeys(ATTRIBUTES)
 
@@ -146,7 +148,9 @@ def _churn_model() -> list[dict]:
 
 
 def _ltv_model() -> list[dict]:
-    nodes = [(1, "tenure", 9.0, 99.0), (2, "tenure", 20.0, 0.0), (3, "end", 0.0, 3.0), (4, "", 0.0, 1.0), (5, "", 0.0, 50.0)]
+    nodes = [
+        (1, "tenure", 9.0, 99.0), (2, "tenure", 20.0, 0.0), (3, "end", 0.0, 3.0), (4, "", 0.0, 1.0), (5, "", 0.0, 50.0)
+    ]
     return [dict(zip(("tree_no", "node_no", "feature", "threshold", "leaf_value"), (-1, *node))) for node in nodes]
 
 

@@ -24,7 +24,9 @@ def cleaned(spark, *changes):
 
 
 def test_only_decimal_text_is_a_number(spark):
-    readable = {"-1.5": -1.5, ".75": 0.75, "980.": 980.0, " 1.25e3 ": 1250.0, "+7": 7.0, "1e-999": 0.0, "1.7e308": 1.7e308}
+    readable = {
+        "-1.5": -1.5, ".75": 0.75, "980.": 980.0, " 1.25e3 ": 1250.0, "+7": 7.0, "1e-999": 0.0, "1.7e308": 1.7e308
+    }
     unreadable = ["", " ", "1,204.50", "410.0d", "1_000", "nan", "Infinity", "1e999", "0x1F", "5\n", "\t5", "٣", "."]
     expected = readable | dict.fromkeys(unreadable)
     rows = cleaned(spark, *({"total_charges": text} for text in expected)).collect()
@@ -37,7 +39,9 @@ def test_any_constant_survives_being_spelled_as_sql(spark):
 
 
 def test_tenure_groups_include_their_upper_end(spark):
-    groups = {-1: None, 0: "0-6m", 6: "0-6m", 7: "6-12m", 24: "12-24m", 25: "24-48m", 72: "48-72m", 73: None, None: None}
+    groups = {
+        -1: None, 0: "0-6m", 6: "0-6m", 7: "6-12m", 24: "12-24m", 25: "24-48m", 72: "48-72m", 73: None, None: None
+    }
     rows = with_features(cleaned(spark, *({"tenure": months} for months in groups))).collect()
     assert {row.tenure: row.tenure_group for row in rows} == groups
     assert [row.tenure for row in rows if row.is_long_term] == [25, 72, 73]
@@ -89,5 +93,5 @@ def test_an_empty_table_has_a_full_missing_value_profile(spark):
 def test_a_nan_is_rejected_even_if_the_file_statistics_do_not_show_it(spark, tmp_path):
     path = add_file([request(1), request(2, total_charges=math.nan)], REQUESTS, tmp_path / "requests")
     requests = read_table(spark, path, REQUESTS)
-    assert [(row.request_id, row.failed_fields) for row in rejected_records(requests).collect()] == [(2, ["total_charges"])]
+    assert rejected_records(requests).select("request_id", "failed_fields").collect() == [(2, ["total_charges"])]
     assert [row.request_id for row in valid_records(requests).collect()] == [1]

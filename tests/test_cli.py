@@ -40,6 +40,14 @@ def test_jobs_write_their_tables(spark, small_data, output, command, tables, wri
     assert all(len(pd.read_parquet(f"{output}/{name}")) for name in written)
 
 
+def test_a_stored_split_can_be_reviewed(spark, small_data, output):
+    customers = ["--customers", path(small_data, "subscribers")]
+    assert main(["split", *customers, "--output", output, "--test-share", "0.5"]) == 0
+    assert main(["review-split", *customers, "--sides", f"{output}/sides", "--output", output]) == 0
+    sizes = pd.read_parquet(f"{output}/side_summary").set_index("side").customers
+    assert sizes["test"] - sizes["train"] in (0, 1)
+
+
 def test_settings_are_options(spark, small_data, output):
     customers = path(small_data, "subscribers")
     assert main(["refit-logistic", "--customers", customers, "--output", output, "--logistic-iterations", "2"]) == 0

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from holdfast.operators.customer_files import CustomerFiles
 from holdfast.schema import FILE_LINES
 from holdfast.sources.text_lines import read_lines
@@ -39,7 +41,8 @@ def test_random_lines_are_split_like_a_character_by_character_reader(spark):
     pieces = ['"', '"', '""', ",", ",", "a", " ", "😀", "\\", "NA"]
     lines = ["".join(draw.choices(pieces, k=draw.randint(1, 7))) for _ in range(3000)]
     customer_files = one_file(spark, "gender,partner,contract", *lines)
-    records, malformed = by_key(customer_files.records(), "line_no"), by_key(customer_files.malformed_lines(), "line_no")
+    records = by_key(customer_files.records(), "line_no")
+    malformed = by_key(customer_files.malformed_lines(), "line_no")
 
     assert len(records) + len(malformed) == len(lines) and len(records) > 500
     for number, line in enumerate(lines, start=1):
@@ -58,6 +61,13 @@ def test_header_names_must_match_exactly_unless_loose(spark):
     assert (loose.customer_id, loose.monthly_charges, loose.streaming_tv, loose.tenure) == ("c-1", 20.5, "Yes", 3)
 
 
+@pytest.mark.parametrize("header", ['gender,"part', ""])
+def test_lines_without_a_readable_header_are_quarantined(spark, header):
+    customer_files = one_file(spark, header, "Male,No")
+    assert customer_files.records().isEmpty()
+    assert customer_files.malformed_lines().collect() == [(1, 1, "Male,No", "no readable header")]
+
+
 def test_null_tokens_can_be_chosen(spark):
     row = one_file(spark, "gender,partner", "NA,?", null_tokens=["?"]).records().first()
     assert (row.gender, row.partner) == ("NA", None)

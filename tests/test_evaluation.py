@@ -52,7 +52,9 @@ def test_approximate_roc_auc_of_tiny_and_one_sided_runs(spark, odd_data):
 def test_rates_and_winners_follow_from_confusion_matrices(spark):
     matrices = {"logistic": (756, 279, 82, 292), "forest": (777, 258, 84, 290), "boosted": (791, 244, 100, 274)}
     cells = [(0, 0.5), (0, 0.9), (1, 0.5), (1, 0.9)]
-    rows = [(name, *cell) for name, counts in matrices.items() for cell, count in zip(cells, counts) for _ in range(count)]
+    rows = [
+        (name, *cell) for name, counts in matrices.items() for cell, count in zip(cells, counts) for _ in range(count)
+    ]
     scores = spark.createDataFrame(pd.DataFrame(rows, columns=["model_name", "label", "probability"]))
     report = confusion_metrics(scores, ["model_name"])
 

@@ -48,7 +48,9 @@ def test_absent_inputs_and_models_are_named(spark, small_data, tmp_path, output)
 def test_updates_merged_in_instalments_never_go_back_in_time(spark, tmp_path, output):
     customers = add_file([customer("a"), customer("b")], BILLING_EXPORT, tmp_path / "customers")
     newer = add_file([update(2, "a", day=5, gender=None), update(3, None, day=1)], UPDATES, tmp_path / "newer")
-    older = add_file([update(9, "a", day=4), update(4, "c", day=1), update(3, None, day=1)], UPDATES, tmp_path / "older")
+    older = add_file(
+        [update(9, "a", day=4), update(4, "c", day=1), update(3, None, day=1)], UPDATES, tmp_path / "older"
+    )
     for updates in (newer, older):
         merged = by_key(ingestion.merge_updates(spark, customers, updates, output), "customer_id")
 
@@ -65,7 +67,9 @@ def test_invalid_requests_are_kept_whole_and_a_rerun_replaces_the_answers(spark,
     model = path(small_data, "churn_model")
     serving.score_requests(spark, path(small_data, "score_requests"), model, output)
     invalid = request(2, tenure=-1, gender=None, caller="kiosk")
-    answers = serving.score_requests(spark, add_file([request(1), invalid, invalid], REQUESTS, tmp_path / "in"), model, output)
+    answers = serving.score_requests(
+        spark, add_file([request(1), invalid, invalid], REQUESTS, tmp_path / "in"), model, output
+    )
 
     assert sorted(answers.select("request_id", "status").collect()) == [(1, "scored"), (2, "rejected")]
     (kept,) = spark.read.parquet(f"{output}/quarantine").collect()
@@ -112,7 +116,7 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_a_stopped_refresh_publishes_nothing_and_resumes_after_its_finished_stages(spark, small_data, output, monkeypatch):
+def test_a_stopped_refresh_publishes_nothing_and_resumes_where_it_stopped(spark, small_data, output, monkeypatch):
     inputs = [path(small_data, name) for name in ("subscribers", "subscriber_updates", "churn_model")]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(retention, "risk_value_cells", stop)
@@ -121,7 +125,7 @@ def test_a_stopped_refresh_publishes_nothing_and_resumes_after_its_finished_stag
         retention.published_matrix(spark, output)
 
     monkeypatch.setattr(retention, "CustomerStore", stop)
-    monkeypatch.setattr(retention, "score_customers", stop)
+    monkeypatch.setattr(retention, "risk_and_value", stop)
     matrix = retention.refresh_dashboard(spark, *inputs, output)
     assert_same_rows(matrix.drop("ltv_sum"), run_sql(REFRESHED_MATRIX_SQL, small_data))
 

@@ -4,7 +4,13 @@ import pytest
 
 from holdfast.errors import UnusableDataError
 from holdfast.operators.cleaning import clean_customers
-from holdfast.operators.lifetime_value import segment_cuts, segment_summary, value_histogram, with_lifetime_value, with_segments
+from holdfast.operators.lifetime_value import (
+    segment_cuts,
+    segment_summary,
+    value_histogram,
+    with_lifetime_value,
+    with_segments,
+)
 from holdfast.operators.retention import priority_list, risk_value_cells
 from holdfast.schema import BILLING_EXPORT
 from tests.builders import customer, table
@@ -58,7 +64,9 @@ def test_an_amount_on_a_bin_edge_falls_in_the_upper_bin(spark):
 
 def test_the_priority_list_cuts_through_a_large_tie_by_id(spark, many_partitions):
     scored = spark.range(1001).selectExpr(
-        "format_string('c-%04d', id) AS customer_id", "0.5D AS probability", "IF(id = 900, 9D, double(id % 2)) AS total_ltv"
+        "format_string('c-%04d', id) AS customer_id",
+        "0.5D AS probability",
+        "IF(id = 900, 9D, double(id % 2)) AS total_ltv",
     )
     listed = priority_list(scored).orderBy("priority").select("priority", "customer_id").collect()
     assert listed == list(enumerate(["c-0900", *(f"c-{number:04}" for number in range(1, 20, 2))], start=1))

@@ -13,7 +13,7 @@ from holdfast.errors import UnusableDataError
 from holdfast.operators import quantiles, splitting
 from holdfast.operators.quantiles import SortedColumns
 from holdfast.operators.ranking import numbered
-from holdfast.operators.splitting import check_split, fit_split, train_sizes
+from holdfast.operators.splitting import check_split, train_sizes, with_sides
 from holdfast.queries import data_folder
 from holdfast.queries.exploration import fill_medians_approx
 from holdfast.queries.preparation import stratified_split
@@ -22,9 +22,9 @@ from holdfast.queries.valuation import ltv_segments_approx
 FRACTIONS = [0, 0.2, 0.25, 0.5, 0.8, 1]
 
 
-@pytest.mark.parametrize("cells_per_split", [quantiles.CELLS_PER_SPLIT, 16])
-def test_quantiles_are_exact_for_any_distribution(spark, monkeypatch, cells_per_split):
-    monkeypatch.setattr(quantiles, "CELLS_PER_SPLIT", cells_per_split)
+@pytest.mark.parametrize("cells_per_scan", [quantiles.CELLS_PER_SCAN, 200])
+def test_quantiles_are_exact_for_any_distribution(spark, monkeypatch, cells_per_scan):
+    monkeypatch.setattr(quantiles, "CELLS_PER_SCAN", cells_per_scan)
     draw, size = np.random.default_rng(3), 3000
     columns = {
         "both_signs": draw.normal(size=size),
@@ -37,7 +37,9 @@ def test_quantiles_are_exact_for_any_distribution(spark, monkeypatch, cells_per_
     found = SortedColumns(df, df.columns).quantiles(FRACTIONS)
     assert found.pop("empty") == [None] * len(FRACTIONS)
     for name, values in columns.items():
-        np.testing.assert_allclose(found[name], np.quantile(values, FRACTIONS), rtol=3e-16 if name == "crowded" else 1e-11)
+        np.testing.assert_allclose(
+            found[name], np.quantile(values, FRACTIONS), rtol=3e-16 if name == "crowded" else 1e-11
+        )
 
 
 def test_numbering_follows_the_order_across_tasks(spark, many_partitions):
@@ -63,8 +65,7 @@ def labelled_range(spark, size):
 
 
 def held_out(customers, **options):
-    sides = customers.withColumn("side", fit_split(customers, **options))
-    return {row.id for row in sides.where("side = 'test'").collect()}
+    return {row.id for row in with_sides(customers, **options).where("side = 'test'").collect()}
 
 
 def test_a_split_depends_on_ids_and_seed_alone(spark):
@@ -119,5 +120,7 @@ def test_approximate_segments_follow_from_cuts_that_are_close_in_rank(spark, odd
     (low,), (high,) = segments.low_cut.unique(), segments.high_cut.unique()
     assert_near_rank(segments.total_ltv, low, 0.2)
     assert_near_rank(segments.total_ltv, high, 0.8)
-    expected = pd.cut(segments.total_ltv, [-np.inf, low, high, np.inf], labels=["Low Value", "Medium Value", "High Value"])
+    expected = pd.cut(
+        segments.total_ltv, [-np.inf, low, high, np.inf], labels=["Low Value", "Medium Value", "High Value"]
+    )
     assert (segments.ltv_segment == expected).all()

@@ -26,6 +26,7 @@ STATEMENTS = {
     exploration.churn_rate_by_category: exploration.CHURN_BY_CATEGORY_SQL,
     exploration.churn_correlations: exploration.CHURN_CORRELATIONS_SQL,
     exploration.charge_density_by_churn: exploration.CHARGE_DENSITY_SQL,
+    preparation.prepare_label_encoded_data: preparation.LABEL_ENCODED_SETS_SQL,
     preparation.impute_missing_values: preparation.IMPUTED_CUSTOMERS_SQL,
     preparation.customer_features: preparation.CUSTOMER_FEATURES_SQL,
     preparation.features_from_partial_files: preparation.FILE_FEATURES_SQL,
@@ -67,6 +68,7 @@ STATEMENTS = {
     streams.stream_score_requests: serving.CHURN_ANSWERS_SQL,
     streams.stream_predict_ltv: streams.BOTH_LTV_ANSWERS_SQL,
     streams.stream_batch_summaries: streams.BATCH_SUMMARIES_SQL,
+    streams.stream_answer_api_calls: serving.CALL_ANSWERS_SQL,
     streams.stream_ingest_customer_files: ingestion.INGESTED_FILES_SQL,
     streams.stream_upsert_customers: ingestion.MERGED_CUSTOMERS_SQL,
     streams.stream_latest_customer_risk: streams.LATEST_RISK_SQL,
@@ -74,6 +76,7 @@ STATEMENTS = {
     streams.stream_retention_alerts: streams.RETENTION_ALERTS_SQL,
     explanation.linear_contributions: explanation.LINEAR_CONTRIBUTIONS_SQL,
     explanation.feature_importance: explanation.FEATURE_IMPORTANCE_SQL,
+    explanation.summarize_contributions: explanation.CONTRIBUTION_SUMMARY_SQL,
     explanation.top_churn_reasons: explanation.TOP_REASONS_SQL,
 }
 

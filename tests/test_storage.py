@@ -18,7 +18,9 @@ VERSIONED = "key int, version int, value string"
 
 
 def failing(rows):
-    return rows.repartition(1).selectExpr("key", "version", "string(raise_error(concat('unreadable ', value))) AS value")
+    return rows.repartition(1).selectExpr(
+        "key", "version", "string(raise_error(concat('unreadable ', value))) AS value"
+    )
 
 
 @pytest.mark.parametrize("compact_at_share", [0.5, 1000])
@@ -72,7 +74,9 @@ def test_a_catalog_table_is_replaced_and_counted_back(spark, output):
 
 
 def test_an_unusable_database_falls_back_to_csv_and_says_why(spark, output):
-    load = replace_or_fall_back(small_table(spark, [(1, 1, "a")], VERSIONED), sink_for("jdbc:absent:db"), CsvSink(output))
+    load = replace_or_fall_back(
+        small_table(spark, [(1, 1, "a")], VERSIONED), sink_for("jdbc:absent:db"), CsvSink(output)
+    )
     assert (load.sink, load.rows.collect()) == ("csv", [(1, 1, "a")])
     assert "No suitable" in load.target_failure
 

@@ -36,7 +36,9 @@ class Case:
 
 SCORING = (("score_requests", "churn_model"), "score_requests")
 CASES = {
-    "churn answers": Case(answers.stream_churn_answers, *SCORING, answers.read_churn_answers, serving.CHURN_ANSWERS_SQL),
+    "churn answers": Case(
+        answers.stream_churn_answers, *SCORING, answers.read_churn_answers, serving.CHURN_ANSWERS_SQL
+    ),
     "latest risk": Case(risk.stream_latest_risk, *SCORING, risk.read_latest_risk, streams.LATEST_RISK_SQL),
     "daily risk": Case(risk.stream_daily_risk, *SCORING, risk.read_daily_risk, streams.DAILY_RISK_SQL),
     "value answers": Case(
@@ -53,6 +55,13 @@ CASES = {
         answers.read_batch_answers,
         streams.BATCH_SUMMARIES_SQL,
     ),
+    "calls": Case(
+        answers.stream_call_answers,
+        ("api_calls", "churn_model", "ltv_model"),
+        "api_calls",
+        answers.read_call_answers,
+        serving.CALL_ANSWERS_SQL,
+    ),
     "alerts": Case(
         risk.stream_alerts,
         ("score_requests", "subscribers", "churn_model"),
