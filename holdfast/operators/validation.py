@@ -7,24 +7,20 @@ from holdfast.schema import ATTRIBUTES
 
 # Spark orders NaN above infinity, so the upper limit rules out both. It goes through abs() to stay
 # out of Parquet's row group statistics, which know nothing of NaN.
-_NUMBER_RULES = {
-    "senior_citizen": "senior_citizen IN (0, 1)",
-    "tenure": "tenure >= 0",
-    "monthly_charges": "monthly_charges >= 0 AND abs(monthly_charges) < double('inf')",
-    "total_charges": "total_charges >= 0 AND abs(total_charges) < double('inf')",
+_AMOUNT = "{0} >= 0 AND abs({0}) < double('inf')"
+_LIMITS = {
+    "senior_citizen": "{0} IN (0, 1)", "tenure": "{0} >= 0", "monthly_charges": _AMOUNT, "total_charges": _AMOUNT
 }
-_RULES = {name: f"{name} IS NOT NULL AND {_NUMBER_RULES.get(name, 'true')}" for name in ATTRIBUTES}
 
 
 def is_valid() -> Column:
     """Whether a record passes on all its attributes; never null."""
-    return F.expr(" AND ".join(_RULES.values()))
+    return F.expr(_is_valid_sql())
 
 
 def failed_fields() -> Column:
     """The names of a record's failing attributes, in column order."""
-    names = ", ".join(f"IF({rule}, '', '{name}')" for name, rule in _RULES.items())
-    return F.expr(f"array_remove(array({names}), '')")
+    return F.expr(_failed_fields_sql())
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -37,6 +33,17 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(~is_valid()).distinct().withColumn("failed_fields", failed_fields())
 
 
+def rejected_lists(batches: DataFrame) -> DataFrame:
+    """The lists that are null or hold a bad record, whole and once each.
+
+    ``failures`` gives the 1-based position and the failing fields of every bad record.
+    """
+    checked = f"struct(index + 1 AS position, {_failed_fields_sql('record.')} AS failed_fields)"
+    failures = f"filter(transform(customers, (record, index) -> {checked}), entry -> size(entry.failed_fields) > 0)"
+    rejected = batches.where(f"forall(customers, record -> {_is_valid_sql('record.')}) IS NOT TRUE")
+    return rejected.dropDuplicates(["batch_id"]).withColumn("failures", F.expr(failures))
+
+
 def failures_by_caller(requests: DataFrame) -> DataFrame:
     """How often each caller's requests fail on each field, beside the caller's totals."""
     checked = requests.select("request_id", "caller", failed_fields().alias("failed_fields")).distinct()
@@ -51,3 +58,16 @@ def failures_by_caller(requests: DataFrame) -> DataFrame:
         .where("failures > 0")
         .withColumn("failure_rate", F.expr("failures / caller_requests"))
     )
+
+
+def _passes_sql(name: str, prefix: str) -> str:
+    return f"{prefix}{name} IS NOT NULL AND {_LIMITS.get(name, 'true').format(prefix + name)}"
+
+
+def _is_valid_sql(prefix: str = "") -> str:
+    return " AND ".join(_passes_sql(name, prefix) for name in ATTRIBUTES)
+
+
+def _failed_fields_sql(prefix: str = "") -> str:
+    names = ", ".join(f"IF({_passes_sql(name, prefix)}, '', '{name}')" for name in ATTRIBUTES)
+    return f"array_remove(array({names}), '')"

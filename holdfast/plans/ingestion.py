@@ -89,9 +89,9 @@ class CustomerStore:
 def merge_updates(spark: SparkSession, customers: str, updates: str, output: str) -> DataFrame:
     """Merge later account exports into the stored customer table instead of reloading it.
 
-    The table ``customers`` below ``output`` starts as a copy of the given customers and is kept
-    between runs. The update exported last replaces a customer's whole row. A failed merge leaves the
-    earlier table readable.
+    The table ``customers`` below ``output`` starts as a copy of the given customers, which must have
+    one row per id, and is kept between runs. The update exported last replaces a customer's whole
+    row. A failed merge leaves the earlier table readable.
     """
     changes = read_table(spark, updates, UPDATES)
     store = CustomerStore(spark, customers, output)

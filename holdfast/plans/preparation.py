@@ -13,7 +13,16 @@ from holdfast.operators.cleaning import clean_customers, labelled
 from holdfast.operators.encoding import VOCABULARY, Vocabulary, one_hot_encode, with_dummy_names
 from holdfast.operators.features import with_features
 from holdfast.operators.imputation import fill_gaps, fit_fills
-from holdfast.operators.splitting import IS_TEST, IS_TRAIN, SEED, TEST_SHARE, check_split, side_summary, with_sides
+from holdfast.operators.splitting import (
+    IS_TEST,
+    IS_TRAIN,
+    SEED,
+    SIDES,
+    TEST_SHARE,
+    check_split,
+    side_summary,
+    with_sides,
+)
 from holdfast.operators.validation import valid_records
 from holdfast.schema import MEASURES, REQUESTS, UPDATES
 from holdfast.session import concurrently
@@ -82,7 +91,7 @@ def prepare(
     save_preparation(spark, data.preparation, output)
     keep = ("customer_id", "label", "side")
     sets = data.preparation.design_table(data.customers, keep, encoding, scaled)
-    stored = save_table(sets, f"{output}/sets", partition_by="side")
+    stored = _save_sides(sets, f"{output}/sets")
     inputs = [name for name in sets.columns if name not in keep]
     left_out = with_features(table).selectExpr(
         "count(*) - count_if(churn IN ('Yes', 'No'))", "count_if(tenure_group IS NULL)"
@@ -114,7 +123,7 @@ def split(
     Writes ``sides``, partitioned by side.
     """
     outcomes = labelled(read_customers(spark, customers))
-    return save_table(with_sides(outcomes, test_share, seed), f"{output}/sides", partition_by="side")
+    return _save_sides(with_sides(outcomes, test_share, seed), f"{output}/sides")
 
 
 def review_split(spark: SparkSession, customers: str, sides: str, output: str) -> DataFrame:
@@ -156,3 +165,10 @@ def encode_requests(spark: SparkSession, requests: str, vocabulary: str, output:
     features = with_features(valid_records(read_table(spark, requests, REQUESTS)))
     encoded = one_hot_encode(features, Vocabulary(read_table(spark, vocabulary, VOCABULARY)))
     return save_table(encoded.select("request_id", "width", "ones").distinct(), f"{output}/encoded")
+
+
+def _save_sides(rows: DataFrame, path: str) -> DataFrame:
+    """Store a table partitioned by side. One write per side spares the sort of all rows that ``partitionBy`` makes."""
+    writes = (partial(save_table, rows.where(rows.side == side).drop("side"), f"{path}/side={side}") for side in SIDES)
+    concurrently(rows.sparkSession, *writes)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,9 +17,9 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(files.require(spark, path))
 
 
-def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def save_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

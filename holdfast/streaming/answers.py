@@ -12,10 +12,10 @@ from holdfast.functions.value import value_band
 from holdfast.models.ltv import LTV_FEATURES, LtvFormula
 from holdfast.models.store import load_churn_model, load_ltv_model
 from holdfast.operators.api_calls import parse_calls, refused_calls
-from holdfast.operators.scoring import answer_batches, answer_calls, churn_answers, rejected_batches, with_probability
-from holdfast.operators.validation import failed_fields, is_valid
+from holdfast.operators.scoring import answer_batches, answer_calls, churn_answers, with_probability
+from holdfast.operators.validation import failed_fields, is_valid, rejected_lists
 from holdfast.schema import API_CALLS, BATCHES, REQUESTS
-from holdfast.session import concurrently, persisted
+from holdfast.session import persisted
 from holdfast.sources.reports import report_rows, write_report
 from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, first_deliveries, start
 
@@ -94,7 +94,7 @@ def stream_batch_answers(
     def deliver(increment: DataFrame, number: int) -> None:
         with persisted(increment):
             _append(
-                answer_batches(increment, churn_model).drop("predictions"), rejected_batches(increment), output, number
+                answer_batches(increment, churn_model).drop("predictions"), rejected_lists(increment), output, number
             )
 
     return start(first_deliveries(arriving(spark, batches, BATCHES, pace), "batch_id"), deliver, output, pace)
@@ -136,9 +136,6 @@ def _rejected(increment: DataFrame) -> DataFrame:
 
 
 def _append(answers: DataFrame, quarantine: DataFrame, output: str, number: int) -> None:
-    spark = answers.sparkSession
-    concurrently(
-        spark,
-        lambda: GrowingTable(spark, f"{output}/answers").append(answers, number),
-        lambda: GrowingTable(spark, f"{output}/quarantine").append(quarantine, number),
-    )
+    """Write one after the other, so that the first write fills the cache and the stream's state is updated once."""
+    GrowingTable(answers.sparkSession, f"{output}/answers").append(answers, number)
+    GrowingTable(answers.sparkSession, f"{output}/quarantine").append(quarantine, number)

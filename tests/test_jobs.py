@@ -10,7 +10,7 @@ from holdfast.models.store import load_ltv_model_or_formula
 from holdfast.plans import exploration, ingestion, retention, serving, valuation
 from holdfast.queries.data_folder import path
 from holdfast.queries.retention import REFRESHED_MATRIX_SQL
-from holdfast.schema import BATCHES, BILLING_EXPORT, MODEL_NODES, REQUESTS, UPDATES
+from holdfast.schema import ATTRIBUTES, BATCHES, BILLING_EXPORT, MODEL_NODES, REQUESTS, UPDATES
 from holdfast.sources.reports import read_report
 from holdfast.sources.tables import read_customers
 from tests.builders import HEADER, START, add_file, by_key, csv_line, customer, record, request, update
@@ -81,10 +81,10 @@ def test_rejected_lists_name_their_failing_positions(spark, small_data, tmp_path
     rows = [{"batch_id": number, "received_at": START, "customers": entries} for number, entries in enumerate(lists)]
     serving.score_batches(spark, add_file(2 * rows, BATCHES, tmp_path / "in"), path(small_data, "churn_model"), output)
 
-    failures = by_key(spark.read.parquet(f"{output}/quarantine"), "batch_id", "position")
-    assert set(failures) == {(0, 2), (0, 4), (1, None)}
-    assert failures[0, 2].failed_fields == ["senior_citizen"]
-    assert failures[1, None].failed_fields == ["customers"]
+    spoiled, absent = spark.read.parquet(f"{output}/quarantine").orderBy("batch_id").collect()
+    assert len(spoiled.customers) == 4
+    assert spoiled.failures == [(2, ["senior_citizen"]), (4, list(ATTRIBUTES))]
+    assert (absent.batch_id, absent.customers) == (1, None)
 
 
 def test_the_formula_stands_in_for_an_absent_value_model_but_not_for_a_damaged_one(spark, tmp_path, output):
