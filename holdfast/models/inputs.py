@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.expressions import literal
-from holdfast.operators.projection import with_long_array
+from holdfast.functions.expressions import array_literal, literal
+from holdfast.operators.projection import EXPRESSIONS_PER_STEP, array_parts, with_long_array
 from holdfast.schema import CATEGORIES, FLAGS, MEASURES
 
 # Every input is an expression in the plan and a coefficient or split candidate in memory.
@@ -53,4 +54,23 @@ class ModelInput:
 
 def with_inputs(features: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
     """Add the array ``inputs``, in the given order."""
-    return with_long_array(features, "inputs", [each.sql() for each in inputs])
+    parts, singles = [], []
+    for feature, run in groupby(inputs, key=lambda each: each.feature):
+        run = list(run)
+        if feature in CATEGORIES and len({each.category for each in run}) == len(run) > EXPRESSIONS_PER_STEP:
+            parts += [*array_parts(singles), _many_dummies_sql(feature, run)]
+            singles = []
+        else:
+            singles += [each.sql() for each in run]
+    return with_long_array(features, "inputs", parts + array_parts(singles))
+
+
+def _many_dummies_sql(feature: str, dummies: Sequence[ModelInput]) -> str:
+    """A long run of dummies as a constant array with one element exchanged, so that the code does not grow with it."""
+    place = f"int(array_position({array_literal([each.category for each in dummies], 'string')}, {feature}))"
+    filled = array_literal([each.standardize(each.fill_value) for each in dummies], "double")
+    unset, when_set = (array_literal([each.standardize(raw) for each in dummies], "double") for raw in (0.0, 1.0))
+    return f"""CASE WHEN {feature} IS NULL THEN {filled}
+                    WHEN {place} = 0 THEN {unset}
+                    ELSE concat(slice({unset}, 1, {place} - 1), slice({when_set}, {place}, 1),
+                                slice({unset}, {place} + 1, {len(dummies)})) END"""

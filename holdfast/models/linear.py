@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
-from holdfast.functions.expressions import literal
+from holdfast.functions.expressions import array_literal, literal
 from holdfast.models.inputs import MAX_MODEL_INPUTS, ModelInput
 from holdfast.operators.projection import new_step
 from holdfast.schema import CATEGORIES, MODEL_TERMS
 from holdfast.session import collect_at_most, small_table
 
 INTERCEPT = "intercept"
+# Branches are the faster lookup, but unlike a constant array their code grows with every value.
+MAX_CASES = 16
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,11 @@ class Term:
     input: ModelInput
     weight: float
 
+    @property
+    def slope(self) -> float:
+        """The change in log-odds per unit of the raw value."""
+        return self.weight / self.input.spread
+
     def log_odds(self, raw: float) -> float:
         """What a raw value adds to the log-odds of churn."""
         return self.weight * self.input.standardize(raw)
@@ -80,28 +87,25 @@ class LinearChurnModel:
 
     def _log_odds_sql(self) -> str:
         """The weighted sum, with centers and spreads folded into the constants."""
-        constant, parts, dummies = self.intercept.log_odds(1.0), [], defaultdict(list)
+        constant = self.intercept.log_odds(1.0) + sum(term.log_odds(0.0) for term in self.terms)
+        parts, dummies = [], defaultdict(list)
         for term in self.terms:
             if term.input.feature in CATEGORIES:
                 dummies[term.input.feature].append(term)
             else:
-                constant += term.log_odds(0.0)
-                parts.append(f"{literal(term.weight / term.input.spread)} * {term.input.raw_sql()}")
+                parts.append(f"{literal(term.slope)} * {term.input.raw_sql()}")
         parts += [_category_sql(feature, terms) for feature, terms in dummies.items()]
         return " + ".join([literal(constant), *parts])
 
 
 def _category_sql(feature: str, terms: Sequence[Term]) -> str:
-    """All dummies of one feature as a single lookup, which stops at the first match."""
-
-    def log_odds_of(raw_values: Sequence[float]) -> str:
-        return literal(sum(term.log_odds(raw) for term, raw in zip(terms, raw_values)))
-
-    categories = [term.input.category for term in terms]
-    cases = [f"WHEN {feature} IS NULL THEN {log_odds_of([term.input.fill_value for term in terms])}"]
-    cases += [
-        f"WHEN {feature} = {literal(value)} THEN {log_odds_of([float(each == value) for each in categories])}"
-        for value in dict.fromkeys(categories)
-        if value is not None
-    ]
-    return f"CASE {' '.join(cases)} ELSE {log_odds_of([0.0] * len(terms))} END"
+    """What all dummies of one feature add to the log-odds, as a single lookup."""
+    slopes = defaultdict(float)
+    for term in terms:
+        slopes[term.input.category] += term.slope
+    if_missing = literal(sum(term.slope * term.input.fill_value for term in terms))
+    if len(slopes) <= MAX_CASES:
+        cases = " ".join(f"WHEN {feature} = {literal(value)} THEN {literal(slope)}" for value, slope in slopes.items())
+        return f"CASE WHEN {feature} IS NULL THEN {if_missing} {cases} ELSE 0D END"
+    place = f"int(array_position({array_literal(slopes, 'string')}, {feature}))"
+    return f"coalesce({array_literal([0.0, *slopes.values()], 'double')}[{place}], {if_missing})"

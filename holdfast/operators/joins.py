@@ -5,15 +5,21 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_FIELD = 16
+from holdfast.session import materialize
+
+# The session setting that limits the measured size of a broadcast table, and its default.
+BROADCAST_SETTING = "spark.holdfast.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of numbers and text is small enough to send to every executor."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     text_bytes = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *text_bytes])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    row_bytes = " + ".join([f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L", *text_bytes])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: Literal["inner", "left"] = "inner") -> DataFrame:
@@ -31,11 +37,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows_per_task = rows.count() // tasks + 1
-    hot = F.broadcast(
-        rows.groupBy(F.col(key).alias("hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
-        .where("salts > 1")
-    )
+    shares = rows.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
+    hot = F.broadcast(materialize(shares.where("salts > 1"), "hot-keys"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(hot, F.expr(f"{key} <=> hot_key"), "left")

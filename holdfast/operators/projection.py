@@ -5,14 +5,16 @@ more than 8,000 bytes to machine code. Parsing a record, deriving its features a
 exceeds that, and then runs three to five times slower.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.expressions import array_literal
+
 EXPRESSIONS_PER_STEP = 24
-MAX_STEPS = 10
+# Spark does not fuse a projection of more columns than this, and divides its code by itself.
+MAX_FUSED_COLUMNS = 100
 
 
 def new_step(df: DataFrame) -> DataFrame:
@@ -22,19 +24,21 @@ def new_step(df: DataFrame) -> DataFrame:
 
 def with_many_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add new columns, given as SQL by name, a few per step."""
-    for step in batched(columns.items(), _step_size(len(columns))):
+    step_size = EXPRESSIONS_PER_STEP if len(columns) <= MAX_FUSED_COLUMNS else len(columns)
+    for step in batched(columns.items(), step_size):
         df = new_step(df).selectExpr("*", *(f"{sql} AS {name}" for name, sql in step))
     return df
 
 
-def with_long_array(df: DataFrame, name: str, elements: Sequence[str]) -> DataFrame:
-    """Add an array of doubles, given as SQL for each element, a few elements per step."""
-    parts = {f"{name}_part_{index}": step for index, step in enumerate(batched(elements, _step_size(len(elements))))}
-    for part, step in parts.items():
-        df = new_step(df).selectExpr("*", f"array({', '.join(step)}) AS {part}")
-    whole = f"concat({', '.join(parts)})" if parts else "CAST(array() AS array<double>)"
-    return df.selectExpr("*", f"{whole} AS {name}").drop(*parts)
+def array_parts(elements: Iterable[str]) -> list[str]:
+    """Group the SQL of array elements into arrays that each fit one step."""
+    return [f"array({', '.join(step)})" for step in batched(elements, EXPRESSIONS_PER_STEP)]
 
 
-def _step_size(expressions: int) -> int:
-    return max(EXPRESSIONS_PER_STEP, math.ceil(expressions / MAX_STEPS))
+def with_long_array(df: DataFrame, name: str, parts: Sequence[str]) -> DataFrame:
+    """Add an array of doubles that joins the given SQL arrays, each built in a step of its own."""
+    names = [f"{name}_part_{index}" for index in range(len(parts))]
+    for part_name, part in zip(names, parts):
+        df = new_step(df).selectExpr("*", f"{part} AS {part_name}")
+    whole = f"concat({', '.join(names)})" if parts else array_literal([], "double")
+    return df.selectExpr("*", f"{whole} AS {name}").drop(*names)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.session import build_session
+from holdfast.session import build_session, default_settings
 from tests.odd_rows import write_odd_data
 
 
@@ -30,9 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging small shuffle partitions, so that results must be put together across tasks."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -140,9 +140,10 @@ def _ltv_holdout() -> list[dict]:
 
 def _churn_model() -> list[dict]:
     terms = [("payment_method", "back\\slash\\"), ("payment_method", "it's"), ("gender", ""), ("churn", None)]
-    numbers = {"weight": 0.31, "center": 0.25, "spread": 2.0, "fill_value": 0.5}
+    terms += [("gender", f"unused {number}") for number in range(30)] + [("gender", "😀"), ("contract", None)]
+    numbers = {"center": 0.25, "spread": 2.0, "fill_value": 0.5}
     return [
-        {"term_no": -number, "feature": feature, "category": category} | numbers | {"weight": 0.31 * number}
+        {"term_no": -number, "feature": feature, "category": category} | numbers | {"weight": 1.3 / number}
         for number, (feature, category) in enumerate(terms, start=1)
     ]
 

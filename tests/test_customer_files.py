@@ -6,6 +6,7 @@ import pytest
 
 from holdfast.operators.customer_files import CustomerFiles
 from holdfast.schema import FILE_LINES
+from holdfast.session import default_settings
 from holdfast.sources.text_lines import read_lines
 from tests.builders import HEADER, by_key, csv_line, table
 
@@ -77,11 +78,9 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
     contents = {"large.csv": [HEADER, "", *(csv_line(f"c-{n}") for n in range(400))], "small one.csv": ["churn", "Yes"]}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8-sig", newline="")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
         rows = read_lines(spark, str(tmp_path), "csv").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
     read = sorted((row.file_id.rpartition("/")[2].replace("%20", " "), row.line_no, row.line) for row in rows)
     assert read == [(name, number, line) for name, lines in contents.items() for number, line in enumerate(lines)]

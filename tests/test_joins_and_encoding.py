@@ -3,18 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import encoding, joins
-from holdfast.operators.joins import lookup_join
+from holdfast.operators import encoding
+from holdfast.operators.joins import BROADCAST_SETTING, lookup_join
 from holdfast.queries import ingestion, preparation, retention, serving
+from holdfast.session import default_settings
 from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
-def nothing_fits_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def nothing_fits_broadcast(spark):
+    with default_settings(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
