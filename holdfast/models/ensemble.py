@@ -1,43 +1,51 @@
-"""The random forest and the boosted churn model: a fitted Spark ML ensemble with the inputs it reads."""
+"""The random forest and the boosted churn model: fitted trees with the inputs that they read."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.inputs import ModelInput, with_inputs
 from holdfast.models.linear import LinearChurnModel
 from holdfast.models.trees import Trees
+from holdfast.schema import BOOSTED, FOREST
 
 
 @dataclass(frozen=True)
 class EnsembleChurnModel:
-    """Scores records like :class:`LinearChurnModel`, so every scoring job accepts either."""
+    """Scores records like :class:`LinearChurnModel`, so every scoring job accepts either.
 
-    inputs: Sequence[ModelInput]
-    fitted: RandomForestClassificationModel | GBTClassificationModel
+    A forest's trees add up to the probability of churn, boosted trees to its log-odds.
+    """
 
-    @property
-    def is_boosted(self) -> bool:
-        """Boosted trees add up to log-odds; a forest's trees average to a probability."""
-        return isinstance(self.fitted, GBTClassificationModel)
+    kind: str
+    inputs: Sequence[ModelInput]
+    trees: Trees
+
+    @classmethod
+    def from_spark_model(
+        cls,
+        spark: SparkSession,
+        fitted: RandomForestClassificationModel | GBTClassificationModel,
+        inputs: Sequence[ModelInput],
+    ) -> "EnsembleChurnModel":
+        """Take over the trees of a Spark ML classifier, valued so as to give its probabilities."""
+        if isinstance(fitted, GBTClassificationModel):
+            return cls(BOOSTED, inputs, Trees.from_spark_model(spark, fitted, "2 * tree_weight * prediction"))
+        churn_share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
+        return cls(FOREST, inputs, Trees.from_spark_model(spark, fitted, f"{churn_share} / {fitted.getNumTrees}"))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The nodes of all trees."""
+        return self.trees.to_table(spark)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn."""
-        vectors = with_inputs(features, self.inputs).withColumn("features", array_to_vector(F.col("inputs")))
-        scored = self.fitted.transform(vectors)
-        return scored.select(*features.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
-
-    def trees(self, spark: SparkSession) -> Trees:
-        """The ensemble's nodes, valued so that the leaves reached add up to the model's score."""
-        if self.is_boosted:
-            node_value = "2 * tree_weight * prediction"
-        else:
-            node_value = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {self.fitted.getNumTrees}"
-        return Trees.from_spark_model(spark, self.fitted, node_value)
+        total = self.trees.output(F.col("inputs"))
+        probability = 1 / (1 + F.exp(-total)) if self.kind == BOOSTED else F.least(total, F.lit(1.0))
+        return with_inputs(features, self.inputs).withColumn("probability", probability).drop("inputs")
 
 
 ChurnModel = LinearChurnModel | EnsembleChurnModel

@@ -11,7 +11,7 @@ from holdfast.errors import UnusableDataError
 from holdfast.functions.expressions import array_literal, literal
 from holdfast.models.inputs import MAX_MODEL_INPUTS, ModelInput
 from holdfast.operators.projection import new_step
-from holdfast.schema import CATEGORIES, MODEL_TERMS
+from holdfast.schema import CATEGORIES, LOGISTIC, MODEL_TERMS
 from holdfast.session import collect_at_most, small_table
 
 INTERCEPT = "intercept"
@@ -43,6 +43,7 @@ class LinearChurnModel:
 
     intercept: Term
     terms: Sequence[Term]
+    kind = LOGISTIC
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearChurnModel":

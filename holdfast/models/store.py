@@ -8,7 +8,6 @@ it is complete, so scoring never meets half a model or one model with another's
 import logging
 from dataclasses import asdict
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from holdfast.errors import MissingModelError
@@ -16,16 +15,14 @@ from holdfast.models.ensemble import ChurnModel, EnsembleChurnModel
 from holdfast.models.linear import LinearChurnModel
 from holdfast.models.ltv import LtvFormula, LtvModel, LtvTreeModel
 from holdfast.models.preparation import Preparation
-from holdfast.operators.evaluation import BOOSTED, FOREST, LOGISTIC
-from holdfast.schema import MODEL_NODES, MODEL_TERMS
+from holdfast.models.trees import TREE_NODES, Trees
+from holdfast.schema import LOGISTIC, MODEL_NODES, MODEL_TERMS
 from holdfast.sources import files
 from holdfast.sources.commits import CommittedFolder
 from holdfast.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
 
-_ENSEMBLES = {FOREST: RandomForestClassificationModel, BOOSTED: GBTClassificationModel}
-
 
 def save_preparation(spark: SparkSession, preparation: Preparation, folder: str) -> None:
     """Save fill values, category values and scaler as ``preparation.json``."""
@@ -39,22 +36,20 @@ def load_preparation(spark: SparkSession, folder: str) -> Preparation:
 
 def save_churn_model(spark: SparkSession, model: ChurnModel, preparation: Preparation, location: str) -> None:
     """Put a churn model and its preparation in service at ``location``."""
-    kind = LOGISTIC if isinstance(model, LinearChurnModel) else BOOSTED if model.is_boosted else FOREST
-    with CommittedFolder(spark, location).commit_next(kind) as version:
+    with CommittedFolder(spark, location).commit_next(model.kind) as version:
         save_preparation(spark, preparation, version)
-        if kind == LOGISTIC:
-            save_table(model.to_table(spark).coalesce(1), f"{version}/model")
-        else:
-            model.fitted.write().overwrite().save(f"{version}/model")
+        save_table(model.to_table(spark).coalesce(1), f"{version}/model")
 
 
 def load_churn_model(spark: SparkSession, location: str) -> ChurnModel:
     """The churn model in service at ``location``."""
     version = CommittedFolder(spark, location).latest()
-    ensemble = _ENSEMBLES.get(version.rpartition("-")[2]) if version else None
-    if ensemble:
-        return EnsembleChurnModel(load_preparation(spark, version).inputs(), ensemble.load(f"{version}/model"))
-    return LinearChurnModel.from_table(read_table(spark, _table_path(spark, location, version, "churn"), MODEL_TERMS))
+    table = _table_path(spark, location, version, "churn")
+    kind = version.rpartition("-")[2] if version else LOGISTIC
+    if kind == LOGISTIC:
+        return LinearChurnModel.from_table(read_table(spark, table, MODEL_TERMS))
+    inputs = load_preparation(spark, version).inputs()
+    return EnsembleChurnModel(kind, inputs, Trees.from_table(read_table(spark, table, TREE_NODES)))
 
 
 def save_ltv_model(spark: SparkSession, model: LtvTreeModel, location: str) -> None:

@@ -1,160 +1,141 @@
-"""Decision trees as flat arrays, evaluated on Arrow batches inside Spark tasks.
+"""Fitted trees as flat arrays, evaluated on Arrow batches inside Spark tasks.
 
-A hundred trees spelled as SQL would be too large for the JVM to compile. The functions sent to the
+Spark ML fits the ensembles, but it scores a large forest some twenty times slower than this, and a
+hundred trees spelled as SQL are too much code for the JVM to compile. The functions sent to the
 executors use NumPy and Arrow only, so the workers need not import this package.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
 from holdfast.functions.expressions import pick
 from holdfast.session import scratch_folder
 
-MAX_LEAVES = 64
+# A record moves on to the lower node if its input is at most the threshold. A leaf has no input.
+TREE_NODES = """tree_no bigint, node_no bigint, is_root boolean, input_no bigint, threshold double,
+                lower_no bigint, upper_no bigint, value double"""
+MAX_NODES = 2_000_000
 
 
 @dataclass(frozen=True)
 class Trees:
-    """The nodes of an ensemble, whose output is the sum of the ``value`` of the leaf reached in each tree.
-
-    A record moves to ``children[node, 0]`` if input number ``feature[node]`` is at most
-    ``threshold[node]``, else to ``children[node, 1]``. A leaf is its own child.
-    """
+    """An ensemble whose output sums the ``value`` of the leaf reached in each tree. A leaf is its own child."""
 
     roots: np.ndarray
-    feature: np.ndarray
+    input_no: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     value: np.ndarray
 
     @classmethod
-    def from_nodes(cls, nodes: Iterable[tuple], root_id: int) -> "Trees":
-        """Link tuples of tree, id, input number, threshold, lower id, upper id and value; a leaf has no input."""
-        nodes = sorted(nodes, key=lambda node: node[:2])
-        index = {node[:2]: position for position, node in enumerate(nodes)}
-        children = [
-            (position, position) if feature is None else (index[tree, lower], index[tree, upper])
-            for position, (tree, _, feature, _, lower, upper, _) in enumerate(nodes)
-        ]
+    def from_table(cls, table: DataFrame) -> "Trees":
+        """Link a table of ``TREE_NODES``, after checking its size."""
+        nodes = table.limit(MAX_NODES + 1).toArrow().to_pandas().sort_values(["tree_no", "node_no"])
+        if not 0 < len(nodes) <= MAX_NODES:
+            raise UnusableDataError(f"A tree model needs from 1 to {MAX_NODES} nodes")
+        keys = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
+        links = [keys.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", to]])) for to in ("lower_no", "upper_no")]
+        children = np.where(nodes.input_no.isna(), np.arange(len(nodes)), links).T
+        if (children < 0).any():
+            raise UnusableDataError("A node of the tree model lacks a child")
+        input_no = nodes.input_no.fillna(0).to_numpy(np.int64)
         return cls(
-            roots=np.array([position for (_, node_id), position in index.items() if node_id == root_id], np.intp),
-            feature=np.array([node[2] or 0 for node in nodes], np.intp),
-            threshold=np.array([node[3] for node in nodes], float),
-            children=np.array(children, np.intp).reshape(-1, 2),
-            value=np.array([node[6] for node in nodes], float),
+            np.flatnonzero(nodes.is_root), input_no, nodes.threshold.to_numpy(), children, nodes.value.to_numpy()
         )
 
     @classmethod
     def from_spark_model(cls, spark: SparkSession, model: Model, node_value: str) -> "Trees":
-        """Read a fitted Spark ML ensemble, whose size its parameters bound, from the table it saves itself as.
+        """Read a fitted Spark ML ensemble from the table that it saves itself as.
 
         ``node_value`` is SQL over a node's ``prediction`` and ``impurityStats`` and its ``tree_weight``.
         """
         path = scratch_folder(spark, "trees")
         model.save(path)
         nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        columns = nodes.withColumn("tree_weight", pick("treeID", model.treeWeights, "double")).selectExpr(
-            "treeID",
-            "id",
-            "IF(leftChild < 0, NULL, split.featureIndex)",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
-            "leftChild",
-            "rightChild",
-            node_value,
+        return cls.from_table(
+            nodes.withColumn("tree_weight", pick("treeID", model.treeWeights, "double")).selectExpr(
+                "treeID AS tree_no",
+                "id AS node_no",
+                "id = 0 AS is_root",
+                "IF(leftChild < 0, NULL, split.featureIndex) AS input_no",
+                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+                "leftChild AS lower_no",
+                "rightChild AS upper_no",
+                f"{node_value} AS value",
+            )
         )
-        return cls.from_nodes(zip(*(column.to_pylist() for column in columns.toArrow().columns)), root_id=0)
-
-    def is_leaf(self, node: int) -> bool:
-        """Whether a node ends its branch."""
-        return self.children[node, 0] == node
 
-    def depth(self) -> int:
-        """The most splits on any path from a root to a leaf."""
-        depth, level = 0, self.roots
-        while (inner := level[self.children[level, 0] != level]).size:
-            depth, level = depth + 1, self.children[inner].ravel()
-        return depth
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table that :meth:`from_table` reads."""
+        node_no = np.arange(len(self.value))
+        is_root = np.isin(node_no, self.roots)
+        columns = {
+            "tree_no": is_root.cumsum(),
+            "node_no": node_no,
+            "is_root": is_root,
+            "input_no": pa.array(self.input_no, mask=self.is_leaf(node_no)),
+            "threshold": self.threshold,
+            "lower_no": self.children[:, 0],
+            "upper_no": self.children[:, 1],
+            "value": self.value,
+        }
+        return spark.createDataFrame(pa.table(columns))
+
+    def is_leaf(self, nodes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether each node ends its branch."""
+        return self.children[nodes, 0] == nodes
 
-    def output(self, inputs: Sequence[Column]) -> Column:
-        """The output for a few non-null double ``inputs``, summed in tree order. A tree may have 64 leaves.
+    def baseline(self) -> float:
+        """The output before any input is known: the sum of the roots' values."""
+        return float(self.value[self.roots].sum())
 
-        Instead of walking the trees, each input looks up, as one bit mask per tree, the leaves that
-        its value can reach. The leaf that all inputs agree on is the one reached.
-        """
-        is_inner = self.children[:, 0] != np.arange(len(self.children))
-        cuts = [np.unique(self.threshold[is_inner & (self.feature == number)]) for number in range(len(inputs))]
-        reachable, leaf_values = self._leaf_masks(cuts)
-        first_leaves = np.arange(0, leaf_values.size, MAX_LEAVES)
+    def output(self, inputs: Column) -> Column:
+        """The ensemble's output for an array of non-null doubles, summed in tree order."""
+        roots, input_no, threshold, children, value, depth = self._plain()
 
         @F.arrow_udf("double")
-        def sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            masks = (
-                table[np.searchsorted(at, column.to_numpy())] for table, at, column in zip(reachable, cuts, columns)
-            )
-            leaves = np.bitwise_count(reduce(np.bitwise_and, masks) - 1)
-            return pa.array(leaf_values.take(first_leaves + leaves).cumsum(axis=1)[:, -1])
-
-        return sum_of_leaves(*inputs)
-
-    def _leaf_masks(self, cuts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-        """Per input, the reachable leaves by interval between its cuts and by tree; and the leaves' values."""
-        reachable = [np.zeros((len(at) + 1, len(self.roots)), np.uint64) for at in cuts]
-        leaf_values = np.zeros((len(self.roots), MAX_LEAVES))
-        for tree, root in enumerate(self.roots):
-            leaves = list(self._regions(root, cuts, [(0, len(at) + 1) for at in cuts]))
-            if len(leaves) > MAX_LEAVES:
-                raise UnusableDataError(f"A value tree may have {MAX_LEAVES} leaves, not {len(leaves)}")
-            for bit, (leaf, region) in enumerate(leaves):
-                leaf_values[tree, bit] = self.value[leaf]
-                for table, (start, stop) in zip(reachable, region):
-                    table[start:stop, tree] |= 1 << bit
-        return reachable, leaf_values
-
-    def _regions(self, node: int, cuts: Sequence[np.ndarray], region: list[tuple[int, int]]) -> Iterator[tuple]:
-        """Each leaf below ``node``, with the range of each input's intervals that leads to it."""
-        if self.is_leaf(node):
-            yield node, region
-            return
-        number = self.feature[node]
-        start, stop = region[number]
-        split = cuts[number].searchsorted(self.threshold[node], side="right")
-        for child, intervals in zip(self.children[node], [(start, min(stop, split)), (max(start, split), stop)]):
-            yield from self._regions(child, cuts, [*region[:number], intervals, *region[number + 1 :]])
+        def sum_of_leaves(records: pa.Array) -> pa.Array:
+            cells, starts = records.values.to_numpy(), records.offsets.to_numpy()[:-1]
+            total = np.zeros(len(records))
+            for node in roots:
+                for _ in range(depth):
+                    node = children.take(2 * node + (cells.take(starts + input_no.take(node)) > threshold.take(node)))
+                total += value.take(node)
+            return pa.array(total)
 
-    def baseline(self) -> float:
-        """The output before any input is known: the sum of the roots' values."""
-        return float(self.value[self.roots].sum())
+        return sum_of_leaves(inputs)
 
-    def contributions(self, spark: SparkSession, inputs: Column, width: int) -> Column:
-        """What each of the ``width`` elements of ``inputs`` adds to the baseline, summing to the output.
+    def contributions(self, inputs: Column) -> Column:
+        """What each element of ``inputs`` adds to the baseline, so that together they give the output.
 
         Every split on a record's path credits the change of value, from parent to child, to its input.
         """
-        shared = spark.sparkContext.broadcast(
-            (self.roots, self.feature, self.threshold, self.children.ravel(), self.value)
-        )
-        depth = self.depth()
+        roots, input_no, threshold, children, value, depth = self._plain()
 
         @F.arrow_udf("array<double>")
         def path_contributions(records: pa.Array) -> pa.Array:
-            roots, feature, threshold, children, value = shared.value
-            cells = records.flatten().to_numpy()
-            starts = np.arange(0, cells.size, width)
-            credit = np.zeros(cells.size)
+            cells, starts = records.values.to_numpy(), records.offsets.to_numpy()[:-1]
+            credit = np.zeros(len(cells))
             for node in roots:
                 for _ in range(depth):
-                    cell = starts + feature[node]
-                    child = children[2 * node + (cells[cell] > threshold[node])]
-                    credit[cell] += value[child] - value[node]
+                    cell = starts + input_no.take(node)
+                    child = children.take(2 * node + (cells.take(cell) > threshold.take(node)))
+                    credit[cell] += value.take(child) - value.take(node)
                     node = child
-            return pa.ListArray.from_arrays(np.append(starts, cells.size).astype(np.int32), credit)
+            return pa.ListArray.from_arrays(records.offsets, credit)
 
         return path_contributions(inputs)
+
+    def _plain(self) -> tuple:
+        """The arrays without this class around them, and the most splits on any path."""
+        depth, level = 0, self.roots
+        while (inner := level[~self.is_leaf(level)]).size:
+            depth, level = depth + 1, self.children[inner].ravel()
+        return self.roots, self.input_no, self.threshold, self.children.ravel(), self.value, depth

@@ -14,9 +14,8 @@ from holdfast.functions.numbers import finite, share
 from holdfast.functions.risk import DECISION_THRESHOLD, RISK_LEVELS, risk_level
 from holdfast.operators.profiling import SKETCH_ACCURACY
 from holdfast.operators.ranking import ordered_slices
+from holdfast.schema import MODEL_NAMES
 
-# From simplest to most intricate; of equally good models the earlier one wins.
-MODEL_NAMES = LOGISTIC, FOREST, BOOSTED = ("logistic", "forest", "boosted")
 CONFUSION = ("tn", "fp", "fn", "tp")
 CONFUSION_MATRIX = "array(array(tn, fp), array(fn, tp))"
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
