@@ -28,6 +28,12 @@ def share(part: str, whole: str) -> Column:
     return F.expr(f"coalesce(try_divide({part}, {whole}), 0D)")
 
 
+def correlation(x: str, y: str) -> Column:
+    """The Pearson correlation within a group; null where Spark's ``corr`` would fail because a side is constant."""
+    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return F.expr(f"IF({both_vary}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)")
+
+
 def cents(amount: str) -> Column:
     """An amount of money rounded to two decimals, halves up."""
     return F.expr(f"round({amount}, 2)")

@@ -1,6 +1,6 @@
 """Fitted trees as flat arrays, evaluated on Arrow batches inside Spark tasks.
 
-Spark ML fits the ensembles, but it scores a large forest some twenty times slower than this, and a
+Spark ML fits the ensembles, but it scores a large forest over ten times slower than this, and a
 hundred trees spelled as SQL are too much code for the JVM to compile. The functions sent to the
 executors use NumPy and Arrow only, so the workers need not import this package.
 """

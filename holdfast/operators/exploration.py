@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import literal, lookup
+from holdfast.functions.numbers import correlation
 from holdfast.operators.cleaning import labelled
 from holdfast.operators.profiling import column_cells, moments, name_columns
 from holdfast.schema import CATEGORIES, FLAGS, MEASURES
@@ -94,11 +95,10 @@ def correlations_with_churn(features: DataFrame) -> DataFrame:
     # One empty cell per feature keeps its row in the result even if no customer is labelled.
     placeholders = features.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "double(NULL)", "int(NULL)")
     cells = column_cells(labelled(features), names, "label").where("value IS NOT NULL").union(placeholders)
-    correlation = "try_divide(covar_pop(value, label), stddev_pop(value) * stddev_pop(label))"
     statistics = cells.groupBy("column_no").agg(
         F.expr("count(value) AS customers"),
         F.expr("avg(IF(label = 1, value, NULL)) AS mean_churned"),
         F.expr("avg(IF(label = 0, value, NULL)) AS mean_retained"),
-        F.expr(f"IF(min(value) < max(value) AND min(label) < max(label), {correlation}, NULL) AS correlation"),
+        correlation("value", "label").alias("correlation"),
     )
     return name_columns(statistics, names, "feature")

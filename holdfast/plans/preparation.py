@@ -137,8 +137,12 @@ def review_split(spark: SparkSession, customers: str, sides: str, output: str) -
 
 
 def fit_scaler(spark: SparkSession, customers: str, output: str) -> DataFrame:
-    """Fit the mean and scale of each measure, and save them as the table at ``output``."""
-    return save_table(scaling.fit_scaler(with_features(read_customers(spark, customers))).coalesce(1), output)
+    """Fit the mean and scale that standardize each measure.
+
+    Writes ``scaler``.
+    """
+    scaler = scaling.fit_scaler(with_features(read_customers(spark, customers)))
+    return save_table(scaler.coalesce(1), f"{output}/scaler")
 
 
 def scale_updates(spark: SparkSession, updates: str, scaler: str, output: str) -> DataFrame:
@@ -152,9 +156,12 @@ def scale_updates(spark: SparkSession, updates: str, scaler: str, output: str) -
 
 
 def fit_vocabulary(spark: SparkSession, customers: str, output: str) -> DataFrame:
-    """List and count the values of every category, and save them as the table at ``output``."""
+    """List and count the values of every category, which fixes the one-hot columns.
+
+    Writes ``vocabulary``.
+    """
     vocabulary = Vocabulary.fit(with_features(read_customers(spark, customers)))
-    return save_table(with_dummy_names(vocabulary.table).hint("rebalance"), output)
+    return save_table(with_dummy_names(vocabulary.table).hint("rebalance"), f"{output}/vocabulary")
 
 
 def encode_requests(spark: SparkSession, requests: str, vocabulary: str, output: str) -> DataFrame:

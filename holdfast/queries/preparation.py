@@ -109,7 +109,7 @@ VOCABULARY_SQL = f"""
 def one_hot_encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests, one-hot encoded with the saved vocabulary of the customer table."""
     output = scratch_folder(spark, "one-hot")
-    preparation.fit_vocabulary(spark, path(data_dir, "subscribers"), f"{output}/vocabulary")
+    preparation.fit_vocabulary(spark, path(data_dir, "subscribers"), output)
     return preparation.encode_requests(spark, path(data_dir, "score_requests"), f"{output}/vocabulary", output)
 
 
@@ -146,7 +146,7 @@ SCALER_SQL = f"""
 def apply_saved_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each update, standardized by the scaler saved from the customer table."""
     output = scratch_folder(spark, "scale")
-    preparation.fit_scaler(spark, path(data_dir, "subscribers"), f"{output}/scaler")
+    preparation.fit_scaler(spark, path(data_dir, "subscribers"), output)
     return preparation.scale_updates(spark, path(data_dir, "subscriber_updates"), f"{output}/scaler", output)
 
 

@@ -1,5 +1,7 @@
 """Keeping customer tables current from arriving files and updates."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,8 @@ def stream_files(
     if source_format == "csv":
         stream = with_file_position(arriving(spark, source, "value string", pace, "text"))
     else:
-        stream = arriving(spark, source, FILE_LINES, pace)
+        # The lines of one file may lie in several Parquet files, which a size limit could separate.
+        stream = arriving(spark, source, FILE_LINES, replace(pace, gigabytes_per_increment=None))
     customers = GrowingTable(spark, f"{output}/customers")
     quarantine = GrowingTable(spark, f"{output}/quarantine")
     loaded_files = GrowingTable(spark, f"{output}/loaded_files")

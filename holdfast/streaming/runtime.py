@@ -24,10 +24,15 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes in files. Without an ``interval`` such as "1 minute", it stops when it has caught up."""
+    """How a stream takes in files.
+
+    Without an ``interval`` such as "1 minute", it stops when it has caught up. A backlog is taken in
+    increments of limited size, or of ``files_per_increment`` files, so that a stop costs only one of them.
+    """
 
     interval: str | None = None
     files_per_increment: int | None = None
+    gigabytes_per_increment: int | None = 256
 
 
 CATCH_UP = Pace()
@@ -38,6 +43,8 @@ def arriving(spark: SparkSession, location: str, schema: str, pace: Pace, file_f
     reader = spark.readStream.format(file_format).schema(schema)
     if pace.files_per_increment:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_increment)
+    elif pace.gigabytes_per_increment:
+        reader = reader.option("maxBytesPerTrigger", pace.gigabytes_per_increment * 2**30)
     # By default Spark ignores a file whose timestamp is a week behind the newest, as a restored file's may be.
     reader = reader.option("maxFileAge", "36500d")
     if files.is_file(spark, files.require(spark, location)):
