@@ -45,5 +45,5 @@ def pick(index: str, values: Iterable[Scalar], kind: str) -> Column:
 
 
 def evaluated_once(expression: Column) -> Column:
-    """Shield a costly expression from predicate pushdown, which would repeat it in every later filter."""
+    """Compute an expression here and once, where Spark would otherwise copy it into later filters and projections."""
     return F.explode(F.array(expression))

@@ -55,6 +55,8 @@ class Preparation:
             raise UnusableDataError(
                 f"The categories need more than {MAX_MODEL_INPUTS} model inputs; {widest} alone has {size} values"
             )
+        if not entries:
+            raise UnusableDataError("There are no labelled customers to fit on")
         seen = {name: {row.value: row.customers for row in entries if row.column_name == name} for name in CATEGORIES}
         empty = [name for name in MEASURES if fills[name] is None] + [name for name in CATEGORIES if not seen[name]]
         if empty:

@@ -44,9 +44,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, features: DataFrame) -> "Vocabulary":
         """For one-hot encoding: the texts that occur, by code point, and all tenure groups in their own order."""
-        return cls(
-            _number_values(value_counts(features, CATEGORIES).where("value IS NOT NULL"), fixed_tenure_groups=True)
-        )
+        counts = value_counts(features, CATEGORIES).where("value IS NOT NULL")
+        return cls(_number_values(counts, fixed_tenure_groups=True))
 
     @property
     def width(self) -> int:
@@ -63,9 +62,8 @@ class Vocabulary:
                 positions[name] = F.expr(f"int(coalesce(array_position({known}, {column}), 0)) - 1")
             else:
                 entries = self.table.where(F.col("column_name") == column)
-                features = lookup_join(
-                    features, entries.selectExpr(f"value AS {column}", f"position AS {name}"), column, "left"
-                )
+                entries = entries.selectExpr(f"value AS {column}", f"position AS {name}")
+                features = lookup_join(features, entries, column, "left")
                 positions[name] = F.expr(f"coalesce({name}, -1)")
         return features.withColumns(positions)
 
@@ -78,10 +76,8 @@ def _number_values(counts: DataFrame, fixed_tenure_groups: bool) -> DataFrame:
         return small_table(spark, list(_numbered_entries(entries, fixed_tenure_groups)), VOCABULARY)
     ranked = numbered(counts, "number", "column_name", "value")
     starts = dict(ranked.groupBy("column_name").min("number").collect())
-    position = (F.col("number") - lookup("column_name", starts)).cast("int")
-    texts = ranked.where("column_name != 'tenure_group'").select(
-        "column_name", "value", position.alias("position"), "customers"
-    )
+    position = (F.col("number") - lookup("column_name", starts)).cast("int").alias("position")
+    texts = ranked.where("column_name != 'tenure_group'").select("column_name", "value", position, "customers")
     groups = ranked.where("column_name = 'tenure_group'").collect()
     return texts.union(small_table(spark, list(_numbered_entries(groups, fixed_tenure_groups)), VOCABULARY))
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.answering import align_requests
 from holdfast.operators.cleaning import labelled
 from holdfast.operators.encoding import Vocabulary, unseen_values
-from holdfast.operators.scoring import align_requests
 from holdfast.operators.validation import failures_by_caller, valid_records
 from holdfast.plans import serving
 from holdfast.queries import data_folder

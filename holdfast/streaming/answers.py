@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.numbers import cents
-from holdfast.functions.value import value_band
-from holdfast.models.ltv import LTV_FEATURES, LtvFormula
+from holdfast.models.ltv import LTV_FEATURES
 from holdfast.models.store import load_churn_model, load_ltv_model
+from holdfast.operators.answering import (
+    answer_batches,
+    answer_calls,
+    churn_answers,
+    model_and_formula_values,
+    with_probability,
+)
 from holdfast.operators.api_calls import parse_calls, refused_calls
-from holdfast.operators.scoring import answer_batches, answer_calls, churn_answers, with_probability
 from holdfast.operators.validation import failed_fields, is_valid, rejected_lists
 from holdfast.schema import API_CALLS, BATCHES, REQUESTS
 from holdfast.session import persisted
@@ -60,19 +64,14 @@ def stream_ltv_answers(
     spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Answer valid requests as they arrive, with the model's total value beside the formula's future value."""
-    estimates = {"model": load_ltv_model(spark, model).estimate(), "formula": LtvFormula().estimate()}
+    ltv_model = load_ltv_model(spark, model)
     posted = arriving(spark, requests, REQUESTS, pace)
     needed = posted.select("request_id", "customer_id", *LTV_FEATURES, _whole_if_invalid().alias("rejected"))
-    results = [
-        column for name in estimates for column in (
-            cents(name).alias(f"{name}_ltv"), value_band(name).alias(f"{name}_band")
-        )
-    ]
 
     def deliver(increment: DataFrame, number: int) -> None:
         with persisted(increment):
-            estimated = increment.where("rejected IS NULL").withColumns(estimates)
-            _append(estimated.select("request_id", "customer_id", *results), _rejected(increment), output, number)
+            answers = model_and_formula_values(increment.where("rejected IS NULL"), ltv_model)
+            _append(answers, _rejected(increment), output, number)
 
     return start(first_deliveries(needed, "request_id"), deliver, output, pace)
 
@@ -93,9 +92,8 @@ def stream_batch_answers(
 
     def deliver(increment: DataFrame, number: int) -> None:
         with persisted(increment):
-            _append(
-                answer_batches(increment, churn_model).drop("predictions"), rejected_lists(increment), output, number
-            )
+            summaries = answer_batches(increment, churn_model).drop("predictions")
+            _append(summaries, rejected_lists(increment), output, number)
 
     return start(first_deliveries(arriving(spark, batches, BATCHES, pace), "batch_id"), deliver, output, pace)
 

@@ -13,7 +13,7 @@ from holdfast.schema import CUSTOMER_TYPES, FILE_LINES, UPDATES, ddl
 from holdfast.session import concurrently
 from holdfast.sources.tables import stored_customers
 from holdfast.sources.text_lines import FILE_ID, SourceFormat, number_lines, with_file_position
-from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
+from holdfast.streaming.runtime import ALL_FILES, CATCH_UP, GrowingTable, Pace, arriving, start
 
 
 def stream_files(
@@ -32,8 +32,8 @@ def stream_files(
     if source_format == "csv":
         stream = with_file_position(arriving(spark, source, "value string", pace, "text"))
     else:
-        # The lines of one file may lie in several Parquet files, which a size limit could separate.
-        stream = arriving(spark, source, FILE_LINES, replace(pace, gigabytes_per_increment=None))
+        # The lines of one file may lie in several Parquet files, so increments take all that has arrived.
+        stream = arriving(spark, source, FILE_LINES, replace(pace, files_per_increment=ALL_FILES))
     customers = GrowingTable(spark, f"{output}/customers")
     quarantine = GrowingTable(spark, f"{output}/quarantine")
     loaded_files = GrowingTable(spark, f"{output}/loaded_files")

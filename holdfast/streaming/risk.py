@@ -19,10 +19,10 @@ from holdfast.functions.risk import (
     served_probability,
 )
 from holdfast.models.store import load_churn_model
+from holdfast.operators.answering import with_probability
 from holdfast.operators.features import with_features
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.retention import VALUE_AT_RISK, worth_retaining
-from holdfast.operators.scoring import with_probability
 from holdfast.operators.validation import valid_records
 from holdfast.schema import REQUESTS
 from holdfast.session import materialize, persisted

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.session import default_settings
+from holdfast.session import default_settings, is_local
 from holdfast.sources import files
 
 # Ids are remembered for good, because a repeat may arrive at any time. RocksDB keeps them on disk
@@ -26,25 +26,21 @@ _STATE_SETTINGS = {
 class Pace:
     """How a stream takes in files.
 
-    Without an ``interval`` such as "1 minute", it stops when it has caught up. A backlog is taken in
-    increments of limited size, or of ``files_per_increment`` files, so that a stop costs only one of them.
+    Without an ``interval`` such as "1 minute", it stops when it has caught up. A backlog is taken
+    ``files_per_increment`` files at a time, so that a stop costs only the work on those.
     """
 
     interval: str | None = None
-    files_per_increment: int | None = None
-    gigabytes_per_increment: int | None = 256
+    files_per_increment: int = 5000
 
 
 CATCH_UP = Pace()
+ALL_FILES = 2**31 - 1
 
 
 def arriving(spark: SparkSession, location: str, schema: str, pace: Pace, file_format: str = "parquet") -> DataFrame:
     """The stream of rows in the files at ``location``, present and future."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if pace.files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_increment)
-    elif pace.gigabytes_per_increment:
-        reader = reader.option("maxBytesPerTrigger", pace.gigabytes_per_increment * 2**30)
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFilesPerTrigger", pace.files_per_increment)
     # By default Spark ignores a file whose timestamp is a week behind the newest, as a restored file's may be.
     reader = reader.option("maxFileAge", "36500d")
     if files.is_file(spark, files.require(spark, location)):
@@ -73,7 +69,7 @@ def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: s
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    with default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS | _local_state_partitions(spark)):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -93,3 +89,8 @@ class GrowingTable:
         reader = self.spark.read.schema(f"{schema}, increment bigint")
         stored = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
         return (stored if before is None else stored.where(f"increment < {before}")).drop("increment")
+
+
+def _local_state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Spark never merges state partitions, so on a single machine one per core replaces its default of 200."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}

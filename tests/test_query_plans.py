@@ -5,7 +5,7 @@ import re
 import pytest
 
 from holdfast.models.preparation import Preparation
-from holdfast.operators import scoring
+from holdfast.operators import answering, scoring
 from holdfast.operators.api_calls import parse_calls
 from holdfast.operators.cleaning import labelled
 from holdfast.operators.splitting import with_sides
@@ -21,7 +21,7 @@ def explained(df, capsys, mode="formatted") -> str:
 
 
 def request_answers(spark, data_dir):
-    return scoring.answer_churn_requests(
+    return answering.answer_churn_requests(
         data_folder.requests(spark, data_dir), data_folder.churn_model(spark, data_dir)
     )
 

@@ -15,11 +15,11 @@ from pyspark.errors import StreamingQueryException
 from holdfast.errors import MissingModelError
 from holdfast.queries import ingestion, serving, streams
 from holdfast.queries.data_folder import path
-from holdfast.schema import REQUESTS
+from holdfast.schema import BILLING_EXPORT, REQUESTS
 from holdfast.sources.reports import read_report
 from holdfast.streaming import answers, customers, risk, runtime
 from holdfast.streaming.runtime import Pace
-from tests.builders import HEADER, add_file, csv_line, request
+from tests.builders import HEADER, add_file, csv_line, customer, request
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -160,6 +160,13 @@ def test_csv_files_are_loaded_as_they_land_whatever_their_timestamp(spark, tmp_p
     assert spark.read.parquet(f"{output}/quarantine").select("line_no", "line").collect() == [(1, "1,2,3")]
 
 
+def test_no_alert_is_raised_when_nobody_is_worth_retaining(spark, small_data, tmp_path, output):
+    all_gone = add_file([customer("a", churn="Yes")], BILLING_EXPORT, tmp_path / "customers")
+    requests, model = path(small_data, "score_requests"), path(small_data, "churn_model")
+    risk.stream_alerts(spark, requests, all_gone, model, output).awaitTermination()
+    assert risk.read_alerts(spark, output).isEmpty()
+
+
 def test_a_stream_does_not_start_without_its_model(spark, small_data, tmp_path, output):
     with pytest.raises(MissingModelError):
         answers.stream_churn_answers(spark, path(small_data, "score_requests"), str(tmp_path / "no-model"), output)
