@@ -69,7 +69,7 @@ def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: s
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    with default_settings(spark, _STATE_SETTINGS | _local_state_partitions(spark)):
+    with default_settings(spark, _STATE_SETTINGS | _single_machine_settings(spark)):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -91,6 +91,14 @@ class GrowingTable:
         return (stored if before is None else stored.where(f"increment < {before}")).drop("increment")
 
 
-def _local_state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Spark never merges state partitions, so on a single machine one per core replaces its default of 200."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return {}
+    return {
+        # Spark never merges state partitions, and its default of 200 is far too many for one machine.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Without Hadoop's native library, the default manager starts several processes for every local rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
