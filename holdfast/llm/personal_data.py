@@ -24,10 +24,9 @@ LABELERS = ("check", "layout", "gazetteer", "cue", "boundary")
 # The classifier also sees traits of the span that no labeler looks at. Every feature takes the values 0 to 2.
 FEATURES = (*LABELERS, "length", "digits", "closing")
 _CONTEXT_CHARS = 32
-# How a labeler is believed to vote on other spans and on personal data, before any are seen. The belief counts
-# for a few spans and a share of all, so that it tells the two classes apart at any size of the corpus.
-_BELIEF = np.array([[0.17, 0.82, 0.01], [0.03, 0.47, 0.50]])
-_BELIEF_SPANS, _BELIEF_SHARE = 20, 0.1
+# How often a labeler is believed to be right before any span is seen. The belief counts for a few votes and
+# for a share of those cast, so that it has the same steadying effect at any size of the corpus.
+_BELIEF, _BELIEF_VOTES, _BELIEF_SHARE = 0.85, 20, 0.1
 _SPANS = "array<struct<kind: string, start: long, end: long, certain: boolean, probability: double>>"
 
 
@@ -35,8 +34,8 @@ _SPANS = "array<struct<kind: string, start: long, end: long, certain: boolean, p
 class SpanModel:
     """What was learnt about one kind.
 
-    ``reliability[labeler, is_personal, vote]`` is the probability of a vote, and ``weights[feature, value]``
-    is the classifier's term for it.
+    ``reliability[labeler]`` is the probability that a vote is right, and ``weights[feature, value]``
+    are the classifier's terms.
     """
 
     reliability: np.ndarray
@@ -128,37 +127,27 @@ def fit_span_models(candidates: DataFrame) -> dict[str, SpanModel]:
     for kind in {row.kind for row in rows}:
         table = np.array([row[1:] for row in rows if row.kind == kind])
         one_hot, counts = np.eye(3)[table[:, :-1]], table[:, -1].astype(float)
-        reliability, posterior = estimate_reliability(one_hot[:, : len(LABELERS)], counts, _possible_votes(KINDS[kind]))
+        reliability, posterior = estimate_reliability(table[:, : len(LABELERS)], counts)
         weights = fit_logistic(one_hot.reshape(len(table), -1), posterior, 0.01, counts, iterations=500)
         models[kind] = SpanModel(reliability, weights.reshape(len(FEATURES), 3))
     return models
 
 
-def _possible_votes(kind: Kind) -> np.ndarray:
-    """Which votes each labeler can cast on a kind."""
-    checks = kind.valid != "NULL"
-    against, in_favour = [checks, None, kind.impersonal, True, True], [checks, kind.layout, kind.listed, kind.cues, None]
-    return np.array([[bool(no), True, bool(yes)] for no, yes in zip(against, in_favour)])
+def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each labeler's reliability, and the probability of personal data for each row of ``votes[pattern, labeler]``.
 
-
-def estimate_reliability(votes: np.ndarray, counts: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the vote model to ``votes[pattern, labeler, vote]``, which are one-hot.
-
-    Returns the probability of each vote by labeler and class, and of personal data by pattern.
+    Abstaining is no evidence, since labelers know different parts of a kind. A span for which none
+    speaks is taken not to be personal.
     """
-    belief = _BELIEF * possible[:, None, :]
-    belief[:, :, ABSTAIN] += 1 - belief.sum(axis=2)
-    strength = _BELIEF_SPANS + _BELIEF_SHARE * counts.sum()
-    reliability, sizes, posterior = belief, np.ones(2), np.zeros(len(counts))
-    for _ in range(500):
-        evidence = np.diff(np.log(reliability + 1e-12), axis=1)[:, 0]
-        previous, posterior = posterior, sigmoid(np.log(sizes[1] / sizes[0]) + np.einsum("plv,lv->p", votes, evidence))
-        if np.abs(posterior - previous).max() < 1e-7:
+    cast = counts @ (votes != ABSTAIN)
+    strength, reliability = _BELIEF_VOTES + _BELIEF_SHARE * cast, np.full(votes.shape[1], _BELIEF)
+    for _ in range(1000):
+        posterior = sigmoid((votes - ABSTAIN) @ np.log(reliability / (1 - reliability)))
+        right = (counts * posterior) @ (votes == FOR) + (counts * (1 - posterior)) @ (votes == AGAINST)
+        previous, reliability = reliability, np.maximum((right + strength * _BELIEF) / (cast + strength), 0.5)
+        if np.abs(reliability - previous).max() < 1e-8:
             break
-        mass = counts[:, None] * np.column_stack([1 - posterior, posterior])
-        sizes = mass.sum(axis=0) + strength
-        reliability = (np.einsum("pc,plv->lcv", mass, votes) + strength * belief) / sizes[:, None]
-    return reliability, posterior
+    return reliability, posterior * (votes == FOR).any(axis=1)
 
 
 def _probability(models: dict[str, SpanModel]) -> Column:
