@@ -85,7 +85,7 @@ def remove_repeated_bytes(docs: DataFrame, settings: RepeatSettings = RepeatSett
     repeats = _repeated_spans(suspected, _bucket_count(docs, suffixes.first()[0] or 0, settings), crowded, settings)
 
     copies = inventory.where("is_copy").selectExpr("doc_id", "variant", f"CAST(array(struct(0, size)) AS {_SPANS})")
-    marked, name = attach(docs, store(repeats.union(copies.distinct()), "repeated-spans"), **keys)
+    marked, name = attach(docs, store(repeats.union(copies), "repeated-spans"), **keys)
     spans = F.coalesce(F.col(name)["spans"], F.array().cast(_SPANS))
     kept_bytes, kept_text = _remainders(spans)
     return marked.withColumns({"removed_spans": spans, "kept_bytes": kept_bytes, "kept_text": kept_text}).drop(name)
@@ -94,7 +94,7 @@ def remove_repeated_bytes(docs: DataFrame, settings: RepeatSettings = RepeatSett
 def _inventory(texts: DataFrame) -> DataFrame:
     """The size of every text, and whether it is a later copy of another, which goes whole without any sorting."""
     listed = texts.select("doc_id", "variant", digest(F.col("content")).alias("digest"), F.length("content").alias("size"))
-    listed = store(listed, "text-inventory").rows
+    listed = store(listed.distinct(), "text-inventory").rows
     ids = listed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copied = listed.join(store(ids.where("first_id < last_id"), "copied-texts").lookup, "digest", "left")
     return copied.selectExpr("doc_id", "variant", "size", "coalesce(doc_id > first_id, false) AS is_copy")
