@@ -7,9 +7,10 @@ partitions of hot keys.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -23,11 +24,23 @@ MAX_BROADCAST_BYTES = 48 * 2**20
 
 @dataclass(frozen=True)
 class Stored:
-    """A table in the shared folder, with its number of rows and the bytes that they take in memory."""
+    """A table in the shared folder, which is measured when its size is first asked for."""
 
     rows: DataFrame
-    count: int
-    size: int
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return self._measures[0]
+
+    @property
+    def size(self) -> int:
+        """The bytes that the rows take in memory."""
+        return self._measures[1] or 0
+
+    @cached_property
+    def _measures(self) -> Row:
+        return self.rows.agg(F.count("*"), F.sum(_size(F.struct(*self.rows.columns), self.rows.schema))).first()
 
     @property
     def lookup(self) -> DataFrame:
@@ -37,11 +50,10 @@ class Stored:
 
 
 def store(df: DataFrame, purpose: str) -> Stored:
-    """Write ``df`` to the shared folder, where it outlives any executor, and measure it on the way."""
-    path, seen = scratch_folder(df.sparkSession, purpose), Observation()
-    size = F.sum(_size(F.struct(*df.columns), df.schema))
-    df.observe(seen, F.count("*").alias("count"), size.alias("size")).write.parquet(path, compression="zstd")
-    return Stored(df.sparkSession.read.schema(df.schema).parquet(path), seen.get["count"], seen.get["size"] or 0)
+    """Write ``df``, tightly compressed, to the shared folder, where it outlives any executor."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path, compression="zstd")
+    return Stored(df.sparkSession.read.schema(df.schema).parquet(path))
 
 
 def _size(value: Column, kind: DataType) -> Column:
