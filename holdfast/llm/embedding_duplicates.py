@@ -122,7 +122,8 @@ def _split_leaves(growing: DataFrame, settings: ForestSettings) -> DataFrame:
             yield pa.record_batch({"node": node[row[done]], "leaf": leaf[done], "parent_size": size[row[done]]})
             row, leaf = row[~done], leaf[~done]
 
-    return growing.select("node", "leaf", "size", "embedding").mapInArrow(split, "node long, leaf long, parent_size long")
+    needed = growing.select("node", "leaf", "size", "embedding")
+    return needed.mapInArrow(split, "node long, leaf long, parent_size long")
 
 
 def _links_in_leaves(points: DataFrame, places: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -141,11 +142,12 @@ def _links_in_leaves(points: DataFrame, places: DataFrame, settings: ForestSetti
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         if not len(rows):
             return None
-        met_before = shared_counts(*_lists(table["lower"].take(rows)), *_lists(table["lower"].take(columns + split))) > 0
+        lower = table["lower"]
+        met_before = shared_counts(*_lists(lower.take(rows)), *_lists(lower.take(columns + split))) > 0
         left, right = np.nonzero(linked[np.ix_(rows, columns)] & ~met_before)
         left, right = rows[left], columns[right] + split
         node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        links = (np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))).astype(np.int64)
+        links = (np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))).astype(int)
         ordered, rank = np.unique(node, return_inverse=True)
         parent = ordered[smallest_connected(len(node), rank[left], rank[right])[rank]]
         return {"node": node[links > 0], "parent": parent[links > 0], "links": links[links > 0]}

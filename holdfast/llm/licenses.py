@@ -86,7 +86,8 @@ def match_templates(blocks: DataFrame, settings: LicenseSettings = LicenseSettin
     vocabulary = sorted(set().union(*(words for _, words in templates)))
     known = F.array_distinct(F.filter(words_of(F.col("block")), lambda word: word.isin(vocabulary)))
     sets, name = computed_once(blocks, known)
-    sets = store(sets.select("digest", "block_no", F.col(name).alias("words")).where("size(words) > 0"), "block-words").rows
+    sets = sets.select("digest", "block_no", F.col(name).alias("words"))
+    sets = store(sets.where("size(words) > 0"), "block-words").rows
 
     frequency = dict(sets.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     rank = {word: no for no, word in enumerate(sorted(vocabulary, key=lambda word: frequency.get(word, 0)))}
@@ -101,7 +102,8 @@ def match_templates(blocks: DataFrame, settings: LicenseSettings = LicenseSettin
     ordered = ranked.groupBy("digest", "block_no").agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
 
     probes = ordered.select("*", F.posexplode("ranks").alias("position", "rank"))
-    in_both_prefixes = probes.join(_literal_table(spark, index, index_type), "rank").where("position <= size(ranks) - needed")
+    probes = probes.join(_literal_table(spark, index, index_type), "rank")
+    in_both_prefixes = probes.where("position <= size(ranks) - needed")
     pairs = in_both_prefixes.groupBy("digest", "block_no", "template_no", "label", "needed", "ranks", "template").agg(
         F.expr("count(*) + least(size(ranks) - max(position), size(template) - max(template_position)) - 1 AS at_most")
     )
@@ -127,16 +129,19 @@ def _prefix_index(templates: list[tuple[str, set[str]]], rank: dict[str, int], t
 
 def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """Rows derived from the settings, as a broadcast constant of the plan."""
-    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>"))))
+    constant = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return F.broadcast(spark.range(1).select(F.inline(constant)))
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
     """The ``notices`` of each text. Related licenses share most of their words, so the lesser matches of a block go."""
-    by_block = matches.groupBy("digest", "block_no").agg(F.expr("collect_list(struct(label, containment, shared)) AS all"))
+    together = F.collect_list(F.struct("label", "containment", "shared")).alias("all")
+    by_block = matches.groupBy("digest", "block_no").agg(together)
     beats = """size(array_except(one.shared, other.shared)) = 0
         AND (size(other.shared) > size(one.shared) OR other.containment > one.containment)"""
     best = by_block.selectExpr("digest", "block_no", f"inline(filter(all, one -> NOT exists(all, other -> {beats})))")
-    return best.groupBy("digest").agg(F.expr("sort_array(collect_set(struct(block_no, label, containment))) AS notices"))
+    notices = F.sort_array(F.collect_set(F.struct("block_no", "label", "containment")))
+    return best.groupBy("digest").agg(notices.alias("notices"))
 
 
 def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:

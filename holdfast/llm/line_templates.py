@@ -86,7 +86,7 @@ def _dropped_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 
 def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Every line that has tokens, with its leaf and its hash. Only the first of nearby equal lines carries ``tokens``."""
+    """Every line with tokens, its leaf and its hash. Only the first of nearby equal lines carries ``tokens``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +100,8 @@ def _parsed_lines(docs: DataFrame, settings: TemplateSettings) -> DataFrame:
                 origin = {name: batch[name].take(rows.start + text_no) for name in ("doc_id", "digest")}
                 yield pa.record_batch({**origin, "line_no": line_no, "leaf": leaf, "line": line, "tokens": carried})
 
-    texts = docs.select(F.col("doc_id").cast("long"), digest(text_bytes()).alias("digest"), text_bytes().alias("content"))
+    content = text_bytes()
+    texts = docs.select(F.col("doc_id").cast("long"), digest(content).alias("digest"), content.alias("content"))
     return texts.mapInArrow(parse, "doc_id long, digest binary, line_no long, leaf long, line long, tokens binary")
 
 
@@ -150,7 +151,7 @@ def _across_tasks(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
             tokens, sizes = from_binary(batch["tokens"], np.uint32)
             line, leaf = (np.repeat(batch[name].to_numpy(), sizes) for name in ("line", "leaf"))
             slot = (mix(leaf, ranges(sizes)) + tokens).view(np.int64)
-            yield pa.record_batch({"line": line, "position": ranges(sizes), "token": tokens.view(np.int32), "slot": slot})
+            yield pa.record_batch([line, ranges(sizes), tokens.view("i4"), slot], ["line", "position", "token", "slot"])
 
     def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -44,7 +44,7 @@ class DifferencingSettings:
 
 
 def extract_main_text(pages: DataFrame, settings: DifferencingSettings = DifferencingSettings()) -> DataFrame:
-    """Add to rows with ``url`` and ``html`` the article as ``text``, and ``n_shared_lines``, which differencing deleted.
+    """Add to rows of ``url`` and ``html`` the article as ``text``, and the ``n_shared_lines`` that were deleted.
 
     Blocks are joined by a blank line. Null html counts as empty and gives an empty text. A page
     without text or without a host, as with a null URL, is no neighbour of any. Repeated rows count as one page and get

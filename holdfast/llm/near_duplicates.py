@@ -116,7 +116,7 @@ def _link(nodes: DataFrame, contents: DataFrame, settings: MinHashSettings) -> S
 def _links_across(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links between the components that meet in a bucket. Its largest is not compared with itself."""
     parts = members.groupBy("bucket", "component").agg(F.sum("cost").alias("cost"))
-    totals = parts.groupBy("bucket").agg(F.max(F.struct("cost", "component")).alias("top"), F.sum("cost").alias("total"))
+    totals = parts.groupBy("bucket").agg(F.expr("max(struct(cost, component)) AS top"), F.sum("cost").alias("total"))
     mixed = totals.where("top.cost < total").selectExpr(
         "bucket",
         "top.component AS largest",
@@ -127,7 +127,8 @@ def _links_across(members: DataFrame, texts: DataFrame, settings: MinHashSetting
         "node",
         "component",
         "bucket",
-        "if(component = largest, other_blocks + pmod(hash(node), largest_blocks), pmod(hash(node), other_blocks)) block",
+        """if(component = largest, other_blocks + pmod(hash(node), largest_blocks), pmod(hash(node), other_blocks))
+           AS block""",
         "if(component = largest, other_blocks, other_blocks + largest_blocks) AS partners",
     )
 

@@ -78,14 +78,17 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     plausible = _proposals(docs).where(_by_kind(lambda kind: F.expr(kind.plausible)))
     certain = _by_kind(lambda kind: F.expr(kind.certain)).alias("certain")
     named = (feature.cast("int").alias(name) for name, feature in features.items())
-    return plausible.select("digest", "kind_no", F.lit(list(KINDS))[F.col("kind_no")].alias("kind"), "start", "end", certain, *named)
+    kind = F.lit(list(KINDS))[F.col("kind_no")].alias("kind")
+    return plausible.select("digest", "kind_no", kind, "start", "end", certain, *named)
 
 
 def _proposals(docs: DataFrame) -> DataFrame:
     """The leftmost non-overlapping matches of each kind. A position is the length of all earlier matches and gaps."""
     texts = docs.select("text", F.col("text").rlike("[0-9]").alias("has_digit"))
-    searches = (F.when(F.expr(kind.precheck), F.regexp_extract_all("text", F.lit(kind.pattern), 0)) for kind in KINDS.values())
-    matched = texts.select("text", F.posexplode(F.array(*searches)).alias("kind_no", "matches")).where("size(matches) > 0")
+    searches = F.array(
+        [F.when(F.expr(kind.precheck), F.regexp_extract_all("text", F.lit(kind.pattern), 0)) for kind in KINDS.values()]
+    )
+    matched = texts.select("text", F.posexplode(searches).alias("kind_no", "matches")).where("size(matches) > 0")
     gaps = F.transform(
         _by_kind(lambda kind: F.split("text", kind.pattern)),
         lambda gap: F.struct(

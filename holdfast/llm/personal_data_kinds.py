@@ -27,7 +27,7 @@ _GIVEN_NAMES = (
 
 @dataclass(frozen=True)
 class Kind:
-    """``pattern`` proposes spans in texts that meet ``precheck``. All other conditions are SQL on the span's ``value``."""
+    """``pattern`` proposes spans in texts that meet ``precheck``. Other conditions are SQL on the span's ``value``."""
 
     pattern: str
     precheck: str

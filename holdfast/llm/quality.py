@@ -51,7 +51,8 @@ class QualityModel:
         def score(column: pa.Array) -> pa.Array:
             odds = _log_odds(self.classifiers, column)
             has_words = column.field("has_words").to_numpy(zero_copy_only=False)
-            return pa.StructArray.from_arrays(list(sigmoid(np.vstack([odds[1:], self.blend @ odds])) * has_words), _SCORES)
+            scores = sigmoid(np.vstack([odds[1:], self.blend @ odds])) * has_words
+            return pa.StructArray.from_arrays(list(scores), _SCORES)
 
         return F.arrow_udf(score, _SCORES_TYPE)(views)
 
@@ -70,7 +71,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettin
     return scored.withColumns({**added, "kept": _is_kept(F.col(name), settings)}).drop(name)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()
+) -> DataFrame:
     """The documents that :func:`score_quality` keeps."""
     scored, name = _scored(docs, labels, settings)
     return scored.where(_is_kept(F.col(name), settings)).drop(name)
@@ -86,10 +89,13 @@ def _scored(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings) ->
     return computed_once(docs, model.scores(views) if model else F.lit(None).cast(f"struct<{_SCORES_TYPE}>"))
 
 
-def co_train(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()) -> QualityModel | None:
+def co_train(
+    docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()
+) -> QualityModel | None:
     """Train the model, if the labels allow it. The texts are read once; exchanges scan only the stored views."""
     label = F.col(settings.label)
-    agreed = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+    agreed = usable.groupBy("doc_id").agg(F.avg(label).alias("label"))
     described = docs.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("key"), document_views(settings.metadata_columns).alias("views")
     )
@@ -125,28 +131,34 @@ def _labelled_sample(labelled: DataFrame, limit: int) -> pa.Table:
     return chosen.groupBy("key", "label").agg(F.min("views").alias("views")).orderBy("key").limit(limit).toArrow()
 
 
-def _confident_sample(pool: DataFrame, model: QualityModel, quotas: list[int], seed: int, confidence: float) -> pa.Table:
-    """Score the whole pool, and draw for each view and class about its quota of the documents that the view is sure of."""
+def _confident_sample(
+    pool: DataFrame, model: QualityModel, quotas: list[int], seed: int, confidence: float
+) -> pa.Table:
+    """Score the whole pool, and draw for each view and class about its quota of what the view is sure of."""
     scored, name = computed_once(pool, model.scores(F.col("views")))
     opinions = scored.select("key", *(F.col(name)[f"{view}_score"].alias(view) for view in VIEWS))
     sure = opinions.unpivot("key", list(VIEWS), "teacher", "score").where(f"greatest(score, 1 - score) >= {confidence}")
     votes = store(sure.selectExpr("key", "teacher", "round(score) AS label"), "confident-labels").rows
     totals = F.broadcast(votes.groupBy("teacher", "label").count())
     quota = F.lit(quotas)[F.col("label").cast("int")]
-    drawn = votes.join(totals, ["teacher", "label"]).where(_uniform("key", "teacher", F.lit(seed)) * F.col("count") < quota)
+    is_drawn = _uniform("key", "teacher", F.lit(seed)) * F.col("count") < quota
+    drawn = votes.join(totals, ["teacher", "label"]).where(is_drawn)
     chosen = store(drawn.select("key", "teacher", "label").distinct(), "pseudo-labels")
     examples = pool.drop("label").join(chosen.lookup, "key").groupBy("key", "teacher", "label")
     return examples.agg(F.min("views").alias("views")).toArrow().sort_by("key")
 
 
-def _fit(training: pa.Table, lessons: dict[str, pa.Table], held_out: pa.Table, settings: CoTrainingSettings) -> QualityModel:
+def _fit(
+    training: pa.Table, lessons: dict[str, pa.Table], held_out: pa.Table, settings: CoTrainingSettings
+) -> QualityModel:
     """Fit each view to the true labels and to those it was handed, then calibrate and combine them."""
     held_views, held_labels = held_out["views"].combine_chunks(), held_out["label"].to_numpy()
     classifiers = {}
     for view in VIEWS:
         examples = pa.concat_tables([training, lessons[view]])
         counts = np.repeat([1.0, settings.pseudo_weight], [len(training), len(lessons[view])])
-        fitted = ViewClassifier.fit(examples["views"].combine_chunks().field(view), examples["label"].to_numpy(), counts)
+        own_view = examples["views"].combine_chunks().field(view)
+        fitted = ViewClassifier.fit(own_view, examples["label"].to_numpy(), counts)
         classifiers[view] = fitted.calibrated(held_views.field(view), held_labels)
     return QualityModel(classifiers, fit_logistic(_log_odds(classifiers, held_views).T, smoothed(held_labels), 1.0))
 

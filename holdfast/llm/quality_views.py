@@ -7,6 +7,7 @@ says and how. The metadata view knows where it comes from and the outline of its
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ def document_views(metadata_columns: Sequence[str]) -> Column:
         return pa.concat_arrays(parts)
 
     tags = F.array(*(F.pmod(F.hash(F.lit(name), name), F.lit(2**_TAG_BITS)) for name in metadata_columns))
-    return F.arrow_udf(describe, f"has_words boolean, text {view}, metadata {view}")(text_bytes(), tags.cast("array<int>"))
+    described = F.arrow_udf(describe, f"has_words boolean, text {view}, metadata {view}")
+    return described(text_bytes(), tags.cast("array<int>"))
 
 
 def _view(tags: np.ndarray, tag_counts: np.ndarray, measures: list[np.ndarray]) -> pa.Array:
@@ -64,7 +66,7 @@ def _kind_pairs(texts: Texts) -> np.ndarray:
     """The square root of the share that each pair of character kinds has of a text."""
     kinds, size = np.frombuffer(texts.data.tobytes().translate(_KIND_OF_BYTE), np.uint8), len(_KINDS) + 1
     pairs = kinds[:-1] * size + kinds[1:]
-    counts = [np.bincount(pairs[start : end - 1], minlength=size**2) for start, end in zip(texts.bounds, texts.bounds[1:])]
+    counts = [np.bincount(pairs[start : end - 1], minlength=size**2) for start, end in pairwise(texts.bounds)]
     return np.sqrt(np.array(counts) / np.maximum(texts.sizes, 1)[:, None])
 
 
@@ -89,7 +91,8 @@ def _outline(texts: Texts, word_counts: np.ndarray) -> list[np.ndarray]:
     size, words = texts.sizes + 1, word_counts + 1
     widest = np.maximum.reduceat(widths, offsets(lines)[:-1])
     same_width = 1 - _distinct(widths.astype(np.uint64) << 32, lines, 32)[1] / lines
-    return [*np.log([size, lines, size / lines, size / words]), widest / size, sums(widths < 30, lines) / lines, same_width]
+    scales = np.log([size, lines, size / lines, size / words])
+    return [*scales, widest / size, sums(widths < 30, lines) / lines, same_width]
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,8 @@ class _Design:
         return self.dense @ of_measures + self.scale * np.bincount(self.row, of_tags[self.tag], len(self.scale))
 
     def __rmatmul__(self, errors: np.ndarray) -> np.ndarray:
-        return np.concatenate([errors @ self.dense, np.bincount(self.tag, (errors * self.scale)[self.row], 2**_TAG_BITS)])
+        of_tags = np.bincount(self.tag, (errors * self.scale)[self.row], 2**_TAG_BITS)
+        return np.concatenate([errors @ self.dense, of_tags])
 
 
 @dataclass(frozen=True)
@@ -141,7 +145,8 @@ class ViewClassifier:
 
     def _design(self, view: pa.StructArray) -> _Design:
         measures = (_measures(view) - self.center) / self.spread
-        dense = np.column_stack([np.ones(len(view)), measures, *(np.maximum(measures - knot, 0) for knot in self.knots)])
+        bends = (np.maximum(measures - knot, 0) for knot in self.knots)
+        dense = np.column_stack([np.ones(len(view)), measures, *bends])
         tags, counts = from_binary(view.field("tags"), np.uint16)
         return _Design(dense, owners(counts), tags.astype(np.intp), np.maximum(counts, 1) ** -0.5)
 

@@ -93,7 +93,8 @@ def remove_repeated_bytes(docs: DataFrame, settings: RepeatSettings = RepeatSett
 
 def _inventory(texts: DataFrame) -> DataFrame:
     """The size of every text, and whether it is a later copy of another, which goes whole without any sorting."""
-    listed = texts.select("doc_id", "variant", digest(F.col("content")).alias("digest"), F.length("content").alias("size"))
+    content = F.col("content")
+    listed = texts.select("doc_id", "variant", digest(content).alias("digest"), F.length(content).alias("size"))
     listed = store(listed.distinct(), "text-inventory").rows
     ids = listed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copied = listed.join(store(ids.where("first_id < last_id"), "copied-texts").lookup, "digest", "left")
@@ -197,7 +198,8 @@ def _repeated_spans(suspected: DataFrame, buckets: int, crowded: np.ndarray, set
         repeated = repeated_suffixes(octets, segment * width + suffix, doc_id[segment], window)
         at, first, end = merge_spans(segment[repeated], suffix[repeated], suffix[repeated] + window)
         rows = np.concatenate([np.flatnonzero(settled), at])
-        starts, sizes = np.concatenate([start[settled], start[at] + first]), np.concatenate([size[settled], end - first])
+        starts = np.concatenate([start[settled], start[at] + first])
+        sizes = np.concatenate([size[settled], end - first])
         return _pack_spans(buckets, doc_id[rows], variant[rows], starts, sizes)
 
     segments = suspected.mapInArrow(send, _packed_schema(settings.segment))
@@ -304,7 +306,8 @@ def _by_document(packed_spans: DataFrame) -> DataFrame:
         order = np.lexsort((variant, doc_id))
         first, counts = runs(doc_id[order], variant[order])
         text, start, end = merge_spans(owners(counts), start[order], start[order] + size[order])
-        spans = pa.ListArray.from_arrays(offsets(runs(text)[1]), pa.StructArray.from_arrays([start, end], ["start", "end"]))
+        merged = pa.StructArray.from_arrays([start, end], ["start", "end"])
+        spans = pa.ListArray.from_arrays(offsets(runs(text)[1]), merged)
         return pa.table({"doc_id": doc_id[order[first]], "variant": variant[order[first]], "spans": spans})
 
     return packed_spans.groupBy("bucket").applyInArrow(merge, f"doc_id long, variant long, spans {_SPANS}")

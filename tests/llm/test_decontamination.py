@@ -8,7 +8,8 @@ from holdfast.llm.decontamination import ContaminationSettings, SuffixAutomaton,
 from holdfast.session import small_table
 from tests.llm.corpus import collected, documents, odd_documents, prose, words
 
-ITEMS = [(2, prose("a", 30)), (10, prose("a", 15)), (7, "Short item!"), (None, "no id"), (8, None), (9, "..."), (7, "Again")]
+ITEMS = [(2, prose("a", 30)), (10, prose("a", 15)), (7, "Short item!"), (7, "Again")]
+ITEMS += [(None, "no id"), (8, None), (9, "...")]
 few_words = st.lists(st.sampled_from("abc"), max_size=14).map(" ".join)
 
 

@@ -30,7 +30,8 @@ def test_deep_trees_find_the_links_of_all_pairs(spark, as_at_scale):
     label = components(len(matrix), np.argwhere(linked).tolist())
 
     rows = [(no, (vector * (1 + no % 3)).tolist(), no % 2) for no, vector in enumerate(vectors)]
-    marked = collected(mark_similar_vectors(with_clashes(small_table(spark, rows, SCHEMA)), ForestSettings(leaf_size=40)))
+    table = with_clashes(small_table(spark, rows, SCHEMA))
+    marked = collected(mark_similar_vectors(table, ForestSettings(leaf_size=40)))
     found = sorted((row["vec_id"], row["n_links"], row["component_id"], row["kept"]) for row in marked)
     assert found == [(no, linked[no].sum(), label.index(own), label.index(own) == no) for no, own in enumerate(label)]
 

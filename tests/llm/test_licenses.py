@@ -11,12 +11,13 @@ from tests.llm.corpus import collected, documents, odd_documents, prose, words
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_filters_lose_no_match(spark, threshold):
-    chance, everything = random.Random(3), [word for _, text in TEMPLATES for word in words(text)]
+    chance, known = random.Random(3), [word for _, text in TEMPLATES for word in words(text)]
     blocks = [
-        " ".join([word for word in words(text) if chance.random() < 0.75] + chance.sample(everything, 3) + [prose(no, 2)])
+        " ".join([*(word for word in words(text) if chance.random() < 0.75), *chance.sample(known, 3), prose(no, 2)])
         for no, (_, text) in enumerate(TEMPLATES * 12)
     ]
-    table = small_table(spark, [("text", *block) for block in enumerate(blocks)], "digest string, block_no int, block string")
+    rows = [("text", *block) for block in enumerate(blocks)]
+    table = small_table(spark, rows, "digest string, block_no int, block string")
     found = match_templates(table, LicenseSettings(threshold=threshold)).collect()
     every_pair = (
         (block_no, template_no, len(set(words(block)) & set(words(text))) / len(set(words(text))))

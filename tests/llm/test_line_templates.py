@@ -31,14 +31,17 @@ def dropped_by_hand(texts):
     for text, own in lines.items():
         for line in filter(None, own):
             users[template(line)].add(text)
-    return {text: [no for no, line in enumerate(own) if line and len(users[template(line)]) >= 5] for text, own in lines.items()}
+    recurring = {line for line in distinct if len(users[template(line)]) >= 5}
+    return {text: [no for no, line in enumerate(own) if line in recurring] for text, own in lines.items()}
 
 
 def test_lines_with_variable_fields_go_and_prose_stays(spark):
     def boilerplate(no):
-        return [f"Posted by {prose(no, 1)} in the section {prose(-no, 1)} today", f"Page {no} of 90", "Accept all cookies"]
+        byline = f"Posted by {prose(no, 1)} in the section {prose(-no, 1)} today"
+        return [byline, f"Page {no} of 90", "Accept all cookies"]
 
-    bodies = [f"In the {prose(f'body {no}', 6)}\n\n{no} {no + 1} {no + 2}" + "\nFour texts say this." * (no < 4) for no in range(12)]
+    rare = "\nFour texts say this."
+    bodies = [f"In the {prose(f'body {no}', 6)}\n\n{no} {no + 1} {no + 2}" + rare * (no < 4) for no in range(12)]
     rows = [(no, "\n".join([boilerplate(no + 1)[0], body, *boilerplate(no + 1)[1:]])) for no, body in enumerate(bodies)]
     copies = [(no, prose("copied", 12)) for no in range(20, 30)]
     docs = documents(spark, [*rows, *copies, (40, "Accept  all cookies\r")])

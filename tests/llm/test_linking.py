@@ -1,6 +1,7 @@
 """Connected components and the array helpers below them."""
 
 import random
+from itertools import chain
 
 import numpy as np
 from hypothesis import given, settings
@@ -25,7 +26,7 @@ def test_components_within_a_task(links):
 @settings(deadline=None)
 @given(small_sets, small_sets)
 def test_shared_counts_are_intersection_sizes(left, right):
-    sides = [(np.array([item for one in sets for item in one], int), np.array(list(map(len, sets)))) for sets in (left, right)]
+    sides = [(np.array([*chain(*sets)], int), np.array([*map(len, sets)])) for sets in (left, right)]
     assert shared_counts(*sides[0], *sides[1], width=4).tolist() == [[len(a & b) for b in right] for a in left]
 
 

@@ -9,7 +9,8 @@ from tests.llm.corpus import collected, documents, odd_documents
 
 # In code point order these sources weigh 3, 1, 2, 3 and 1, and hold 1,000, 10,000, 4,000, 0 and 5,000 words.
 DOCUMENTS_BY_SOURCE = {"B": 100, "a": 1000, "z": 400, None: 500}
-ROWS = [("w\tw\nw\x0bw\xa0w w w w w w w", source) for source, count in DOCUMENTS_BY_SOURCE.items() for _ in range(count)]
+TEN_WORDS = "w\tw\nw\x0bw\xa0w w w w w w w"
+ROWS = [(TEN_WORDS, source) for source, count in DOCUMENTS_BY_SOURCE.items() for _ in range(count)]
 ROWS = [(no, *row) for no, row in enumerate([*ROWS, (None, "é"), (" ", "é")])]
 
 

@@ -28,7 +28,8 @@ def similarity(one: Counter, other: Counter) -> float:
 def classes_by_all_pairs(rows):
     bags = [shingles(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    links = [(a, b) for a, b in pairs if (rows[a][1] or "") == (rows[b][1] or "") or similarity(bags[a], bags[b]) >= 0.8]
+    texts = [text or "" for _, text in rows]
+    links = [(a, b) for a, b in pairs if texts[a] == texts[b] or similarity(bags[a], bags[b]) >= 0.8]
     label = components(len(rows), links)
     ids = [[row[0] for row, other in zip(rows, label) if other == value] for value in label]
     return {row: (min(set(members) - {None}, default=None), len(members)) for row, members in zip(rows, ids)}
@@ -51,7 +52,8 @@ def test_signatures_estimate_weighted_similarity():
     texts = [base, edited(base, 2, 4), edited(base, 3, 15), f"{base} {base}", prose(4, 5000), "one"]
     signatures = dart_signatures(*shingle_strips([text.encode() for text in texts], 5), 2000)
     for text, signature in zip(texts, signatures):
-        assert (signature == signatures[0]).mean() == pytest.approx(similarity(shingles(base), shingles(text)), abs=0.04)
+        expected = similarity(shingles(base), shingles(text))
+        assert (signature == signatures[0]).mean() == pytest.approx(expected, abs=0.04)
         assert (signature == dart_signatures(*shingle_strips([text.encode()], 5), 2000)[0]).all()
 
 

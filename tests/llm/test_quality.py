@@ -28,7 +28,8 @@ def test_scores_are_accurate_and_calibrated_on_held_out_labels(spark, medium_dat
 
 def test_views_teach_each_other_and_odd_rows_get_scores(spark, monkeypatch, as_at_scale):
     # Made-up junk: every word is followed by symbols.
-    rows = [(no, prose(no, 40), "library") if no % 2 else (no, prose(no, 40).replace(" ", "$$$ | "), "spam") for no in range(200)]
+    rows = [(no, prose(no, 40).replace(" ", "$$$ | "), "spam") for no in range(0, 200, 2)]
+    rows += [(no, prose(no, 40), "library") for no in range(1, 200, 2)]
     labelled = [(no, no % 2) for no in range(120)] + [(0, 1), (3, 1), (120, None), (121, 7), (None, 1), (999, 0)]
     fits, fit = [], quality._fit
     monkeypatch.setattr(quality, "_fit", lambda *given: fits.append((len(given[0]), dict(given[1]))) or fit(*given))

@@ -40,7 +40,10 @@ def native_rows(df):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL), (queries.similar_vectors, queries.SIMILAR_VECTORS_SQL)],
+    [
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
+        (queries.similar_vectors, queries.SIMILAR_VECTORS_SQL),
+    ],
     ids=["benchmark", "vectors"],
 )
 def test_query_matches_its_sql(spark, small_data, query, sql):
@@ -58,10 +61,11 @@ def test_page_texts_are_the_articles(spark, medium_data):
 
 
 def test_license_labels_count_the_phrases(spark, small_data, texts):
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    labels = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    phrases = [(tuple(phrase.split()), label) for phrase, label in labels.items()]
     for row in native_rows(queries.license_labels(spark, small_data)):
         own = tuple(words(texts[row.doc_id]))
-        found = {at: label for at in range(len(own)) for key, label in phrases.items() if own[at : at + len(key)] == key}
+        found = {at: label for at in range(len(own)) for key, label in phrases if own[at : at + len(key)] == key}
         base = ",".join(sorted(set(found.values())))
         assert row[1:6] == (len(own), len(found), min(found, default=None), max(found, default=None), base)
         assert set(found.values()) <= set(row.labels.split(",")) and 0 <= row.score <= 1
@@ -113,7 +117,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_data, texts):
     fresh = [" ".join(stock[at : at + 300]) for at in range(0, 3000, 300)]
     item = max(pq.read_table(f"{small_data}/benchmark.parquet")["text"].to_pylist(), key=len)
     planted = {500 + no: f"{fresh[no]}\nThis page was viewed {no} times" for no in range(6)}
-    planted |= {510: fresh[6], 511: edited(fresh[6], 1, 1), 512: f"{fresh[7]} {item}", 513: fresh[8].replace(" ", "### ")}
+    planted |= {510: fresh[6], 511: edited(fresh[6], 1, 1), 512: f"{fresh[7]} {item}"}
+    # Made-up junk: every word is followed by symbols.
+    planted[513] = fresh[8].replace(" ", "### ")
     rows = [(doc_id, text, f"source {doc_id % 3}") for doc_id, text in (texts | planted).items()]
 
     docs, kept = documents(spark, rows + odd_documents(1000)), {}

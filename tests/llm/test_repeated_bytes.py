@@ -15,7 +15,7 @@ from tests.llm.corpus import collected, documents, edited, odd_documents, prose
 def removed_by_hand(rows, window):
     """A mask of the removed bytes for each pair of id and text."""
     texts, first, masks = {row: (row[1] or "").encode() for row in rows}, {}, {}
-    for (doc_id, _), text in sorted((item for item in texts.items() if item[0][0] is not None), key=lambda item: item[0][0]):
+    for doc_id, text in sorted((doc_id, text) for (doc_id, _), text in texts.items() if doc_id is not None):
         for at in range(len(text) - window + 1):
             first.setdefault(text[at : at + window], doc_id)
     for row, text in texts.items():
@@ -47,7 +47,8 @@ def test_removed_bytes_are_those_of_every_window(spark, limits, request):
     ids = chance.sample(range(-50, 500), len(texts))
     rows = [*zip(ids, texts), *odd_documents(1000), (None, passage), (2000, prose("long", 40_000)[100_000:150_000])]
 
-    found, expected = collected(remove_repeated_bytes(documents(spark, rows), limits)), removed_by_hand(rows, limits.window)
+    found = collected(remove_repeated_bytes(documents(spark, rows), limits))
+    expected = removed_by_hand(rows, limits.window)
     assert len(found) == len(rows)
     for row in found:
         mask, text = expected[row["doc_id"], row["text"]], (row["text"] or "").encode()
