@@ -20,7 +20,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines. Their first document keeps them, or a text with many near copies would vanish altogether."""
+    """Drop recurring lines. Their first document keeps them, or a text with many near copies would vanish."""
     return drop_template_lines(docs, TemplateSettings(keep_first=True))
 
 
