@@ -6,7 +6,7 @@ connect. Signatures only propose links: every link is confirmed on the texts.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,8 +113,8 @@ def _link(nodes: DataFrame, contents: DataFrame, settings: MinHashSettings) -> S
     return connected_components(stars.rows.union(missed.rows)) if missed.count else stars
 
 
-def _links_across(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Links between the components that meet in a bucket. Its largest is not compared with itself."""
+def _mixed_buckets(members: DataFrame, settings: MinHashSettings) -> Stored:
+    """The buckets with several components, and how many blocks the largest and all the others fill."""
     parts = members.groupBy("bucket", "component").agg(F.sum("cost").alias("cost"))
     totals = parts.groupBy("bucket").agg(F.expr("max(struct(cost, component)) AS top"), F.sum("cost").alias("total"))
     mixed = totals.where("top.cost < total").selectExpr(
@@ -123,7 +123,41 @@ def _links_across(members: DataFrame, texts: DataFrame, settings: MinHashSetting
         f"ceil((total - top.cost) / {settings.block_bytes}) AS other_blocks",
         f"ceil(top.cost / {settings.block_bytes}) AS largest_blocks",
     )
-    unsettled = members.join(store(mixed, "mixed-buckets").lookup, "bucket").selectExpr(
+    return store(mixed, "mixed-buckets")
+
+
+def _loners(texts: DataFrame, settings: MinHashSettings) -> Stored:
+    """The nodes that have so many strips to themselves that none of the other texts can be similar enough."""
+
+    def list_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, nodes = batch["content"].to_pylist(), batch["node"].to_numpy()
+            for rows in text_blocks(contents):
+                strips, weights = shingle_strips(contents[rows], settings.shingle_words)
+                own = {"node": np.repeat(nodes[rows], weights), "weight": np.repeat(weights, weights)}
+                yield pa.record_batch({"strip": strips.view(np.int64), **own})
+
+    strips = texts.mapInArrow(list_strips, "strip long, node long, weight long").groupBy("strip")
+    holders = strips.agg(F.min("node").alias("node"), F.min("weight").alias("weight"), F.count("*").alias("holders"))
+    private = holders.where("holders = 1").groupBy("node", "weight").count()
+    shared_share = (F.col("weight") - F.col("count")) / F.col("weight")
+    return store(private.where(shared_share < settings.threshold).selectExpr("node", "true AS is_loner"), "loners")
+
+
+def _links_across(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Links between the components that meet in a bucket. Its largest is not compared with itself.
+
+    A passage that very many texts quote crowds a bucket with texts that are otherwise unlike.
+    These loners are found in linear time and leave such a bucket before its blocks meet.
+    """
+    mixed = _mixed_buckets(members, settings)
+    if not mixed.rows.where("other_blocks > 1").isEmpty():
+        sized = members.join(mixed.lookup, "bucket")
+        loners = _loners(texts.join(sized.where("other_blocks > 1").select("node").distinct(), "node"), settings)
+        staying = sized.join(loners.lookup, "node", "left").where("other_blocks = 1 OR is_loner IS NULL")
+        members = store(staying.select(members.columns), "unsettled-members").rows
+        mixed = _mixed_buckets(members, settings)
+    unsettled = members.join(mixed.lookup, "bucket").selectExpr(
         "node",
         "component",
         "bucket",

@@ -42,6 +42,7 @@ def rows():
         chain.append(edited(chain[-1], step, 3))
     texts = [prose(seed, 60) for seed in range(20)] + chain + [base] * 30
     texts += [edited(base, seed, 1 + seed % 8) for seed in range(80)]
+    texts += [f"{base} {prose(-seed, 20 + 2 * seed)}" for seed in range(1, 40)]
     texts += [" ".join(at_threshold[:size]) for size in (14, 12, 10)]
     texts += ["Two words", "two, WORDS!", "two other words", "la " * 50, "la " * 45, "la " * 20]
     return [*enumerate(texts), *odd_documents(1000)]
