@@ -35,8 +35,9 @@ class DifferencingSettings:
 
     # A line goes if this many nearest pages all have it, or all pages of a host that has fewer.
     votes: int = 2
-    # A line that the markup places in the article goes only if a full panel of this many has it.
-    article_votes: int = 6
+    # A line that the markup places in the article goes only if a full panel of this many has it. A sentence
+    # that a third of all articles quote then survives on all but two pages in a million.
+    article_votes: int = 12
     # A neighbour that has this share of a page's text is a copy of it, and says nothing about the template.
     copy_share: float = 0.9
     # How many pages in URL order one group holds, however large their host. Results do not depend on it.
