@@ -2,7 +2,8 @@
 
 Documents are rows with ``doc_id`` and ``text``. Every operator passes other columns through, and a
 column that it adds replaces one of the same name. Operators run Spark jobs when they are called,
-and keep intermediate tables in ``spark.checkpoint.dir``.
+and keep intermediate tables in ``spark.checkpoint.dir``. Most scan their input more than once, so
+it should be a stored table.
 """
 
 import sys

@@ -52,7 +52,7 @@ def _copies(source: Column, seed: int) -> Column:
 
 
 def _source_targets(docs: DataFrame, weights: Weights, budget: float, max_rate: float) -> Stored:
-    """One row for each source. There may be any number of them, so only their totals reach the driver."""
+    """One row for each source. There may be any number of them, so only their totals are collected."""
     sizes = store(docs.groupBy("source").agg(F.sum(_size()).alias("source_size")), "source-sizes").rows
     sources = _weighted(sizes, weights).withColumn("ceiling", F.col("source_size") * float(max_rate))
     target = F.least("ceiling", F.col("weight") * _tokens_per_weight(sources, budget))
