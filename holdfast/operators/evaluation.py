@@ -13,7 +13,7 @@ from holdfast.functions.expressions import literal, literals, lookup
 from holdfast.functions.numbers import finite, share
 from holdfast.functions.risk import DECISION_THRESHOLD, RISK_LEVELS, risk_level
 from holdfast.operators.profiling import SKETCH_ACCURACY
-from holdfast.operators.ranking import ordered_slices
+from holdfast.operators.ranking import sliced_by_value
 from holdfast.schema import MODEL_NAMES
 
 CONFUSION = ("tn", "fp", "fn", "tp")
@@ -43,20 +43,25 @@ def confusion_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 def classification_report(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`confusion_metrics` together with the class sizes and the exact ``roc_auc``, ties counting half.
 
-    Equal scores are merged first. The rest is cut into ranges of scores, each range counts the pairs
-    within itself, and the pairs between ranges follow from the range totals. No task sees a whole group.
+    Scores are shuffled once, into ranges. Each range counts the pairs within itself, and the pairs
+    between ranges follow from the range totals. So do those of a range of one score, whose rows can
+    therefore be spread over all tasks. No task sees a whole group.
     """
-    by_score = scores.groupBy(*keys, "probability").agg(
+    is_tie = "slice_no % 2 = 1"
+    sliced = sliced_by_value(scores.select(*keys, "label", "probability"), "probability")
+    part = [*keys, "slice_no", "salt"]
+    spread = sliced.selectExpr("*", f"IF({is_tie}, spark_partition_id(), 0) AS salt").repartition(*part)
+    by_score = spread.groupBy(*part, "probability").agg(
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
     # A pair earns two points if the churner scores higher and one if tied. Decimals keep the sum exact.
     points = "CAST(positives AS decimal(19, 0)) * (2 * lower_negatives + {tied})"
     by_slice = (
-        ordered_slices(by_score, *keys, "probability")
-        .withColumn("lower_negatives", _negatives_before([*keys, "slice_no"], "probability"))
+        by_score.withColumn("lower_negatives", _negatives_before(part, "probability"))
         .groupBy(*keys, "slice_no")
         .agg(*_confusion("positives", "negatives"), F.expr(f"sum({points.format(tied='negatives')}) AS points"))
         .selectExpr("*", "fn + tp AS positives", "tn + fp AS negatives")
+        .withColumn("points", F.expr(f"IF({is_tie}, CAST(positives AS decimal(19, 0)) * negatives, points)"))
     )
     totals = (
         by_slice.withColumn("lower_negatives", _negatives_before(keys, "slice_no"))

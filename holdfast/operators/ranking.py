@@ -3,13 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import pick
+from holdfast.functions.expressions import array_literal, pick
 from holdfast.session import materialize
 
 
-def ordered_slices(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Cut the order into evenly filled ranges, and number them from low to high in ``slice_no``."""
-    return df.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id())
+def sliced_by_value(df: DataFrame, column: str) -> DataFrame:
+    """Number ranges of a double column from low to high in ``slice_no``, without moving any row.
+
+    A sketch gives the bounds of about two evenly filled ranges per task, which get the even numbers.
+    Each odd number holds the rows exactly on one bound, and so any value that very many rows share.
+    """
+    levels = (2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    fractions = [step / 2**levels for step in range(1, 2**levels)]
+    sketch = f"percentile_approx({column}, {array_literal(fractions, 'double')}, {8 * 2**levels})"
+    bounds = df.selectExpr(sketch).first()[0] or fractions
+    value, slice_no, sliced = F.col(column), F.col("slice_no"), df.withColumn("slice_no", F.lit(0))
+    for half in (2**level for level in reversed(range(levels))):
+        is_above = value > pick("slice_no", bounds[half - 1 :: 2 * half], "double")
+        sliced = sliced.withColumn("slice_no", 2 * slice_no + is_above.cast("int"))
+    on_bound = value.eqNullSafe(pick("slice_no", [*bounds, None], "double"))
+    return sliced.withColumn("slice_no", 2 * slice_no + on_bound.cast("int"))
 
 
 def numbered(df: DataFrame, name: str, *order: Column | str, start: int = 1) -> DataFrame:
@@ -18,7 +31,7 @@ def numbered(df: DataFrame, name: str, *order: Column | str, start: int = 1) ->
     Each slice numbers its own rows, and one count per slice gives the offsets. The slices come from
     a sample, so they are written once for the counts and the rows to agree.
     """
-    sliced = ordered_slices(df, *order).sortWithinPartitions(*order)
+    sliced = df.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id()).sortWithinPartitions(*order)
     stored = materialize(sliced.withColumn("sequence_no", F.monotonically_increasing_id()), "ranks")
     shifts = {}
     for slice_no, first, size in sorted(stored.groupBy("slice_no").agg(F.min("sequence_no"), F.count("*")).collect()):
