@@ -15,7 +15,8 @@ def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
     Every task reduces its own rows before the shuffle, so a key with very many rows sends one per task.
     """
     newest = F.expr(f"max_by(struct({', '.join(rows.columns)}), struct({', '.join(version)}))")
-    return rows.groupBy(key).agg(newest.alias("newest")).select("newest.*")
+    columns = (name if name == key else f"newest.{name}" for name in rows.columns)
+    return rows.groupBy(key).agg(newest.alias("newest")).select(*columns)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -26,9 +27,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: str, version: Sequ
     stored_version, change_version = (
         f"struct({', '.join(f'{side}.{name}' for name in version)})" for side in ("stored", "change")
     )
-    same_key = F.expr(f"stored.{key} = change.{key}")
-    change_wins = F.expr(f"{change_version} >= {stored_version}")
-    stored, changes = stored.alias("stored"), changes.alias("change")
-    kept = stored.join(changes, same_key & change_wins, "left_anti")
-    applied = changes.join(stored.where(F.col(version[0]).isNotNull()), same_key & ~change_wins, "left_anti")
-    return kept.unionByName(applied)
+    marked = changes.withColumn("is_change", F.lit(True)).alias("change")
+    joined = stored.alias("stored").join(marked, F.expr(f"stored.{key} = change.{key}"), "full")
+    judged = joined.withColumn("change_wins", F.expr(f"is_change AND {change_version} >= {stored_version}"))
+    return judged.selectExpr(*(f"IF(change_wins, change.{name}, stored.{name}) AS {name}" for name in stored.columns))

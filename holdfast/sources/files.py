@@ -27,6 +27,12 @@ def require(spark: SparkSession, location: str) -> str:
     return location
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` in full, with its scheme and from the root."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file rather than a folder or a pattern."""
     system, path = _locate(spark, location)
@@ -48,9 +54,9 @@ def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The total size of a file or folder."""
+    """The total size of a file, a folder or the matches of a pattern."""
     system, path = _locate(spark, location)
-    return system.getContentSummary(path).getLength()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(path))
 
 
 def fingerprint(spark: SparkSession, location: str) -> str:

@@ -1,5 +1,6 @@
 """A Parquet table that keeps the newest row per key without being rewritten for every change."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.operators.merging import apply_changes, newest_per_key
 from holdfast.sources import files
+from holdfast.sources.buckets import read_bucketed, write_bucketed
 from holdfast.sources.commits import CommittedFolder
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
@@ -15,6 +17,7 @@ SNAPSHOT, CHANGES = "snapshot", "changes"
 # Changes are folded into a new snapshot once they reach this share of its size, or this number.
 COMPACT_AT_SHARE = 0.5
 COMPACT_AT_COUNT = 64
+BUCKET_BYTES = 32 * 2**20
 
 
 class MergeTable:
@@ -22,6 +25,7 @@ class MergeTable:
 
     A merge writes only its own rows, so its cost follows the increment and not the table. The row
     with the highest ``version`` columns wins, which makes merges safe to repeat and to reorder.
+    Snapshots are bucketed by the key, so a read shuffles only the changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str, version: Sequence[str]):
@@ -35,24 +39,39 @@ class MergeTable:
         """Whether anything has been stored yet."""
         return self._folder.latest() is not None
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, one per key, the whole content of the table."""
-        self._write(rows, SNAPSHOT)
+    def replace(self, rows: DataFrame, size: int = 0) -> None:
+        """Make ``rows``, one per key, the whole content of the table. As Parquet they take about ``size`` bytes."""
+        buckets = min(size // BUCKET_BYTES + 1, int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        with self._folder.commit_next(f"{buckets}-{SNAPSHOT}") as path:
+            write_bucketed(self._conformed(rows), path, self._key, buckets)
+
+    def rebase(self, rows: DataFrame, size: int = 0) -> None:
+        """Like :meth:`replace`, but what has been merged so far stays in force. It is known by having a version."""
+        if self.exists():
+            merged = self.read().where(F.col(self._version[0]).isNotNull())
+            rows = apply_changes(self._conformed(rows), merged, self._key, self._version)
+        self.replace(rows, max(size, sum(self._live_sizes())))
 
     def merge(self, changes: DataFrame) -> None:
         """Update existing keys and insert new ones. A failure leaves the table as it was."""
-        newest = newest_per_key(changes.select(self._schema.names), self._key, self._version)
-        self._write(newest, CHANGES if self.exists() else SNAPSHOT)
-        if self._needs_compaction():
-            self.replace(self.read())
+        is_first = not self.exists()
+        # The size of a first merge is not known before it is written, so it gets its buckets with the second.
+        with self._folder.commit_next(SNAPSHOT if is_first else CHANGES) as path:
+            newest_per_key(self._conformed(changes), self._key, self._version).write.parquet(path, mode="overwrite")
+        snapshot_size, *change_sizes = self._live_sizes()
+        has_grown = len(change_sizes) >= COMPACT_AT_COUNT or sum(change_sizes) > COMPACT_AT_SHARE * snapshot_size
+        if not is_first and (has_grown or not _buckets(self._live_paths()[0])):
+            self.replace(self.read(), snapshot_size + sum(change_sizes))
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid while later merges are written."""
         paths = self._live_paths()
-        snapshot = self._scan(paths[:1])
         if len(paths) < 2:
-            return snapshot
-        changes = self._scan(paths[1:])
+            return self._scan(paths)
+        snapshot, changes = self._scan(paths[:1]), self._scan(paths[1:])
+        if buckets := _buckets(paths[0]):
+            snapshot = read_bucketed(self._spark, paths[0], self._schema, self._key, buckets)
+            changes = changes.repartition(buckets, self._key)
         if len(paths) > 2:
             changes = newest_per_key(changes, self._key, self._version)
         return apply_changes(snapshot, changes, self._key, self._version)
@@ -66,15 +85,19 @@ class MergeTable:
                 break
         return paths
 
-    def _needs_compaction(self) -> bool:
-        snapshot_size, *change_sizes = (files.size_in_bytes(self._spark, path) for path in self._live_paths())
-        return len(change_sizes) >= COMPACT_AT_COUNT or sum(change_sizes) > COMPACT_AT_SHARE * snapshot_size
+    def _live_sizes(self) -> list[int]:
+        return [files.size_in_bytes(self._spark, path) for path in self._live_paths()]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         lacking = [field for field in self._schema if field.name in self._version and field.name not in rows.columns]
-        rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
-        with self._folder.commit_next(kind) as path:
-            rows.select(self._schema.names).write.parquet(path, mode="overwrite")
+        versioned = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+        return versioned.select(self._schema.names)
+
+
+def _buckets(snapshot_path: str) -> int | None:
+    """The number of buckets, which a bucketed snapshot carries in its name."""
+    match = re.search(rf"/\d+-(\d+)-{SNAPSHOT}$", snapshot_path)
+    return int(match[1]) if match else None

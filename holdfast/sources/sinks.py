@@ -1,8 +1,8 @@
 """Where a load puts its customers: a folder, a catalog table or a database, with CSV as the fallback."""
 
 import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,17 +27,22 @@ LOSSLESS_CSV = {
 }
 
 
-class Sink(Protocol):
+class Sink(ABC):
     """A place that holds one table."""
 
     kind: str
 
+    @abstractmethod
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the earlier content and return them as stored."""
 
+    def count(self, stored: DataFrame) -> int:
+        """Count back the rows that :meth:`replace` returned."""
+        return stored.count()
+
 
 @dataclass(frozen=True)
-class ParquetSink:
+class ParquetSink(Sink):
     """A folder of Parquet files."""
 
     path: str
@@ -48,7 +53,7 @@ class ParquetSink:
 
 
 @dataclass(frozen=True)
-class CsvSink:
+class CsvSink(Sink):
     """A folder of CSV files with headers. Empty text comes back as null; nothing else changes."""
 
     path: str
@@ -60,7 +65,7 @@ class CsvSink:
 
 
 @dataclass(frozen=True)
-class CatalogSink:
+class CatalogSink(Sink):
     """A table in one of the session's catalogs."""
 
     name: str
@@ -72,8 +77,12 @@ class CatalogSink:
 
 
 @dataclass(frozen=True)
-class JdbcSink:
-    """A database table, written in batches over a limited number of connections."""
+class JdbcSink(Sink):
+    """A database table, written in batches over a limited number of connections.
+
+    Reading it back would take every row through one connection. So the database does the counting,
+    and the rows that were written stand in for the stored ones.
+    """
 
     url: str = field(repr=False)
     table: str = "customers"
@@ -83,7 +92,11 @@ class JdbcSink:
     def replace(self, rows: DataFrame) -> DataFrame:
         writer = rows.write.options(batchsize=JDBC_BATCH_ROWS, numPartitions=self.connections)
         writer.jdbc(self.url, self.table, mode="overwrite")
-        return rows.sparkSession.read.option("fetchsize", JDBC_BATCH_ROWS).jdbc(self.url, self.table)
+        return rows
+
+    def count(self, stored: DataFrame) -> int:
+        counted = f"(SELECT COUNT(*) AS stored_rows FROM {self.table}) counted"
+        return int(stored.sparkSession.read.jdbc(self.url, counted).first()[0])
 
 
 def sink_for(target: str) -> Sink:
@@ -120,4 +133,4 @@ def replace_or_fall_back(rows: DataFrame, target: Sink, fallback: Sink) -> Load:
         sink, failure = fallback, cause.strip().partition("\n")[0]
         log.warning("Cannot write the %s target, saving as %s instead: %s", target.kind, fallback.kind, failure)
         stored = fallback.replace(rows)
-    return Load(stored, stored.count(), sink.kind, failure)
+    return Load(stored, sink.count(stored), sink.kind, failure)
