@@ -1,5 +1,6 @@
 """Joins that broadcast only after measuring, and that survive a key holding a large share of the rows."""
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,20 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: Literal["inner
     """Add to ``rows`` the columns of ``table``, which has one row per key."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how)
+    # A stream cannot be measured for hot keys, but its increments are limited.
+    return rows.join(table, key, how) if rows.isStreaming else _salted_join(rows, table, key, how)
+
+
+def join_in_instalments(table: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner :func:`lookup_join` with a fixed table, which is measured once and not shuffled for a few rows."""
+    table_fits = fits_broadcast(table)
+
+    def join(rows: DataFrame) -> DataFrame:
+        if table_fits:
+            return rows.join(F.broadcast(table), key)
+        return F.broadcast(rows).join(table, key) if fits_broadcast(rows) else _salted_join(rows, table, key, "inner")
+
+    return join
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:

@@ -21,7 +21,7 @@ from holdfast.functions.risk import (
 from holdfast.models.store import load_churn_model
 from holdfast.operators.answering import with_probability
 from holdfast.operators.features import with_features
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import join_in_instalments
 from holdfast.operators.retention import VALUE_AT_RISK, worth_retaining
 from holdfast.operators.validation import valid_records
 from holdfast.schema import REQUESTS
@@ -105,11 +105,12 @@ def stream_alerts(
         .transform(first_deliveries, "request_id")
     )
     valuable = materialize(worth_retaining(read_customers(spark, customers)), "worth-retaining")
+    with_value = join_in_instalments(valuable, "customer_id")
     alerts = GrowingTable(spark, f"{output}/alerts")
 
     def raise_alerts(increment: DataFrame, number: int) -> None:
         with persisted(increment):
-            matched = lookup_join(increment, valuable, "customer_id").select(
+            matched = with_value(increment).select(
                 "request_id",
                 "customer_id",
                 served_probability().alias("churn_probability"),

@@ -1,14 +1,13 @@
 """What all streaming jobs share: the file source, deduplication, the trigger, and a sink that tolerates replays."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.session import default_settings, is_local
+from holdfast.session import default_settings
 from holdfast.sources import files
 
 # Ids are remembered for good, because a repeat may arrive at any time. RocksDB keeps them on disk
@@ -53,15 +52,11 @@ def arriving(spark: SparkSession, location: str, schema: str, pace: Pace, file_f
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Let each id through once in the life of the stream.
 
-    Spark's streaming deduplication sends all copies of an id to one task. Thinning every Arrow batch
-    beforehand keeps a flood of one id from landing there.
+    Spark's streaming deduplication sends all copies of an id to one task. A first pass that is
+    salted with the input partition lets only one copy from each get there, however large a flood.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    salted = stream.withColumn("salt", F.spark_partition_id())
+    return salted.dropDuplicates([key, "salt"]).drop("salt").dropDuplicates([key])
 
 
 def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, pace: Pace) -> StreamingQuery:
@@ -69,7 +64,9 @@ def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: s
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    with default_settings(spark, _STATE_SETTINGS | _single_machine_settings(spark)):
+    # State partitions are never merged, so unless the session chooses their number there is one for each core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, _STATE_SETTINGS | partitions):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -89,16 +86,3 @@ class GrowingTable:
         reader = self.spark.read.schema(f"{schema}, increment bigint")
         stored = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
         return (stored if before is None else stored.where(f"increment < {before}")).drop("increment")
-
-
-def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    if not is_local(spark):
-        return {}
-    return {
-        # Spark never merges state partitions, and its default of 200 is far too many for one machine.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # Without Hadoop's native library, the default manager starts several processes for every local rename.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }

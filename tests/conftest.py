@@ -9,6 +9,12 @@ from holdfast.session import build_session, default_settings
 from tests.odd_rows import write_odd_data
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -20,6 +26,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Otherwise every state partition of every stream reserves 70 MB of disk.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+            # Without Hadoop's native library, the default manager starts several processes for every local rename.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -37,13 +49,13 @@ def many_partitions(spark):
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """A data folder with 700 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """A data folder with 7,000 customers, enough to judge a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Streams end in the same tables however their input is cut, ordered, repeated or interrupted."""
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,7 @@ from holdfast.errors import MissingModelError
 from holdfast.queries import ingestion, serving, streams
 from holdfast.queries.data_folder import path
 from holdfast.schema import BILLING_EXPORT, REQUESTS
+from holdfast.session import default_settings
 from holdfast.sources.reports import read_report
 from holdfast.streaming import answers, customers, risk, runtime
 from holdfast.streaming.runtime import Pace
@@ -143,6 +145,20 @@ def test_a_running_stream_quarantines_and_logs_each_increment(spark, small_data,
     assert [(log["requests"], log["scored"]) for log in logs] == [(2, 1), (1, 1)]
 
 
+def test_a_flood_of_one_id_is_thinned_across_tasks_and_without_python(spark, small_data, tmp_path, output, capsys):
+    for number in range(6):
+        inbox = add_file([request(7)] * 2000 + [request(number)], REQUESTS, tmp_path / "inbox")
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        query = answers.stream_churn_answers(spark, inbox, path(small_data, "churn_model"), output)
+    query.awaitTermination()
+
+    assert sorted(row.request_id for row in answers.read_churn_answers(spark, output).collect()) == [*range(6), 7]
+    assert [step["numRowsUpdated"] for step in query.recentProgress[0]["stateOperators"]] == [7, 12]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow", plan)
+
+
 def test_csv_files_are_loaded_as_they_land_whatever_their_timestamp(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
