@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.errors import HoldfastError
 from holdfast.plans import (
+    bootstrap,
     evaluation,
     explanation,
     exploration,
@@ -34,6 +35,7 @@ JOBS = (
     exploration.explore,
     exploration.profile_features,
     preparation.prepare,
+    preparation.prepare_updates,
     preparation.impute,
     preparation.split,
     preparation.review_split,
@@ -44,6 +46,7 @@ JOBS = (
     training.train_churn,
     training.refit_logistic,
     training.train_ltv,
+    bootstrap.train_and_answer,
     evaluation.report_runs,
     evaluation.review_thresholds,
     evaluation.backtest_churn_model,
@@ -119,7 +122,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     elif typing.get_origin(kind) is typing.Literal:
         shape = {"choices": typing.get_args(kind)}
     elif typing.get_origin(kind) is Sequence:
-        shape = {"nargs": "+", "choices": default}
+        shape = {"nargs": "+", "choices": typing.get_args(typing.get_args(kind)[0]) or None}
     else:
         shape = {"type": (typing.get_args(kind) or [kind])[0]}
     if default is inspect.Parameter.empty:

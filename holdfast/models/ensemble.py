@@ -1,16 +1,21 @@
-"""The random forest and the boosted churn model: fitted trees with the inputs that they read."""
+"""The random forest and the boosted churn model: fitted trees with the preparation of their inputs."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.inputs import ModelInput, with_inputs
 from holdfast.models.linear import LinearChurnModel
+from holdfast.models.preparation import Preparation
 from holdfast.models.trees import Trees
-from holdfast.schema import BOOSTED, FOREST
+from holdfast.schema import BOOSTED, FOREST, NUMBERS
+
+# A task spells out about this many inputs at a time, however wide the model.
+DENSE_CELLS = 2**22
 
 
 @dataclass(frozen=True)
@@ -21,7 +26,7 @@ class EnsembleChurnModel:
     """
 
     kind: str
-    inputs: Sequence[ModelInput]
+    preparation: Preparation
     trees: Trees
 
     @classmethod
@@ -29,23 +34,68 @@ class EnsembleChurnModel:
         cls,
         spark: SparkSession,
         fitted: RandomForestClassificationModel | GBTClassificationModel,
-        inputs: Sequence[ModelInput],
+        preparation: Preparation,
     ) -> "EnsembleChurnModel":
         """Take over the trees of a Spark ML classifier, valued so as to give its probabilities."""
         if isinstance(fitted, GBTClassificationModel):
-            return cls(BOOSTED, inputs, Trees.from_spark_model(spark, fitted, "2 * tree_weight * prediction"))
+            return cls(BOOSTED, preparation, Trees.from_spark_model(spark, fitted, "2 * tree_weight * prediction"))
         churn_share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
-        return cls(FOREST, inputs, Trees.from_spark_model(spark, fitted, f"{churn_share} / {fitted.getNumTrees}"))
+        return cls(FOREST, preparation, Trees.from_spark_model(spark, fitted, f"{churn_share} / {fitted.getNumTrees}"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The nodes of all trees."""
         return self.trees.to_table(spark)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add the ``probability`` of churn."""
-        total = self.trees.output(F.col("inputs"))
-        probability = 1 / (1 + F.exp(-total)) if self.kind == BOOSTED else F.least(total, F.lit(1.0))
-        return with_inputs(features, self.inputs).withColumn("probability", probability).drop("inputs")
+        """Add the ``probability`` of churn. Only the dummies that some tree splits on are spelled out."""
+        read = np.union1d(np.arange(len(NUMBERS)), self.trees.input_no)
+        walk, spell_out = replace(self.trees, input_no=read.searchsorted(self.trees.input_no)).walker(), _speller(read)
+
+        @F.arrow_udf("double")
+        def sum_of_leaves(numbers: pa.Array, ones: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([walk(inputs) for _, inputs in spell_out(numbers, ones)]))
+
+        probability = self._probability(sum_of_leaves("numbers", "ones"))
+        return self.preparation.encode(features).withColumn("probability", probability).drop("numbers", "ones")
+
+    def path_contributions(self, features: DataFrame, *keep: str) -> DataFrame:
+        """One row per record and ``term_no``, with its ``input``, its ``contribution`` and the ``probability``."""
+        width, walk = self.preparation.width, self.trees.walker()
+        spell_out = _speller(np.arange(width))
+
+        def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first, inputs in spell_out(batch["numbers"], batch["ones"]):
+                    credit, (row, input_no) = np.zeros(inputs.size), np.divmod(np.arange(inputs.size), width)
+                    added = [input_no + 1, inputs.ravel(), credit, walk(inputs, credit)[row]]
+                    kept = batch.select(keep).take(first + row).columns
+                    yield pa.record_batch(kept + added, names=[*keep, "term_no", "input", "contribution", "output"])
+
+        schema = f"{features.select(*keep).schema.toDDL()}, term_no bigint, input double, contribution double"
+        rows = self.preparation.encode(features).select(*keep, "numbers", "ones")
+        explained = rows.mapInArrow(explain, f"{schema}, output double")
+        return explained.withColumn("probability", self._probability(F.col("output"))).drop("output")
+
+    def _probability(self, output: Column) -> Column:
+        return 1 / (1 + F.exp(-output)) if self.kind == BOOSTED else F.least(output, F.lit(1.0))
 
 
 ChurnModel = LinearChurnModel | EnsembleChurnModel
+
+
+def _speller(wanted: np.ndarray) -> Callable[[pa.Array, pa.Array], Iterator[tuple[int, np.ndarray]]]:
+    """A function that turns sparse records into matrices of the ``wanted`` inputs, each with its first row's number."""
+    step = max(1, DENSE_CELLS // len(wanted))
+
+    def spell_out(numbers: pa.Array, ones: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        for first in range(0, len(numbers), step):
+            dummies = ones[first : first + step]
+            inputs = np.zeros((len(dummies), len(wanted)))
+            inputs[:, : len(NUMBERS)] = numbers[first : first + step].flatten().to_numpy().reshape(len(dummies), -1)
+            row = np.repeat(np.arange(len(dummies)), dummies.value_lengths())
+            input_no = dummies.flatten().to_numpy() + len(NUMBERS)
+            is_wanted = np.isin(input_no, wanted)
+            inputs[row[is_wanted], wanted.searchsorted(input_no[is_wanted])] = 1
+            yield first, inputs
+
+    return spell_out

@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.expressions import array_literal, literal
 from holdfast.operators.projection import EXPRESSIONS_PER_STEP, array_parts, with_long_array
-from holdfast.schema import CATEGORIES, FLAGS, MEASURES
-
-# Every input is an expression in the plan and a coefficient or split candidate in memory.
-MAX_MODEL_INPUTS = 5000
+from holdfast.schema import CATEGORIES, NUMBERS
 
 
 @dataclass(frozen=True)
@@ -36,7 +33,7 @@ class ModelInput:
     def raw_sql(self) -> str:
         """SQL for the filled but unscaled value. A feature that records no longer have is 0."""
         fill = literal(self.fill_value)
-        if self.feature in (*MEASURES, *FLAGS):
+        if self.feature in NUMBERS:
             return f"coalesce(double({self.feature}), {fill})"
         if self.feature not in CATEGORIES:
             return "0D"

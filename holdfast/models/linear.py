@@ -1,4 +1,8 @@
-"""The logistic churn model as a table of terms, scored by a plain SQL expression."""
+"""The logistic churn model as a table of terms, scored by a plain SQL expression.
+
+A category with very many values, such as free text, has as many terms. Those stay in a table and
+are looked up by a join.
+"""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -8,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
-from holdfast.functions.expressions import array_literal, literal
-from holdfast.models.inputs import MAX_MODEL_INPUTS, ModelInput
+from holdfast.functions.expressions import array_literal, literal, literals
+from holdfast.models.inputs import ModelInput
+from holdfast.operators.encoding import MAX_INLINE_VALUES
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.projection import new_step
-from holdfast.schema import CATEGORIES, LOGISTIC, MODEL_TERMS
-from holdfast.session import collect_at_most, small_table
+from holdfast.operators.ranking import numbered
+from holdfast.schema import CATEGORIES, LOGISTIC, MODEL_TERMS, NUMBERS
+from holdfast.session import collect_at_most, materialize, small_table
 
 INTERCEPT = "intercept"
 # Branches are the faster lookup, but unlike a constant array their code grows with every value.
@@ -39,18 +46,22 @@ class Term:
 
 @dataclass(frozen=True)
 class LinearChurnModel:
-    """An intercept and the other terms in input order."""
+    """An intercept, the terms of short features in input order, and the table of those of long ones, if any."""
 
     intercept: Term
     terms: Sequence[Term]
+    long_terms: DataFrame | None = None
     kind = LOGISTIC
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearChurnModel":
-        """Read a table of terms, checking its size first."""
-        rows = collect_at_most(table, MAX_MODEL_INPUTS + 1)
+        """Read a table of terms of any size."""
+        rows, long_terms = collect_at_most(table, MAX_INLINE_VALUES), None
         if rows is None:
-            raise UnusableDataError(f"A churn model may have at most {MAX_MODEL_INPUTS} inputs")
+            table = materialize(table, "terms")
+            sizes = table.groupBy("feature").count().where(F.col("count") > MAX_INLINE_VALUES).collect()
+            is_long = F.col("feature").isin([size.feature for size in sizes])
+            rows, long_terms = table.where(~is_long).collect(), table.where(is_long) if sizes else None
         terms = [
             Term(row.term_no, ModelInput(row.feature, row.category, row.center, row.spread, row.fill_value), row.weight)
             for row in sorted(rows, key=lambda row: row.term_no)
@@ -58,15 +69,7 @@ class LinearChurnModel:
         intercepts = [term for term in terms if term.input.feature == INTERCEPT]
         if len(intercepts) != 1:
             raise UnusableDataError(f"A churn model needs exactly one intercept, not {len(intercepts)}")
-        return cls(intercepts[0], [term for term in terms if term.input.feature != INTERCEPT])
-
-    @classmethod
-    def from_weights(
-        cls, intercept: float, inputs: Sequence[ModelInput], weights: Sequence[float]
-    ) -> "LinearChurnModel":
-        """Number freshly fitted weights as terms."""
-        terms = [Term(number, each, weight) for number, (each, weight) in enumerate(zip(inputs, weights), start=1)]
-        return cls(Term(0, ModelInput(INTERCEPT, fill_value=1.0), intercept), terms)
+        return cls(intercepts[0], [term for term in terms if term.input.feature != INTERCEPT], long_terms)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The table that :meth:`from_table` reads."""
@@ -75,16 +78,47 @@ class LinearChurnModel:
             for term in (self.intercept, *self.terms)
             for of in [term.input]
         ]
-        return small_table(spark, rows, MODEL_TERMS)
+        short_terms = small_table(spark, rows, MODEL_TERMS).coalesce(1)
+        return short_terms if self.long_terms is None else short_terms.unionByName(self.long_terms)
 
     @property
     def inputs(self) -> list[ModelInput]:
-        """The inputs that the model expects, in order."""
+        """The inputs of ``terms``, in order."""
         return [term.input for term in self.terms]
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn."""
-        return new_step(features).withColumn("probability", F.expr(f"1 / (1 + exp(-({self._log_odds_sql()})))"))
+        parts, slopes = [self._log_odds_sql()], []
+        for feature, constant, if_missing in self._long_features():
+            parts.append(literal(constant))
+            if feature in CATEGORIES:
+                own = self.long_terms.where(F.col("feature") == feature).groupBy(F.col("category").alias(feature))
+                slopes.append(f"{feature}_slope")
+                features = lookup_join(features, own.agg(F.expr(f"sum(weight / spread) {slopes[-1]}")), feature, "left")
+                parts.append(f"IF({feature} IS NULL, {literal(if_missing)}, coalesce({slopes[-1]}, 0D))")
+        scored = new_step(features).withColumn("probability", F.expr(f"1 / (1 + exp(-({' + '.join(parts)})))"))
+        return scored.drop(*slopes)
+
+    def input_rows(self, features: DataFrame, *keep: str) -> DataFrame:
+        """One row per record and term, short or long: the ``keep`` columns, the term's own, and its ``input``."""
+        terms = self.to_table(features.sparkSession).where(F.col("feature") != INTERCEPT)
+        terms = numbered(terms, "slot", "term_no")
+        number, text = (" ".join(f"WHEN '{name}' THEN {name}" for name in names) for names in (NUMBERS, CATEGORIES))
+        raw = f"""CASE WHEN feature IN ({literals(NUMBERS)}) THEN CASE feature {number} END
+                       WHEN feature NOT IN ({literals(CATEGORIES)}) THEN 0D
+                       WHEN text IS NOT NULL THEN double(text <=> category) END"""
+        cells = features.selectExpr(*keep, *NUMBERS, *CATEGORIES, f"explode(sequence(1L, {terms.count()})) AS slot")
+        paired = lookup_join(cells, terms, "slot").selectExpr("*", f"CASE feature {text} END AS text")
+        return paired.selectExpr(
+            *keep, "term_no", "feature", "category", "weight", f"(coalesce({raw}, fill_value) - center) / spread input"
+        )
+
+    def _long_features(self) -> list[tuple[str, float, float]]:
+        """What each long feature adds to the log-odds whatever its value, and what it adds if it is missing."""
+        if self.long_terms is None:
+            return []
+        sums = F.expr("sum(-weight * center / spread)"), F.expr("sum(weight * fill_value / spread)")
+        return sorted(self.long_terms.groupBy("feature").agg(*sums).collect())
 
     def _log_odds_sql(self) -> str:
         """The weighted sum, with centers and spreads folded into the constants."""

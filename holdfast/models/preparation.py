@@ -1,134 +1,163 @@
 """The fill values, category values and scaler that turn features into model inputs.
 
 Training and scoring both go through one :class:`Preparation`, so a record gets the same inputs
-whenever it is seen and whatever other records come with it.
+whenever it is seen and whatever other records come with it. The inputs are the measures, the flags,
+and a dummy for every category value but the first, which is the base. A category may hold free
+text, so its values stay in a table and a record's dummies are kept sparse.
 """
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
-from holdfast.functions.expressions import array_literal, literal, literals
-from holdfast.models.inputs import MAX_MODEL_INPUTS, ModelInput
-from holdfast.operators.encoding import MISSING_LABEL
-from holdfast.operators.features import TENURE_GROUPS
+from holdfast.functions.expressions import lookup
+from holdfast.models.inputs import ModelInput
+from holdfast.operators.encoding import MISSING_LABEL, Vocabulary, one_hot_encode
 from holdfast.operators.imputation import medians
-from holdfast.operators.profiling import moments, value_counts
+from holdfast.operators.profiling import moments
 from holdfast.operators.projection import new_step, with_many_columns
-from holdfast.schema import CATEGORIES, FLAGS, MEASURES, TEXT_ATTRIBUTES
-from holdfast.session import collect_at_most, concurrently
+from holdfast.schema import CATEGORIES, FLAGS, MEASURES, NUMBERS, TEXT_ATTRIBUTES
+from holdfast.session import concurrently, small_table
 
 Encoding = Literal["onehot", "label"]
+_INPUTS = "term_no bigint, feature string, category string, center double, spread double, fill_value double"
 
 
 @dataclass(frozen=True)
 class Preparation:
     """Per measure its median, and its mean and scale after filling; per category its values and the commonest.
 
-    ``values`` lists the texts that occur, by code point. ``tenure_group`` is never filled, so its
-    list may hold the label of missing values.
+    ``tenure_group`` is never filled. ``tenure_labels`` lists, for integer codes, the groups that
+    occur by code point, and the label of missing values if that occurs.
     """
 
     medians: dict[str, float]
     means: dict[str, float]
     scales: dict[str, float]
-    values: dict[str, list[str]]
     commonest: dict[str, str]
+    tenure_labels: list[str]
+    vocabulary: Vocabulary = field(compare=False)
 
     @classmethod
     def fit(cls, features: DataFrame) -> "Preparation":
         """Fit on the rows of ``features``. A column without any value is an error."""
-        counts = value_counts(features.fillna(MISSING_LABEL, ["tenure_group"]), CATEGORIES).where("value IS NOT NULL")
-        fills, statistics, entries = concurrently(
+        fills, statistics, (vocabulary, seen) = concurrently(
             features.sparkSession,
             lambda: medians(features, MEASURES),
             lambda: moments(features, MEASURES),
-            lambda: collect_at_most(counts, MAX_MODEL_INPUTS),
+            lambda: _fit_categories(features),
         )
-        if entries is None:
-            widest, size = counts.groupBy("column_name").count().orderBy(F.desc("count")).first()
-            raise UnusableDataError(
-                f"The categories need more than {MAX_MODEL_INPUTS} model inputs; {widest} alone has {size} values"
-            )
-        if not entries:
+        size = statistics["tenure"].present + statistics["tenure"].missing
+        if not size:
             raise UnusableDataError("There are no labelled customers to fit on")
-        seen = {name: {row.value: row.customers for row in entries if row.column_name == name} for name in CATEGORIES}
-        empty = [name for name in MEASURES if fills[name] is None] + [name for name in CATEGORIES if not seen[name]]
+        empty = [name for name in MEASURES if fills[name] is None] + [name for name in CATEGORIES if name not in seen]
         if empty:
             raise UnusableDataError(f"No value to fill the gaps with in {', '.join(empty)}")
         filled = {name: statistics[name].filled_with(fills[name]) for name in MEASURES}
+        groups = seen["tenure_group"]
         return cls(
             medians=fills,
             means={name: of.mean for name, of in filled.items()},
             scales={name: of.scale for name, of in filled.items()},
-            values={name: sorted(seen[name]) for name in CATEGORIES},
-            commonest={name: max(sorted(seen[name]), key=seen[name].get) for name in TEXT_ATTRIBUTES},
+            commonest={name: seen[name].commonest for name in TEXT_ATTRIBUTES},
+            tenure_labels=sorted(groups.occurring + [MISSING_LABEL] * (groups.present < size)),
+            vocabulary=vocabulary,
         )
 
-    def measure_inputs(self) -> list[ModelInput]:
-        """The seven filled, standardized measures."""
-        return [ModelInput(name, None, self.means[name], self.scales[name], self.medians[name]) for name in MEASURES]
+    @property
+    def width(self) -> int:
+        """The number of model inputs. Id and label are not among them."""
+        return len(NUMBERS) + self.vocabulary.width
 
-    def dummy_inputs(self) -> list[ModelInput]:
-        """A dummy for every category value but the first, which is the base that the others are measured against."""
-        return [
-            ModelInput(name, value, fill_value=float(value == self.commonest.get(name)))
-            for name in CATEGORIES
-            for value in self._levels(name)[1:]
+    def input_table(self) -> DataFrame:
+        """One row per input, with ``term_no`` counting from 1. A dummy also has the number of its ``customers``."""
+        numbers = [
+            (term_no, each.feature, None, each.center, each.spread, each.fill_value, None)
+            for term_no, each in enumerate(self._number_inputs(), start=1)
         ]
-
-    def inputs(self) -> list[ModelInput]:
-        """Everything a churn model reads: measures, flags, dummies. Id and label are not among them."""
-        return [*self.measure_inputs(), *map(ModelInput, FLAGS), *self.dummy_inputs()]
-
-    def with_measures(self, features: DataFrame, scaled: bool = True) -> DataFrame:
-        """Fill the measures, and standardize them unless ``scaled`` is off."""
-        return features.withColumns(
-            {each.feature: F.expr(each.sql() if scaled else each.raw_sql()) for each in self.measure_inputs()}
+        first_dummy = lookup("column_name", self.vocabulary.first_dummies)
+        is_fill = F.col("value").eqNullSafe(lookup("column_name", self.commonest)).cast("double")
+        dummies = self.vocabulary.table.where("position > 0").select(
+            first_dummy + F.col("position") + len(NUMBERS),
+            "column_name",
+            "value",
+            F.lit(0.0),
+            F.lit(1.0),
+            is_fill,
+            "customers",
         )
+        return small_table(dummies.sparkSession, numbers, f"{_INPUTS}, customers bigint").union(dummies)
+
+    def encode(self, features: DataFrame) -> DataFrame:
+        """Add the inputs in sparse form: all ``numbers``, and the ``ones`` among the dummies, counted from 0."""
+        numbers = ", ".join(each.sql() for each in self._number_inputs())
+        encoded = one_hot_encode(self._with_filled_texts(features), self.vocabulary).drop("width")
+        return new_step(encoded).selectExpr("*", f"array({numbers}) AS numbers")
 
     def design_table(
         self, features: DataFrame, keep: Sequence[str], encoding: Encoding = "onehot", scaled: bool = True
     ) -> DataFrame:
         """The ``keep`` columns and one column per input, with categories as dummies or as integer codes.
 
-        A value that was not seen in fitting sets no dummy, or gets the code -1.
+        A value that was not seen in fitting sets no dummy, or gets the code -1. The dummies of a
+        long column, such as free text, are stored as one ``<column>_position``: the number from 1
+        of the one that is set.
         """
-        measured = self.with_measures(features, scaled)
+        positions = self._with_positions(features, scaled)
         if encoding == "label":
-            codes = (
-                f"int(array_position(array({literals(self.values[name])}), {self._filled(name)})) - 1 AS {name}"
-                for name in CATEGORIES
-            )
-            return new_step(measured).selectExpr(*keep, *MEASURES, *FLAGS, *codes)
+            codes = {label: code for code, label in enumerate(self.tenure_labels)}
+            group = lookup(f"coalesce(tenure_group, '{MISSING_LABEL}')", codes, -1)
+            coded = positions.withColumn("tenure_group_position", group)
+            return coded.selectExpr(*keep, *NUMBERS, *(f"{name}_position AS {name}" for name in CATEGORIES))
         if encoding != "onehot":
             raise ValueError(f"Unknown encoding: {encoding}")
-        dummies = {_dummy_column(index, each): f"int({each.sql()})" for index, each in enumerate(self.dummy_inputs())}
-        return with_many_columns(measured, dummies).selectExpr(*keep, *MEASURES, *FLAGS, *dummies)
-
-    def with_dummy_names(self, features: DataFrame) -> DataFrame:
-        """Add ``dummies``: the sorted names of the dummies that are 1 for a record."""
-
-        def dummy_name(category: str) -> str:
-            value, with_dummy = self._filled(category), array_literal(self._levels(category)[1:], "string")
-            return f"IF(array_contains({with_dummy}, {value}), concat('{category}_', {value}), '')"
-
-        names = ", ".join(map(dummy_name, sorted(CATEGORIES)))
-        return new_step(features).selectExpr("*", f"array_remove(array({names}), '') AS dummies")
-
-    def _levels(self, category: str) -> list[str]:
-        return list(TENURE_GROUPS) if category == "tenure_group" else self.values[category]
-
-    def _filled(self, category: str) -> str:
-        return f"coalesce({category}, {literal(self.commonest.get(category, MISSING_LABEL))})"
-
-
-def _dummy_column(index: int, dummy: ModelInput) -> str:
+        dummies, columns = {}, []
+        for name, first in self.vocabulary.first_dummies.items():
+            values = self.vocabulary.inline.get(name)
+            own = {
+                _dummy_column(name, value, first + index): f"int({name}_position = {index + 1})"
+                for index, value in enumerate(values[1:] if values else ())
+            }
+            dummies |= own
+            columns += own if values else [f"{name}_position"]
+        return with_many_columns(positions, dummies).selectExpr(*keep, *NUMBERS, *columns)
+
+    def named_inputs(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, the measures and flags, and ``dummies``: the sorted names of those that are 1."""
+        names = ", ".join(f"IF({name}_position > 0, concat('{name}_', {name}), '')" for name in sorted(CATEGORIES))
+        positions = new_step(self._with_positions(features, scaled=True))
+        return positions.selectExpr(*keep, *NUMBERS, f"array_remove(array({names}), '') AS dummies")
+
+    def _number_inputs(self) -> list[ModelInput]:
+        fitted = self.means, self.scales, self.medians
+        measures = (ModelInput(name, None, *(figures[name] for figures in fitted)) for name in MEASURES)
+        return [*measures, *map(ModelInput, FLAGS)]
+
+    def _with_filled_texts(self, features: DataFrame) -> DataFrame:
+        return new_step(features).fillna(self.commonest)
+
+    def _with_positions(self, features: DataFrame, scaled: bool) -> DataFrame:
+        measures = self._number_inputs()[: len(MEASURES)]
+        filled = features.withColumns({of.feature: F.expr(of.sql() if scaled else of.raw_sql()) for of in measures})
+        return self.vocabulary.with_positions(self._with_filled_texts(filled))
+
+
+def _fit_categories(features: DataFrame) -> tuple[Vocabulary, dict[str, Row]]:
+    """The vocabulary, and a summary of each category that has values."""
+    vocabulary = Vocabulary.fit(features)
+    summaries = vocabulary.table.groupBy("column_name").agg(
+        F.expr("min_by(value, struct(-customers, position)) AS commonest"),
+        F.expr("sum(customers) AS present"),
+        F.expr("collect_list(IF(column_name = 'tenure_group' AND customers > 0, value, NULL)) AS occurring"),
+    )
+    return vocabulary, {summary.column_name: summary for summary in summaries.collect()}
+
+
+def _dummy_column(category: str, value: str, number: int) -> str:
     """A name that any table accepts. Values may be long, or differ only in case, so the number tells them apart."""
-    words = re.findall("[a-z0-9]+", dummy.category.lower())
-    return "_".join([dummy.feature, *words])[:56].rstrip("_") + f"_{index}"
+    return "_".join([category, *re.findall("[a-z0-9]+", value.lower())])[:56].rstrip("_") + f"_{number}"

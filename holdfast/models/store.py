@@ -6,7 +6,6 @@ it is complete, so scoring never meets half a model or one model with another's
 """
 
 import logging
-from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +15,9 @@ from holdfast.models.linear import LinearChurnModel
 from holdfast.models.ltv import LtvFormula, LtvModel, LtvTreeModel
 from holdfast.models.preparation import Preparation
 from holdfast.models.trees import TREE_NODES, Trees
+from holdfast.operators.encoding import VOCABULARY, Vocabulary
 from holdfast.schema import LOGISTIC, MODEL_NODES, MODEL_TERMS
+from holdfast.session import concurrently
 from holdfast.sources import files
 from holdfast.sources.commits import CommittedFolder
 from holdfast.sources.tables import read_table, save_table
@@ -25,20 +26,28 @@ log = logging.getLogger(__name__)
 
 
 def save_preparation(spark: SparkSession, preparation: Preparation, folder: str) -> None:
-    """Save fill values, category values and scaler as ``preparation.json``."""
-    files.write_json(spark, f"{folder}/preparation.json", asdict(preparation))
+    """Save fill values and scaler as ``preparation.json``, and the category values as the table ``vocabulary``."""
+    figures = dict(vars(preparation))
+    save_table(figures.pop("vocabulary").table, f"{folder}/vocabulary")
+    files.write_json(spark, f"{folder}/preparation.json", figures)
 
 
 def load_preparation(spark: SparkSession, folder: str) -> Preparation:
     """Load what :func:`save_preparation` saved."""
-    return Preparation(**files.read_json(spark, f"{folder}/preparation.json"))
+    if not files.exists(spark, f"{folder}/preparation.json"):
+        raise MissingModelError(f"No saved preparation at {folder}")
+    vocabulary = Vocabulary(read_table(spark, f"{folder}/vocabulary", VOCABULARY))
+    return Preparation(**files.read_json(spark, f"{folder}/preparation.json"), vocabulary=vocabulary)
 
 
 def save_churn_model(spark: SparkSession, model: ChurnModel, preparation: Preparation, location: str) -> None:
     """Put a churn model and its preparation in service at ``location``."""
     with CommittedFolder(spark, location).commit_next(model.kind) as version:
-        save_preparation(spark, preparation, version)
-        save_table(model.to_table(spark).coalesce(1), f"{version}/model")
+        concurrently(
+            spark,
+            lambda: save_preparation(spark, preparation, version),
+            lambda: save_table(model.to_table(spark), f"{version}/model"),
+        )
 
 
 def load_churn_model(spark: SparkSession, location: str) -> ChurnModel:
@@ -48,20 +57,23 @@ def load_churn_model(spark: SparkSession, location: str) -> ChurnModel:
     kind = version.rpartition("-")[2] if version else LOGISTIC
     if kind == LOGISTIC:
         return LinearChurnModel.from_table(read_table(spark, table, MODEL_TERMS))
-    inputs = load_preparation(spark, version).inputs()
-    return EnsembleChurnModel(kind, inputs, Trees.from_table(read_table(spark, table, TREE_NODES)))
+    trees = Trees.from_table(read_table(spark, table, TREE_NODES))
+    return EnsembleChurnModel(kind, load_preparation(spark, version), trees)
 
 
 def save_ltv_model(spark: SparkSession, model: LtvTreeModel, location: str) -> None:
-    """Put a value model in service at ``location``."""
+    """Put a value model with its features and target in service at ``location``."""
     with CommittedFolder(spark, location).commit_next("ltv") as version:
-        save_table(model.to_table(spark).coalesce(1), f"{version}/model")
+        files.write_json(spark, f"{version}/columns.json", {"features": list(model.features), "target": model.target})
+        save_table(model.to_table(spark), f"{version}/model")
 
 
 def load_ltv_model(spark: SparkSession, location: str) -> LtvTreeModel:
-    """The value model in service at ``location``."""
+    """The value model in service at ``location``. One that names no features and target has the usual ones."""
     version = CommittedFolder(spark, location).latest()
-    return LtvTreeModel.from_table(read_table(spark, _table_path(spark, location, version, "value"), MODEL_NODES))
+    nodes = read_table(spark, _table_path(spark, location, version, "value"), MODEL_NODES)
+    is_described = version and files.exists(spark, f"{version}/columns.json")
+    return LtvTreeModel.from_table(nodes, **(files.read_json(spark, f"{version}/columns.json") if is_described else {}))
 
 
 def load_ltv_model_or_formula(spark: SparkSession, location: str) -> LtvModel:

@@ -5,6 +5,7 @@ hundred trees spelled as SQL are too much code for the JVM to compile. The funct
 executors use NumPy and Arrow only, so the workers need not import this package.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,6 @@ from holdfast.session import scratch_folder
 # A record moves on to the lower node if its input is at most the threshold. A leaf has no input.
 TREE_NODES = """tree_no bigint, node_no bigint, is_root boolean, input_no bigint, threshold double,
                 lower_no bigint, upper_no bigint, value double"""
-MAX_NODES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -36,10 +36,10 @@ class Trees:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Trees":
-        """Link a table of ``TREE_NODES``, after checking its size."""
-        nodes = table.limit(MAX_NODES + 1).toArrow().to_pandas().sort_values(["tree_no", "node_no"])
-        if not 0 < len(nodes) <= MAX_NODES:
-            raise UnusableDataError(f"A tree model needs from 1 to {MAX_NODES} nodes")
+        """Link a table of ``TREE_NODES``. Its size follows from the number and depth of the trees, not the data."""
+        nodes = table.toArrow().to_pandas().sort_values(["tree_no", "node_no"])
+        if nodes.empty:
+            raise UnusableDataError("A tree model needs at least one node")
         keys = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
         links = [keys.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", to]])) for to in ("lower_no", "upper_no")]
         children = np.where(nodes.input_no.isna(), np.arange(len(nodes)), links).T
@@ -86,7 +86,7 @@ class Trees:
             "upper_no": self.children[:, 1],
             "value": self.value,
         }
-        return spark.createDataFrame(pa.table(columns))
+        return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
     def is_leaf(self, nodes: np.ndarray | int) -> np.ndarray | bool:
         """Whether each node ends its branch."""
@@ -98,44 +98,34 @@ class Trees:
 
     def output(self, inputs: Column) -> Column:
         """The ensemble's output for an array of non-null doubles, summed in tree order."""
-        roots, input_no, threshold, children, value, depth = self._plain()
+        walk = self.walker()
 
         @F.arrow_udf("double")
         def sum_of_leaves(records: pa.Array) -> pa.Array:
-            cells, starts = records.values.to_numpy(), records.offsets.to_numpy()[:-1]
-            total = np.zeros(len(records))
-            for node in roots:
-                for _ in range(depth):
-                    node = children.take(2 * node + (cells.take(starts + input_no.take(node)) > threshold.take(node)))
-                total += value.take(node)
-            return pa.array(total)
+            return pa.array(walk(records.flatten().to_numpy().reshape(len(records), -1)))
 
         return sum_of_leaves(inputs)
 
-    def contributions(self, inputs: Column) -> Column:
-        """What each element of ``inputs`` adds to the baseline, so that together they give the output.
+    def walker(self) -> Callable[..., np.ndarray]:
+        """A function for tasks that gives the output for each row of a matrix of inputs.
 
-        Every split on a record's path credits the change of value, from parent to child, to its input.
+        Given a ``credit`` with a cell for every input, each split on a record's path adds there the
+        change of value from parent to child. Baseline and credits then make up the output.
         """
-        roots, input_no, threshold, children, value, depth = self._plain()
+        roots, input_no, threshold, value = self.roots, self.input_no, self.threshold, self.value
+        children, depth, level = self.children.ravel(), 0, self.roots
+        while (inner := level[~self.is_leaf(level)]).size:
+            depth, level = depth + 1, self.children[inner].ravel()
 
-        @F.arrow_udf("array<double>")
-        def path_contributions(records: pa.Array) -> pa.Array:
-            cells, starts = records.values.to_numpy(), records.offsets.to_numpy()[:-1]
-            credit = np.zeros(len(cells))
+        def walk(inputs: np.ndarray, credit: np.ndarray | None = None) -> np.ndarray:
+            cells, starts, total = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1], np.zeros(len(inputs))
             for node in roots:
                 for _ in range(depth):
                     cell = starts + input_no.take(node)
-                    child = children.take(2 * node + (cells.take(cell) > threshold.take(node)))
-                    credit[cell] += value.take(child) - value.take(node)
-                    node = child
-            return pa.ListArray.from_arrays(records.offsets, credit)
-
-        return path_contributions(inputs)
+                    parent, node = node, children.take(2 * node + (cells.take(cell) > threshold.take(node)))
+                    if credit is not None:
+                        credit[cell] += value.take(node) - value.take(parent)
+                total += value.take(node)
+            return total
 
-    def _plain(self) -> tuple:
-        """The arrays without this class around them, and the most splits on any path."""
-        depth, level = 0, self.roots
-        while (inner := level[~self.is_leaf(level)]).size:
-            depth, level = depth + 1, self.children[inner].ravel()
-        return self.roots, self.input_no, self.threshold, self.children.ravel(), self.value, depth
+        return walk

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.value import contract_type
 from holdfast.models.ensemble import ChurnModel
-from holdfast.models.ltv import LtvModel
+from holdfast.models.ltv import LtvTreeModel, with_value_features
 from holdfast.operators.cleaning import labelled
 from holdfast.operators.evaluation import CONFUSION, classification_report, overall_and_by, regression_errors
 from holdfast.operators.features import with_features
-from holdfast.operators.lifetime_value import HAS_VALUE, with_lifetime_value
+from holdfast.operators.lifetime_value import HAS_VALUE
 
 
 def backtest_churn(customers: DataFrame, model: ChurnModel) -> DataFrame:
@@ -19,8 +19,8 @@ def backtest_churn(customers: DataFrame, model: ChurnModel) -> DataFrame:
     return classification_report(slices, ["slice"]).select("slice", *CONFUSION, "precision", "recall", "roc_auc")
 
 
-def backtest_ltv(customers: DataFrame, model: LtvModel) -> DataFrame:
-    """The model's errors against the formula's total value, for all customers and for each contract type."""
-    valued = with_lifetime_value(customers.where(HAS_VALUE))
-    estimates = valued.select("contract", F.col("total_ltv").alias("actual"), model.estimate().alias("predicted"))
+def backtest_ltv(customers: DataFrame, model: LtvTreeModel) -> DataFrame:
+    """The model's errors against its target by formula, for all customers and for each contract type."""
+    valued = with_value_features(customers.where(HAS_VALUE), [*model.features, model.target])
+    estimates = valued.select("contract", F.col(model.target).alias("actual"), model.estimate().alias("predicted"))
     return regression_errors(overall_and_by(estimates, contract_type()), ["slice"])

@@ -12,10 +12,13 @@ from holdfast.operators.features import FLAG_RULES, with_features
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.projection import new_step
 from holdfast.schema import CUSTOMER_COLUMNS
+from holdfast.session import materialize
 
 # A line is a record, empty, or malformed for one of three reasons.
 RECORD, EMPTY = "record", "empty"
 NO_HEADER, BROKEN_QUOTING, SURPLUS_FIELDS = "no readable header", "broken quoting", "more fields than the header"
+# What a malformed line keeps besides its place. Both are null for a record.
+MALFORMED_COLUMNS = ("line", "reason")
 _IS_MALFORMED = f"line_kind NOT IN ({literals([RECORD, EMPTY])})"
 
 
@@ -29,7 +32,7 @@ class CustomerFiles:
 
     def __init__(self, lines: DataFrame, loose_headers: bool = False, null_tokens: Sequence[str] = NULL_TOKENS):
         self._null_tokens = null_tokens
-        self._headers = _header_names(lines, loose_headers)
+        self._headers = materialize(_header_names(lines, loose_headers), "headers")
         layouts = self._headers.selectExpr(
             "file_id",
             "array_size(names) AS header_columns",
@@ -53,13 +56,12 @@ class CustomerFiles:
 
         The struct ``in_header`` tells for each customer column whether the line's file has it.
         """
-        in_header = ", ".join(f"{name}_at >= 0 AS {name}" for name in CUSTOMER_COLUMNS)
-        typed = self._typed(self._lines.where(f"line_kind = '{RECORD}'"))
-        return typed.selectExpr("file_id", "line_no", *CUSTOMER_COLUMNS, f"struct({in_header}) AS in_header")
+        return self._parsed(f"line_kind = '{RECORD}'")
 
-    def malformed_lines(self) -> DataFrame:
-        """The lines that cannot be trusted, as they came, with the reason."""
-        return self._lines.where(_IS_MALFORMED).selectExpr("file_id", "line_no", "line", "line_kind AS reason")
+    def parsed_lines(self) -> DataFrame:
+        """The :meth:`records` and the malformed lines from one parse, for :func:`set_malformed_aside`."""
+        faults = f"IF({_IS_MALFORMED}, line, NULL) AS line", f"nullif(line_kind, '{RECORD}') AS reason"
+        return self._parsed("line != ''", *faults)
 
     def audit(self) -> DataFrame:
         """The shape and quality of every file, including those that hold only a header."""
@@ -83,6 +85,11 @@ class CustomerFiles:
             *(f"coalesce({name}, 0) AS {name}" for name in tallies),
         )
 
+    def _parsed(self, condition: str, *more: str) -> DataFrame:
+        in_header = ", ".join(f"{name}_at >= 0 AS {name}" for name in CUSTOMER_COLUMNS)
+        typed = self._typed(self._lines.where(condition))
+        return typed.selectExpr("file_id", "line_no", *CUSTOMER_COLUMNS, f"struct({in_header}) AS in_header", *more)
+
     def _typed(self, lines: DataFrame) -> DataFrame:
         texts = (
             lines.selectExpr("*", *(f"get(fields, {name}_at) AS {name}" for name in CUSTOMER_COLUMNS))
@@ -93,6 +100,16 @@ class CustomerFiles:
         return new_step(clean_customers(texts))
 
 
+def set_malformed_aside(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store parsed lines, or what was made of them, and give the records and the malformed lines as they came.
+
+    Every line has been read when this returns, so unreadable input stops a job before it replaces anything.
+    """
+    stored = materialize(parsed, "parsed-lines")
+    malformed = stored.where("reason IS NOT NULL").select("file_id", "line_no", *MALFORMED_COLUMNS)
+    return stored.where("reason IS NULL").drop(*MALFORMED_COLUMNS), malformed
+
+
 def _header_names(lines: DataFrame, loose: bool) -> DataFrame:
     """The column names of each file, without quotes and surrounding spaces."""
     headers = lines.where("line_no = 0").select("file_id", split_fields("nullif(line, '')").alias("names"))

@@ -26,7 +26,10 @@ MISSING_LABEL = "nan"
 
 
 class Vocabulary:
-    """The known values of each category, numbered from 0 within their column."""
+    """The known values of each category, numbered from 0 within their column.
+
+    ``inline`` lists the values of the short columns. Those of long columns never leave the table.
+    """
 
     def __init__(self, table: DataFrame):
         self.table = table
@@ -39,7 +42,7 @@ class Vocabulary:
             self.sizes = Counter(entry.column_name for entry in entries)
             short = CATEGORIES
         entries.sort(key=lambda entry: entry.position)
-        self._inline = {column: [entry.value for entry in entries if entry.column_name == column] for column in short}
+        self.inline = {column: [entry.value for entry in entries if entry.column_name == column] for column in short}
 
     @classmethod
     def fit(cls, features: DataFrame) -> "Vocabulary":
@@ -52,13 +55,18 @@ class Vocabulary:
         """The number of dummies: one for every value but the first of each column."""
         return sum(size - 1 for size in self.sizes.values())
 
+    @property
+    def first_dummies(self) -> dict[str, int]:
+        """For each category, how many dummies come before its own."""
+        return dict(zip(CATEGORIES, accumulate((max(self.sizes[name] - 1, 0) for name in CATEGORIES), initial=0)))
+
     def with_positions(self, features: DataFrame, columns: Iterable[str] = CATEGORIES) -> DataFrame:
         """Add ``<column>_position`` for each column; -1 stands for a null or unknown value."""
         positions = {}
         for column in columns:
             name = f"{column}_position"
-            if column in self._inline:
-                known = array_literal(self._inline[column], "string")
+            if column in self.inline:
+                known = array_literal(self.inline[column], "string")
                 positions[name] = F.expr(f"int(coalesce(array_position({known}, {column}), 0)) - 1")
             else:
                 entries = self.table.where(F.col("column_name") == column)
@@ -73,7 +81,7 @@ def _number_values(counts: DataFrame, fixed_tenure_groups: bool) -> DataFrame:
     spark = counts.sparkSession
     entries = collect_at_most(counts, MAX_INLINE_VALUES)
     if entries is not None:
-        return small_table(spark, list(_numbered_entries(entries, fixed_tenure_groups)), VOCABULARY)
+        return small_table(spark, list(_numbered_entries(entries, fixed_tenure_groups)), VOCABULARY).coalesce(1)
     ranked = numbered(counts, "number", "column_name", "value")
     starts = dict(ranked.groupBy("column_name").min("number").collect())
     position = (F.col("number") - lookup("column_name", starts)).cast("int").alias("position")
@@ -97,10 +105,8 @@ def with_dummy_names(vocabulary: DataFrame) -> DataFrame:
 
 def one_hot_encode(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the sparse one-hot encoding: the ``width`` of the dummies and the ascending numbers of the ``ones``."""
-    offsets = accumulate((max(vocabulary.sizes[column] - 1, 0) for column in CATEGORIES), initial=0)
-    dummies = ", ".join(
-        f"IF({name}_position > 0, {name}_position + {offset - 1}, -1)" for name, offset in zip(CATEGORIES, offsets)
-    )
+    firsts = vocabulary.first_dummies.items()
+    dummies = ", ".join(f"IF({name}_position > 0, {name}_position + {first - 1}, -1)" for name, first in firsts)
     return vocabulary.with_positions(features).selectExpr(
         *features.columns, f"{vocabulary.width} AS width", f"array_remove(array({dummies}), -1) AS ones"
     )

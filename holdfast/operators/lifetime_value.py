@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
@@ -19,19 +19,25 @@ from holdfast.session import small_table
 # The bottom and top fifth of customers form the low and high value segments.
 SEGMENT_FRACTIONS = (0.2, 0.8)
 AMOUNTS = ("historical_ltv", "predicted_ltv", "total_ltv")
+# Without these columns a table cannot be valued. All others are optional.
+VALUE_COLUMNS = ("customer_id", "tenure", "monthly_charges")
 HAS_VALUE = "tenure IS NOT NULL AND monthly_charges IS NOT NULL"
 
 Cuts = tuple[float | None, float | None]
 
 
-def with_lifetime_value(customers: DataFrame, expected: Column | None = None, rounded: bool = True) -> DataFrame:
+def with_lifetime_value(customers: DataFrame, rounded: bool = True) -> DataFrame:
     """Add past, future and total value: the current price times the months served and still expected.
 
-    ``expected`` replaces the total tenure implied by the contract. Whatever depends on a gap is null.
+    Where ``in_header`` tells that the source has no contract column, the default tenure is expected.
+    Whatever depends on a gap is null.
     """
+    expected = expected_tenure()
+    if "in_header" in customers.columns:
+        expected = F.when(in_header("contract"), expected).otherwise(DEFAULT_TENURE)
     remaining = "IF(tenure >= expected_total_tenure, 0, bigint(expected_total_tenure) - tenure)"
     valued = (
-        customers.withColumn("expected_total_tenure", expected_tenure() if expected is None else expected)
+        customers.withColumn("expected_total_tenure", expected)
         .selectExpr("*", "monthly_charges * tenure AS historical_ltv", f"{remaining} AS remaining_tenure")
         .selectExpr("*", "monthly_charges * remaining_tenure AS predicted_ltv")
         .selectExpr("*", "historical_ltv + predicted_ltv AS total_ltv")
@@ -41,8 +47,7 @@ def with_lifetime_value(customers: DataFrame, expected: Column | None = None, ro
 
 def file_lifetime_values(records: DataFrame) -> DataFrame:
     """Lifetime value of file records; a file without a contract column gets the default tenure."""
-    valued = with_lifetime_value(records, F.when(in_header("contract"), expected_tenure()).otherwise(DEFAULT_TENURE))
-    return valued.select("file_id", "line_no", "customer_id", "expected_total_tenure", *AMOUNTS)
+    return with_lifetime_value(records).select("file_id", "line_no", "customer_id", "expected_total_tenure", *AMOUNTS)
 
 
 def segment_cuts(valued: DataFrame, column: str = "total_ltv") -> Cuts:
@@ -61,17 +66,17 @@ def with_segments(valued: DataFrame, cuts: Cuts | None = None, column: str = "to
     return valued.withColumn("ltv_segment", value_segment(column, *(cuts or segment_cuts(valued, column))))
 
 
-def segment_summary(valued: DataFrame, cuts: Cuts) -> DataFrame:
+def segment_summary(valued: DataFrame, cuts: Cuts, column: str = "total_ltv") -> DataFrame:
     """Size, mean value, upper bound and churn rate of all three segments."""
     segments = ", ".join(
         f"""struct('{level}' AS ltv_segment,
                    count_if(ltv_segment = '{level}') AS customers,
-                   avg(IF(ltv_segment = '{level}', total_ltv, NULL)) AS avg_ltv,
+                   avg(IF(ltv_segment = '{level}', {column}, NULL)) AS avg_ltv,
                    double({literal(bound)}) AS upper_bound,
                    avg(IF(ltv_segment = '{level}', label, NULL)) AS churn_rate)"""
         for level, bound in zip(VALUE_LEVELS, (*cuts, None))
     )
-    segmented = with_segments(valued, cuts).withColumn("label", churn_label())
+    segmented = with_segments(valued, cuts, column).withColumn("label", churn_label())
     return segmented.selectExpr(f"array({segments}) AS segments").selectExpr("inline(segments)")
 
 

@@ -16,7 +16,7 @@ def explore(spark: SparkSession, customers: str, output: str) -> DataFrame:
     """Produce the exploration report: churn balance, and churn by contract, tenure and monthly charge.
 
     Writes ``charts`` and ``charge_density``. ``report.json`` has the table's shape, its first rows
-    and the number of total charges that cannot be read.
+    by id and the number of total charges that cannot be read.
     """
     table = read_customers(spark, customers)
     charts, _, (rows, readable), preview = concurrently(
@@ -24,7 +24,7 @@ def explore(spark: SparkSession, customers: str, output: str) -> DataFrame:
         lambda: save_table(churn_charts(table), f"{output}/charts"),
         lambda: save_table(charge_density(table), f"{output}/charge_density"),
         table.selectExpr("count(*)", "count(total_charges)").first,
-        lambda: report_rows(table.limit(PREVIEW_ROWS)),
+        lambda: report_rows(table.orderBy(*table.columns).limit(PREVIEW_ROWS)),
     )
     write_report(
         spark, output, rows=rows, columns=len(table.columns), unreadable_total_charges=rows - readable, preview=preview

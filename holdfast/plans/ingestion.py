@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.cleaning import clean_customers
-from holdfast.operators.customer_files import CustomerFiles
+from holdfast.operators.customer_files import CustomerFiles, set_malformed_aside
 from holdfast.operators.profiling import load_quality
 from holdfast.schema import UPDATES
 from holdfast.session import concurrently
+from holdfast.sources import files
 from holdfast.sources.merge_table import MergeTable
 from holdfast.sources.reports import write_report
 from holdfast.sources.sinks import CsvSink, Load, replace_or_fall_back, sink_for
@@ -32,18 +33,25 @@ def ingest_files(
     target: str | None = None,
     source_format: SourceFormat = "csv",
     loose_headers: bool = False,
+    multiline: bool = False,
 ) -> Load:
     """Load CSV customer files into one typed table that replaces the previous load.
 
     ``target`` is a path, ``table:NAME`` or ``jdbc:URL#TABLE``, by default ``customers`` below
     ``output``. If it cannot be written, the rows go to ``fallback_csv``. Malformed lines go to
     ``quarantine``, and ``report.json`` has the row count, the gaps and the churn distribution.
+
+    ``multiline`` accepts line breaks in quoted fields, as in ``fallback_csv``. It is for files whose
+    quoting can be trusted: two cut-off lines would take all between them into the quarantine.
     """
-    customer_files = CustomerFiles(read_lines(spark, source, source_format), loose_headers)
-    # This reads every line, so unreadable input stops the job while the previous load is still in place.
-    malformed = save_table(customer_files.malformed_lines(), f"{output}/quarantine")
-    load = _store(customer_files.records().drop("in_header"), output, target)
-    quality, quarantined = concurrently(spark, lambda: load_quality(load.rows), malformed.count)
+    customer_files = CustomerFiles(read_lines(spark, source, source_format, multiline), loose_headers)
+    records, malformed = set_malformed_aside(customer_files.parsed_lines().drop("in_header"))
+    load, quality, quarantined = concurrently(
+        spark,
+        lambda: _store(records, output, target),
+        lambda: load_quality(records),
+        lambda: save_table(malformed, f"{output}/quarantine").count(),
+    )
     write_report(spark, output, **_figures(load), malformed_lines=quarantined, **quality)
     return load
 
@@ -61,13 +69,22 @@ def load_export(spark: SparkSession, source: str, output: str, target: str | Non
 
 
 class CustomerStore:
-    """The table ``customers`` below ``output``, kept current by updates, and its ``quarantine``."""
+    """The table ``customers`` below ``output``, kept current by updates, and its ``quarantine``.
+
+    The table rests on ``initial_customers``. If those have changed since it was last opened, they
+    take the place of the earlier ones, and the updates merged so far stay in force.
+    """
 
     def __init__(self, spark: SparkSession, initial_customers: str, output: str):
         self._customers = stored_customers(spark, f"{output}/customers")
         self._quarantine = MergeTable(spark, f"{output}/quarantine", UPDATES, "update_id", ["received_at"])
-        if not self._customers.exists():
-            self._customers.replace(read_customers(spark, initial_customers))
+        if self._customers.exists() and not files.exists(spark, initial_customers):
+            return
+        base, record = files.fingerprint(spark, initial_customers), f"{output}/customers/_base.json"
+        if not files.exists(spark, record) or files.read_json(spark, record) != base:
+            size = files.size_in_bytes(spark, initial_customers)
+            self._customers.rebase(read_customers(spark, initial_customers), size)
+            files.write_json(spark, record, base)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply updates, in any order and any number of times. Those without a customer id are set aside."""

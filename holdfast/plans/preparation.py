@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.risk import churn_label
 from holdfast.models.preparation import Encoding, Preparation
 from holdfast.models.store import load_preparation, save_preparation
 from holdfast.operators import scaling
@@ -81,9 +82,9 @@ def prepare(
 ) -> TrainingData:
     """Turn a customer table into filled, encoded and scaled train and test sets.
 
-    Writes ``sets``, partitioned by side, with id, label and one column per model input, and
-    ``preparation.json``. ``saved_preparation`` is the output of an earlier run, to apply instead of
-    fitting anew. ``report.json`` names the input columns and describes both sides.
+    Writes ``sets``, partitioned by side, with id, label and one column per model input, and the
+    fitted ``preparation.json`` and ``vocabulary``. ``saved_preparation`` is the output of an earlier
+    run, to apply instead of fitting anew. ``report.json`` names the input columns and describes both sides.
     """
     table = read_customers(spark, customers)
     saved = load_preparation(spark, saved_preparation) if saved_preparation else None
@@ -103,6 +104,18 @@ def prepare(
     return data
 
 
+def prepare_updates(spark: SparkSession, updates: str, saved_preparation: str, output: str) -> DataFrame:
+    """Turn each distinct update into the model inputs of training, with the output of ``prepare`` and no refit.
+
+    Writes ``prepared``, and returns the same rows with the dummies that are set listed by name.
+    """
+    preparation, keep = load_preparation(spark, saved_preparation), ("update_id", "customer_id", "label")
+    distinct = read_table(spark, updates, UPDATES).dropDuplicates(["update_id"])
+    features = with_features(clean_customers(distinct)).withColumn("label", churn_label())
+    save_table(preparation.design_table(features, keep), f"{output}/prepared")
+    return preparation.named_inputs(features, keep)
+
+
 def impute(spark: SparkSession, customers: str, output: str) -> DataFrame:
     """Fill the gaps in customer attributes. The id and the outcome are never filled.
 

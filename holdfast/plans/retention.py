@@ -9,7 +9,7 @@ from holdfast.errors import MissingInputError
 from holdfast.functions.risk import churn_answer, risk_level
 from holdfast.models.store import load_churn_model
 from holdfast.operators.cleaning import clean_customers
-from holdfast.operators.lifetime_value import with_segments
+from holdfast.operators.lifetime_value import VALUE_COLUMNS, with_segments
 from holdfast.operators.retention import PRIORITY_SHARE, priority_list, retainable, risk_value_cells
 from holdfast.operators.scoring import risk_and_value, risk_changes, score_customers
 from holdfast.plans.ingestion import CustomerStore
@@ -26,13 +26,13 @@ log = logging.getLogger(__name__)
 def score_base(spark: SparkSession, customers: str, model: str, output: str) -> DataFrame:
     """Give every customer a churn risk and a value segment in one table.
 
-    Writes ``customers``; ``report.json`` has the stored row count.
+    The table needs only id, tenure and monthly charges; the model's inputs from other absent columns
+    are 0. Writes ``customers``; ``report.json`` has the stored row count.
     """
     churn_model = load_churn_model(spark, model)
-    scored = score_customers(read_customers(spark, customers), churn_model)
-    stored = save_table(
-        scored.select("customer_id", *churn_answer(), "total_ltv", "ltv_segment"), f"{output}/customers"
-    )
+    scored = score_customers(read_customers(spark, customers, VALUE_COLUMNS), churn_model, "total_services")
+    answers = scored.select("customer_id", "total_services", *churn_answer(), "total_ltv", "ltv_segment")
+    stored = save_table(answers, f"{output}/customers")
     write_report(spark, output, stored_rows=stored.count())
     return stored
 
@@ -54,7 +54,8 @@ def plan_campaign(
 
     Writes ``campaign``.
     """
-    candidates = risk_and_value(retainable(read_customers(spark, customers)), load_churn_model(spark, model))
+    remaining = retainable(read_customers(spark, customers, VALUE_COLUMNS))
+    candidates = risk_and_value(remaining, load_churn_model(spark, model))
     return save_table(priority_list(candidates, share), f"{output}/campaign")
 
 
@@ -63,14 +64,18 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Merge updates, rescore and revalue the remaining customers, and publish the risk by value matrix.
 
-    Each stage is recorded when it finishes, and a run with the same ``refresh_id`` carries on from
-    there. By default the id is derived from the input files, so new input starts a new refresh.
+    Each stage is recorded when it finishes, and a run with the ``refresh_id`` of the last one started
+    carries on from there. By default the id is derived from the input files, so any change starts anew.
     ``output`` holds the merged ``customers``, each refresh's scored table below ``refreshes``, and
     the ``matrix``, whose previous version stays published until all stages are done.
     """
     refresh_id = refresh_id or _fingerprint(spark, customers, updates, model)
-    stages = CommittedFolder(spark, f"{output}/refreshes/{refresh_id}")
     churn_model = load_churn_model(spark, model)
+    refreshes = CommittedFolder(spark, f"{output}/refreshes")
+    if next(refreshes.entries(), "").partition("-")[2] != refresh_id:
+        with refreshes.commit_next(refresh_id):
+            log.info("Starting refresh %s", refresh_id)
+    stages = CommittedFolder(spark, refreshes.latest())
 
     def merge() -> None:
         CustomerStore(spark, customers, output).merge(read_table(spark, updates, UPDATES))

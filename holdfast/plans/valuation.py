@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.customer_files import CustomerFiles
 from holdfast.operators.lifetime_value import (
     AMOUNTS,
+    VALUE_COLUMNS,
     approximate_segment_cuts,
     file_lifetime_values,
     segment_cuts,
@@ -15,29 +16,36 @@ from holdfast.operators.lifetime_value import (
 )
 from holdfast.session import concurrently
 from holdfast.sources.reports import report_rows, write_report
-from holdfast.sources.tables import read_customers, save_table
+from holdfast.sources.tables import read_customers, require_numbers, save_table
 from holdfast.sources.text_lines import SourceFormat, read_lines
 
 
-def value_customers(spark: SparkSession, customers: str, output: str, approximate: bool = False) -> DataFrame:
+def value_customers(
+    spark: SparkSession, customers: str, output: str, approximate: bool = False, amount: str = "total_ltv"
+) -> DataFrame:
     """Compute each customer's past, future and total lifetime value, and assign a value segment.
 
-    Writes ``customers`` and ``histogram``; ``report.json`` has the average values and a summary of
-    each segment. ``approximate`` takes the segment cuts from a one-scan sketch.
+    Segments go by ``amount``, any numeric column of the valued customers. ``approximate`` takes
+    their cuts from a one-scan sketch. The table needs only id, tenure and monthly charges. Writes
+    ``customers`` and ``histogram``; ``report.json`` has the average values and a summary of each segment.
     """
-    valued = with_lifetime_value(read_customers(spark, customers))
-    cuts = approximate_segment_cuts(valued) if approximate else segment_cuts(valued)
+    valued = with_lifetime_value(read_customers(spark, customers, VALUE_COLUMNS, [amount]))
+    require_numbers(valued, amount)
+    chosen = f"`{amount}`"
+    valued = valued.selectExpr("*", f"double({chosen}) AS chosen_amount")
+    cuts = (approximate_segment_cuts if approximate else segment_cuts)(valued, "chosen_amount")
     columns = ("historical_ltv", "expected_total_tenure", "remaining_tenure", "predicted_ltv", "total_ltv")
-    stored = save_table(
-        with_segments(valued, cuts).select("customer_id", *columns, "ltv_segment"), f"{output}/customers"
-    )
+    columns += (chosen,) * (amount not in columns)
+    segmented = with_segments(valued, cuts, "chosen_amount").select("customer_id", *columns, "ltv_segment")
+    stored = save_table(segmented, f"{output}/customers")
+    amounts = stored.selectExpr(f"double({chosen}) AS total_ltv")
     (averages,), segments, _ = concurrently(
         spark,
         lambda: report_rows(stored.selectExpr(*(f"avg({name}) AS {name}" for name in AMOUNTS))),
-        lambda: report_rows(segment_summary(valued, cuts)),
-        lambda: save_table(value_histogram(stored, cuts), f"{output}/histogram"),
+        lambda: report_rows(segment_summary(valued, cuts, "chosen_amount")),
+        lambda: save_table(value_histogram(amounts, cuts), f"{output}/histogram"),
     )
-    write_report(spark, output, averages=averages, segments=segments)
+    write_report(spark, output, averages=averages, segmented_on=amount, segments=segments)
     return stored
 
 

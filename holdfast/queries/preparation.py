@@ -25,8 +25,36 @@ _CODES = ", ".join(
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test sets, and return their rows with the dummies that are set listed by name."""
     data = preparation.prepare(spark, path(data_dir, "subscribers"), scratch_folder(spark, "prepare"))
-    prepared = data.preparation.with_dummy_names(data.preparation.with_measures(data.customers))
-    return prepared.select("customer_id", "label", "side", *MEASURES, *FLAGS, "dummies")
+    return data.preparation.named_inputs(data.customers, ["customer_id", "label", "side"])
+
+
+def prepare_train_side_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows when fills, categories and scaler come from the train side alone, so that nothing leaks."""
+    data = preparation.prepare(spark, path(data_dir, "subscribers"), scratch_folder(spark, "prepare"), fit_on="train")
+    return data.preparation.named_inputs(data.customers, ["customer_id", "label", "side"])
+
+
+def prepare_with_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each update as model inputs, by the preparation that was saved for the labelled customers."""
+    output = scratch_folder(spark, "prepare-updates")
+    preparation.prepare(spark, path(data_dir, "subscribers"), f"{output}/training")
+    return preparation.prepare_updates(spark, path(data_dir, "subscriber_updates"), f"{output}/training", output)
+
+
+_BY_TRAINING = """(coalesce({0}, (SELECT median({0}) FROM customers)) - (SELECT avg({0}) FROM filled))
+    / (SELECT coalesce(nullif(stddev_pop({0}), 0), 1) FROM filled) AS {0}"""
+_FILLED_MEASURES = ", ".join(f"coalesce({name}, median({name}) OVER ()) AS {name}" for name in MEASURES)
+_DUMMY_NAME = """CASE WHEN {0} IN (SELECT {0} FROM customers) AND {0} > (SELECT min({0}) FROM customers)
+    THEN '{0}_' || {0} END"""
+PREPARED_UPDATES_SQL = f"""
+    WITH customers AS MATERIALIZED {sql.featured(sql.LABELLED)},
+    filled AS MATERIALIZED (SELECT {_FILLED_MEASURES} FROM customers)
+    SELECT DISTINCT update_id, customer_id, CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS label,
+           {", ".join(map(_BY_TRAINING.format, MEASURES))}, {", ".join(FLAGS)},
+           list_sort(list_filter(
+               [{", ".join(map(_DUMMY_NAME.format, TEXT_ATTRIBUTES))}, 'tenure_group_' || nullif(tenure_group, '0-6m')],
+               lambda name: name IS NOT NULL)) AS dummies
+    FROM (SELECT * REPLACE ({_FILLED_TEXTS}) FROM {sql.featured(sql.cleaned("subscriber_updates"))})"""
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +77,15 @@ def prepare_label_encoded_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training rows of both sides when categories become integer codes instead of dummies."""
     output = scratch_folder(spark, "prepare-codes")
     preparation.prepare(spark, path(data_dir, "subscribers"), output, encoding="label")
-    return spark.read.parquet(f"{output}/sets").drop("side")
+    return spark.read.parquet(f"{output}/sets")
 
 
 _STANDARDIZED = "({0} - avg({0}) OVER ()) / coalesce(nullif(stddev_pop({0}) OVER (), 0), 1) AS {0}"
-LABEL_ENCODED_SETS_SQL = f"""
+# All columns but the side, which is a matter of chance.
+LABEL_ENCODED_INPUTS_SQL = f"""
     WITH customers AS {sql.featured(sql.LABELLED)}
     SELECT customer_id, label, {", ".join(map(_STANDARDIZED.format, MEASURES))}, {", ".join(FLAGS)}, {_CODES}
-    FROM (SELECT * REPLACE (
-        {", ".join(f"coalesce({name}, median({name}) OVER ()) AS {name}" for name in MEASURES)}, {_FILLED_TEXTS}
-    ) FROM customers)"""
+    FROM (SELECT * REPLACE ({_FILLED_MEASURES}, {_FILLED_TEXTS}) FROM customers)"""
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

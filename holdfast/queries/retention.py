@@ -31,7 +31,7 @@ def _matrix_sql(customers: str) -> str:
 def score_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's churn risk and value segment, as stored."""
     customers, model = path(data_dir, "subscribers"), path(data_dir, "churn_model")
-    return retention.score_base(spark, customers, model, scratch_folder(spark, "score-base"))
+    return retention.score_base(spark, customers, model, scratch_folder(spark, "score-base")).drop("total_services")
 
 
 SCORED_CUSTOMERS_SQL = f"""

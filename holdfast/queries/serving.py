@@ -135,7 +135,7 @@ CALL_RECORDS_SQL = f"WITH {_PARSED_CALLS} SELECT * FROM records"
 def answer_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, score and band for every raw JSON call, from the model of its endpoint."""
     inputs = (path(data_dir, table) for table in ("api_calls", "churn_model", "ltv_model"))
-    return serving.answer_calls(spark, *inputs, scratch_folder(spark, "answer-calls"))
+    return serving.answer_calls(spark, *inputs, scratch_folder(spark, "answer-calls")).drop("model_name")
 
 
 CALL_ANSWERS_SQL = f"""

@@ -32,6 +32,21 @@ VALUED_CUSTOMERS_SQL = f"""
     FROM {_amounts_sql(sql.segmented(sql.SUBSCRIBERS), sql.EXPECTED_TENURE)}"""
 
 
+def segment_on_chosen_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segment by the value still to come, instead of the total."""
+    output = scratch_folder(spark, "future-value")
+    valued = value_customers(spark, path(data_dir, "subscribers"), output, amount="predicted_ltv")
+    return valued.select("customer_id", "predicted_ltv", "ltv_segment")
+
+
+FUTURE_VALUE_SEGMENTS_SQL = f"""
+    SELECT customer_id, predicted_ltv,
+           CASE WHEN predicted_ltv <= round(quantile_cont(predicted_ltv, 0.2) OVER (), 6) THEN 'Low Value'
+                WHEN predicted_ltv <= round(quantile_cont(predicted_ltv, 0.8) OVER (), 6) THEN 'Medium Value'
+                WHEN predicted_ltv IS NOT NULL THEN 'High Value' END AS ltv_segment
+    FROM {_amounts_sql(sql.SUBSCRIBERS, sql.EXPECTED_TENURE)}"""
+
+
 def ltv_from_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value straight from the CSV files, including those without a contract column."""
     return lifetime_value.file_lifetime_values(data_folder.customer_files(spark, data_dir).records())

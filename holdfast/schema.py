@@ -39,6 +39,7 @@ CUSTOMER_COLUMNS = tuple(CUSTOMER_TYPES)
 # How the models treat each feature: measures are scaled, flags pass through, categories are encoded.
 MEASURES = (*NUMBER_ATTRIBUTES, "avg_monthly_charge", "charge_tenure_ratio", "total_services")
 FLAGS = ("is_long_term", "has_premium_support", "is_autopay", "has_streaming")
+NUMBERS = (*MEASURES, *FLAGS)
 CATEGORIES = (*TEXT_ATTRIBUTES, "tenure_group")
 
 # From simplest to most intricate; of equally good models the earlier one wins.

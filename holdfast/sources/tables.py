@@ -1,6 +1,9 @@
 """Reading and writing Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from holdfast.errors import UnusableDataError
 from holdfast.operators.cleaning import clean_customers
@@ -28,11 +31,28 @@ def stored_customers(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, STORED_CUSTOMERS, "customer_id", UPDATE_ORDER)
 
 
-def read_customers(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned customer columns of a billing export, a loaded table or a table kept current by merges."""
+def read_customers(
+    spark: SparkSession, path: str, required: Sequence[str] = CUSTOMER_COLUMNS, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The cleaned customer columns of a billing export, a loaded table or a table kept current by merges.
+
+    Columns that are absent but not ``required`` are null, and the struct ``in_header`` then tells
+    which the table has. Those of the ``extra`` columns that it has are kept as they are.
+    """
     merged = stored_customers(spark, files.require(spark, path))
     customers = merged.read() if merged.exists() else spark.read.parquet(path)
-    absent = sorted(set(CUSTOMER_COLUMNS) - set(customers.columns))
-    if absent:
-        raise UnusableDataError(f"{path} lacks the customer columns {', '.join(absent)}")
-    return clean_customers(customers.selectExpr(*CUSTOMER_COLUMNS))
+    present = set(customers.columns)
+    if lacking := sorted(set(required) - present):
+        raise UnusableDataError(f"{path} lacks the customer columns {', '.join(lacking)}")
+    columns = [name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in CUSTOMER_TYPES.items()]
+    columns += [f"`{name}`" for name in sorted(present.intersection(extra) - set(CUSTOMER_COLUMNS))]
+    if not present.issuperset(CUSTOMER_COLUMNS):
+        columns.append(f"struct({', '.join(f'{name in present} AS {name}' for name in CUSTOMER_COLUMNS)}) AS in_header")
+    return clean_customers(customers.selectExpr(*columns))
+
+
+def require_numbers(table: DataFrame, *columns: str) -> None:
+    """Fail clearly unless the table has these columns, and has numbers in them."""
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    if unusable := [name for name in columns if name not in numeric]:
+        raise UnusableDataError(f"No numeric column {', '.join(unusable)}; choose from {', '.join(numeric)}")

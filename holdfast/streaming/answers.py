@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.models.ltv import LTV_FEATURES
+from holdfast.models.ltv import LtvFormula, with_value_features
 from holdfast.models.store import load_churn_model, load_ltv_model
 from holdfast.operators.answering import (
     answer_batches,
@@ -16,7 +16,7 @@ from holdfast.operators.answering import (
     model_and_formula_values,
     with_probability,
 )
-from holdfast.operators.api_calls import parse_calls, refused_calls
+from holdfast.operators.api_calls import parse_calls, refused_calls, with_outsized_calls
 from holdfast.operators.validation import failed_fields, is_valid, rejected_lists
 from holdfast.schema import API_CALLS, BATCHES, REQUESTS
 from holdfast.session import persisted
@@ -65,8 +65,9 @@ def stream_ltv_answers(
 ) -> StreamingQuery:
     """Answer valid requests as they arrive, with the model's total value beside the formula's future value."""
     ltv_model = load_ltv_model(spark, model)
-    posted = arriving(spark, requests, REQUESTS, pace)
-    needed = posted.select("request_id", "customer_id", *LTV_FEATURES, _whole_if_invalid().alias("rejected"))
+    posted = arriving(spark, requests, REQUESTS, pace).withColumn("rejected", _whole_if_invalid())
+    features = list(dict.fromkeys([*ltv_model.features, *LtvFormula.features]))
+    needed = with_value_features(posted, features).select("request_id", "customer_id", *features, "rejected")
 
     def deliver(increment: DataFrame, number: int) -> None:
         with persisted(increment):
@@ -112,7 +113,9 @@ def stream_call_answers(
     models = load_churn_model(spark, churn_model), load_ltv_model(spark, ltv_model)
 
     def deliver(increment: DataFrame, number: int) -> None:
-        with persisted(parse_calls(increment)) as parsed:
+        with persisted(parse_calls(increment)) as first_reading:
+            # Counting reads every partition, so that the cache is filled and the stream's state updated in one go.
+            parsed = with_outsized_calls(first_reading) if first_reading.count() else first_reading
             _append(answer_calls(parsed, *models), refused_calls(parsed), output, number)
 
     return start(first_deliveries(arriving(spark, calls, API_CALLS, pace), "call_id"), deliver, output, pace)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.customer_files import CustomerFiles
+from holdfast.operators.customer_files import CustomerFiles, set_malformed_aside
 from holdfast.operators.joins import lookup_join
 from holdfast.plans.ingestion import CustomerStore
 from holdfast.schema import CUSTOMER_TYPES, FILE_LINES, UPDATES, ddl
@@ -43,10 +43,11 @@ def stream_files(
         delivered = lines.where("line_no = 0").select("file_id")
         known = loaded_files.read(FILE_ID[source_format], before=number)
         customer_files = CustomerFiles(_without_repeated_files(lines, delivered, known), loose_headers)
+        records, malformed = set_malformed_aside(customer_files.parsed_lines().drop("in_header"))
         concurrently(
             spark,
-            lambda: customers.append(customer_files.records().drop("in_header"), number),
-            lambda: quarantine.append(customer_files.malformed_lines(), number),
+            lambda: customers.append(records, number),
+            lambda: quarantine.append(malformed, number),
             lambda: loaded_files.append(delivered, number),
         )
 

@@ -19,22 +19,22 @@ def r_squared(actual: pd.Series, predicted: pd.Series) -> float:
     return 1 - ((actual - predicted) ** 2).mean() / actual.var(ddof=0)
 
 
-def model_inputs(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
+def model_inputs(data_dir: str, fitted_on: pd.Index | slice = slice(None)) -> tuple[pd.DataFrame, pd.Series]:
     """The filled, scaled and one-hot encoded inputs of the labelled customers, and their labels, by id."""
     features = run_sql(f"FROM {shared_sql.featured(shared_sql.LABELLED)}", data_dir).to_pandas()
     features = features.set_index("customer_id")
     measures = features[list(MEASURES)].astype(float)
-    measures = measures.fillna(measures.median())
-    dummies = {}
+    measures = measures.fillna(measures.loc[fitted_on].median())
+    dummies = []
     for name in CATEGORIES:
         if name == "tenure_group":
             values, levels = features[name], ["6-12m", "12-24m", "24-48m", "48-72m"]
         else:
-            values = features[name].fillna(features[name].mode().min())
-            levels = sorted(set(values))[1:]
-        dummies |= {f"{name}_{level}": values == level for level in levels}
-    scaled = (measures - measures.mean()) / measures.std(ddof=0)
-    return pd.concat([scaled, features[list(FLAGS)], pd.DataFrame(dummies)], axis=1).astype(float), features.label
+            values = features[name].fillna(features[name].loc[fitted_on].mode().min())
+            levels = sorted(set(values.loc[fitted_on]))[1:]
+        dummies.append(pd.get_dummies(values.astype(pd.CategoricalDtype(levels)), prefix=name))
+    scaled = (measures - measures.loc[fitted_on].mean()) / measures.loc[fitted_on].std(ddof=0)
+    return pd.concat([scaled, features[list(FLAGS)], *dummies], axis=1).astype(float), features.label
 
 
 class LogisticProblem:
@@ -52,12 +52,29 @@ class LogisticProblem:
         losses = np.logaddexp(0, log_odds) - self._labels * log_odds
         return self._row_weights @ losses + (weights[1:] ** 2).sum() / 2
 
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """The slope of the objective along each weight."""
+        errors = 1 / (1 + np.exp(-(self._design @ weights))) - self._labels
+        return self._design.T @ (self._row_weights * errors) + self._penalized * weights
+
+    def improved(self, weights: np.ndarray) -> np.ndarray:
+        """The weights after one Newton step, solved by conjugate gradients so that any width will do."""
+        p = 1 / (1 + np.exp(-(self._design @ weights)))
+        curvature, residual = self._row_weights * p * (1 - p), -self.gradient(weights)
+        direction = residual
+        for _ in range(80):
+            bent = self._design.T @ (curvature * (self._design @ direction)) + self._penalized * direction
+            size = residual @ residual
+            step = size / (direction @ bent)
+            weights, residual = weights + step * direction, residual - step * bent
+            direction = residual + residual @ residual / size * direction
+        return weights
+
     def optimum(self) -> np.ndarray:
         """The best weights, by Newton's method."""
         weights = np.zeros(self._design.shape[1])
         for _ in range(15):
             p = 1 / (1 + np.exp(-self._design @ weights))
-            gradient = self._design.T @ (self._row_weights * (p - self._labels)) + self._penalized * weights
             hessian = (self._design.T * self._row_weights * p * (1 - p)) @ self._design + np.diag(self._penalized)
-            weights -= np.linalg.solve(hessian, gradient)
+            weights -= np.linalg.solve(hessian, self.gradient(weights))
         return weights

@@ -1,12 +1,16 @@
 """Parsing CSV lines, and numbering the lines of real files. The broken lines are made up for the tests."""
 
+import csv
 import random
 
 import pytest
 
-from holdfast.operators.customer_files import CustomerFiles
+from holdfast.operators.customer_files import CustomerFiles, set_malformed_aside
+from holdfast.plans.ingestion import ingest_files
 from holdfast.schema import FILE_LINES
 from holdfast.session import default_settings
+from holdfast.sources import text_lines
+from holdfast.sources.sinks import CsvSink
 from holdfast.sources.text_lines import read_lines
 from tests.builders import HEADER, by_key, csv_line, table
 
@@ -41,9 +45,8 @@ def test_random_lines_are_split_like_a_character_by_character_reader(spark):
     draw = random.Random(1)
     pieces = ['"', '"', '""', ",", ",", "a", " ", "😀", "\\", "NA"]
     lines = ["".join(draw.choices(pieces, k=draw.randint(1, 7))) for _ in range(3000)]
-    customer_files = one_file(spark, "gender,partner,contract", *lines)
-    records = by_key(customer_files.records(), "line_no")
-    malformed = by_key(customer_files.malformed_lines(), "line_no")
+    parsed = one_file(spark, "gender,partner,contract", *lines).parsed_lines()
+    records, malformed = (by_key(part, "line_no") for part in set_malformed_aside(parsed))
 
     assert len(records) + len(malformed) == len(lines) and len(records) > 500
     for number, line in enumerate(lines, start=1):
@@ -66,7 +69,7 @@ def test_header_names_must_match_exactly_unless_loose(spark):
 def test_lines_without_a_readable_header_are_quarantined(spark, header):
     customer_files = one_file(spark, header, "Male,No")
     assert customer_files.records().isEmpty()
-    assert customer_files.malformed_lines().collect() == [(1, 1, "Male,No", "no readable header")]
+    assert set_malformed_aside(customer_files.parsed_lines())[1].collect() == [(1, 1, "Male,No", "no readable header")]
 
 
 def test_null_tokens_can_be_chosen(spark):
@@ -84,3 +87,19 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
 
     read = sorted((row.file_id.rpartition("/")[2].replace("%20", " "), row.line_no, row.line) for row in rows)
     assert read == [(name, number, line) for name, lines in contents.items() for number, line in enumerate(lines)]
+
+
+def test_records_may_span_lines_splits_and_blocks(spark, tmp_path, output, monkeypatch):
+    draw, folder = random.Random(3), tmp_path / "exports"
+    pieces = ['"', ",", "\n", "\n", "\r", "\r\n", "\\", " ", "a", "é"]
+    rows = [tuple("".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(2)) for _ in range(600)]
+    CsvSink(str(folder)).replace(spark.createDataFrame(rows[:300], "gender string, partner string"))
+    with open(folder / "other.csv", "w", newline="", encoding="utf-8") as other:
+        csv.writer(other).writerows([("partner", "gender"), *(row[::-1] for row in rows[300:])])
+        other.write('"cut off\r\nlast,line\r\n')
+
+    monkeypatch.setattr(text_lines, "LINES_PER_BLOCK", 7)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        load = ingest_files(spark, str(folder), output, multiline=True)
+    assert sorted(load.rows.select("gender", "partner").collect()) == sorted([*rows, ("line", "last")])
+    assert spark.read.parquet(f"{output}/quarantine").select("line").collect() == [('"cut off',)]

@@ -10,7 +10,7 @@ from holdfast.models.store import load_ltv_model_or_formula
 from holdfast.plans import exploration, ingestion, retention, serving, valuation
 from holdfast.queries.data_folder import path
 from holdfast.queries.retention import REFRESHED_MATRIX_SQL
-from holdfast.schema import ATTRIBUTES, BATCHES, BILLING_EXPORT, MODEL_NODES, REQUESTS, UPDATES
+from holdfast.schema import ATTRIBUTES, BATCHES, BILLING_EXPORT, MODEL_NODES, MODEL_TERMS, REQUESTS, UPDATES
 from holdfast.sources.reports import read_report
 from holdfast.sources.tables import read_customers
 from tests.builders import HEADER, START, add_file, by_key, csv_line, customer, record, request, update
@@ -138,3 +138,43 @@ def test_new_updates_start_a_new_refresh(spark, small_data, tmp_path, output):
         matrix = retention.refresh_dashboard(spark, customers, updates, path(small_data, "churn_model"), output)
         counted.append(sum(cell.customers for cell in matrix.collect()))
     assert counted == [3, 2]
+
+
+def constant_model(log_odds: float, folder: Path) -> str:
+    term = {"term_no": 0, "feature": "intercept", "weight": log_odds, "center": 0.0, "spread": 1.0, "fill_value": 1.0}
+    return add_file([term], MODEL_TERMS, folder)
+
+
+def test_a_refresh_follows_a_restored_model_and_a_new_base(spark, tmp_path, output):
+    first = add_file([customer("a", tenure=40), customer("b", tenure=50)], BILLING_EXPORT, tmp_path / "first")
+    second = add_file([customer(name, tenure=40 + ord(name)) for name in "adef"], BILLING_EXPORT, tmp_path / "second")
+    updates = add_file([update(1, "c", day=1), update(2, "a", day=1, churn="Yes")], UPDATES, tmp_path / "updates")
+    no_updates = add_file([], UPDATES, tmp_path / "none")
+    calm, alarmed = constant_model(-3.0, tmp_path / "calm"), constant_model(3.0, tmp_path / "alarmed")
+
+    def counted(*inputs):
+        matrix = retention.refresh_dashboard(spark, *inputs, output)
+        return dict(matrix.where("customers > 0").groupBy("risk_level").sum("customers").collect())
+
+    assert counted(first, updates, calm) == {"Low Risk": 2}
+    assert counted(first, updates, alarmed) == {"High Risk": 2}
+    assert counted(first, updates, calm) == {"Low Risk": 2}
+    assert counted(second, no_updates, calm) == {"Low Risk": 4}
+
+
+def test_a_table_needs_only_id_tenure_and_charges_to_be_scored_and_valued(spark, tmp_path, output):
+    rows = [{"customer_id": str(tenure), "tenure": tenure, "monthly_charges": 10.0} for tenure in (6, 40, 50)]
+    bare = add_file(rows, "customer_id string, tenure int, monthly_charges double", tmp_path / "bare")
+    term = {"term_no": 1, "feature": "contract", "category": "?", "weight": 5, "center": 0, "spread": 1}
+    add_file([term | {"fill_value": 1}], MODEL_TERMS, tmp_path / "model")
+    assert sorted(retention.score_base(spark, bare, constant_model(0.0, tmp_path / "model"), output).collect()) == [
+        ("40", 0, 0, 0.5, "Medium Risk", 400, "Medium Value"),
+        ("50", 0, 0, 0.5, "Medium Risk", 500, "High Value"),
+        ("6", 0, 0, 0.5, "Medium Risk", 360, "Low Value"),
+    ]
+    valuation.value_customers(spark, bare, output, amount="tenure")
+    assert [segment["avg_ltv"] for segment in read_report(spark, output)["segments"]] == [6, 40, 50]
+    with pytest.raises(UnusableDataError, match="No numeric column margin"):
+        valuation.value_customers(spark, bare, output, amount="margin")
+    with pytest.raises(UnusableDataError, match="lacks the customer columns monthly_charges$"):
+        valuation.value_customers(spark, add_file(rows, "customer_id string, tenure int", tmp_path / "free"), output)

@@ -26,7 +26,7 @@ STATEMENTS = {
     exploration.churn_rate_by_category: exploration.CHURN_BY_CATEGORY_SQL,
     exploration.churn_correlations: exploration.CHURN_CORRELATIONS_SQL,
     exploration.charge_density_by_churn: exploration.CHARGE_DENSITY_SQL,
-    preparation.prepare_label_encoded_data: preparation.LABEL_ENCODED_SETS_SQL,
+    preparation.prepare_with_saved_state: preparation.PREPARED_UPDATES_SQL,
     preparation.impute_missing_values: preparation.IMPUTED_CUSTOMERS_SQL,
     preparation.customer_features: preparation.CUSTOMER_FEATURES_SQL,
     preparation.features_from_partial_files: preparation.FILE_FEATURES_SQL,
@@ -37,6 +37,7 @@ STATEMENTS = {
     preparation.apply_saved_scaler: preparation.SCALED_UPDATES_SQL,
     preparation.split_diagnostics: preparation.SPLIT_SIZES_SQL,
     valuation.value_and_segment_customers: valuation.VALUED_CUSTOMERS_SQL,
+    valuation.segment_on_chosen_amount: valuation.FUTURE_VALUE_SEGMENTS_SQL,
     valuation.ltv_from_customer_files: valuation.FILE_VALUES_SQL,
     valuation.ltv_averages_by_contract: valuation.VALUE_AVERAGES_SQL,
     valuation.ltv_segment_summary: valuation.SEGMENT_SUMMARY_SQL,
@@ -91,3 +92,9 @@ def test_run_reports_match_their_sql_and_have_one_creation_time_per_run(spark, o
     assert_same_rows(reports.drop("created_at"), run_sql(evaluation.RUN_REPORT_FIGURES_SQL, odd_data))
     times = reports.toPandas().groupby("run_id").created_at
     assert (times.nunique() == 1).all() and (times.count() == times.size()).all()
+
+
+def test_label_encoded_sets_match_their_sql_and_keep_the_sides_of_the_split(spark, odd_data):
+    sets = preparation.prepare_label_encoded_data(spark, odd_data)
+    assert_same_rows(sets.drop("side"), run_sql(preparation.LABEL_ENCODED_INPUTS_SQL, odd_data))
+    assert_same_rows(sets.select("customer_id", "label", "side"), preparation.stratified_split(spark, odd_data))

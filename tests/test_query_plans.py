@@ -8,11 +8,14 @@ from holdfast.models.preparation import Preparation
 from holdfast.operators import answering, scoring
 from holdfast.operators.api_calls import parse_calls
 from holdfast.operators.cleaning import labelled
+from holdfast.operators.joins import BROADCAST_SETTING, join_in_instalments
 from holdfast.operators.splitting import with_sides
 from holdfast.queries import data_folder, evaluation, explanation, preparation, retention, serving, valuation
 from holdfast.session import default_settings
+from holdfast.sources.merge_table import BUCKET_BYTES, MergeTable
 
 LARGEST_COMPILED_METHOD = 8000
+AS_PLANNED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def explained(df, capsys, mode="formatted") -> str:
@@ -52,7 +55,7 @@ def training_rows(spark, data_dir):
         (parsed_calls, 1),
         (serving.align_requests_to_model, 1),
         (retention.risk_value_matrix, 1),
-        (evaluation.backtest_saved_churn_model, 4),
+        (evaluation.backtest_saved_churn_model, 3),
     ],
 )
 def test_wide_work_is_compiled_and_shuffles_no_more_than_it_must(spark, small_data, capsys, query, shuffles):
@@ -69,3 +72,30 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_data,
     assert "ReadSchema: struct<tenure:int,contract:string,monthly_charges:double>" in histogram
     metrics = explained(evaluation.classification_metrics(spark, small_data), capsys)
     assert "In(churned, [0,1])" in metrics and "customer_id" not in metrics
+
+
+def test_exact_roc_auc_shuffles_the_scores_once(spark, small_data, capsys):
+    with default_settings(spark, AS_PLANNED):
+        plan = explained(evaluation.roc_auc(spark, small_data), capsys)
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput .*probability", plan, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize("merges", [1, 2])
+def test_reading_a_merged_table_is_one_join_that_shuffles_only_the_changes(spark, output, capsys, merges):
+    table = MergeTable(spark, output, "key bigint, version bigint, value string", "key", ["version"])
+    table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"), size=2 * BUCKET_BYTES)
+    for version in range(merges):
+        table.merge(spark.range(4998, 5001).selectExpr("id AS key", f"{version}L AS version", "'new' AS value"))
+    with default_settings(spark, AS_PLANNED):
+        plan = explained(table.read(), capsys)
+        assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (5001, 3)
+    assert re.findall(r"^\(\d+\) (Exchange|\w+Join)", plan, re.MULTILINE) == ["Exchange", "SortMergeJoin"]
+    assert "SelectedBucketsCount: 3 out of 3" in plan and "ENSURE_REQUIREMENTS" not in plan
+    assert not spark.catalog.listTables(pattern="holdfast_*")
+
+
+def test_a_large_fixed_table_is_not_shuffled_for_a_small_increment(spark, capsys):
+    with default_settings(spark, {**AS_PLANNED, BROADCAST_SETTING: "1000"}):
+        join = join_in_instalments(spark.range(5000).selectExpr("id", "-id AS value"), "id")
+        assert not re.search(r"^\(\d+\) Exchange", explained(join(spark.range(3)), capsys), re.MULTILINE)
+        assert [join(spark.range(size)).count() for size in (3, 300)] == [3, 300]
