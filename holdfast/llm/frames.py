@@ -1,6 +1,6 @@
 """DataFrame idioms that the corpus operators share.
 
-Operators decide on narrow tables and join only their verdicts to the documents. Such a table is
+Operators decide on narrow tables and join only the outcome to the documents. Such a table is
 broadcast if it measures small enough. Otherwise it is shuffled, and adaptive execution splits the
 partitions of hot keys.
 """
