@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.decontamination import decontaminate
@@ -11,7 +13,7 @@ from holdfast.llm.mixing import mix_sources
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.quality import drop_low_quality
 from holdfast.llm.queries import STANDARD_MIX, read
-from holdfast.session import materialize
+from holdfast.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where to write the mix; it must not exist yet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
