@@ -10,6 +10,8 @@ from holdfast.operators.ranking import numbered
 
 # A weight for each source by name, or weights that the sources take in turn.
 Weights = Mapping[str | None, float] | Sequence[float]
+# A source is drawn again, so many times at most, if chance leaves it further than this share from its target.
+DRAWS, TOLERANCE = 16, 0.03
 
 
 def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_rate: float = 2.0, seed: int = 0) -> DataFrame:
@@ -23,22 +25,23 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_rate: f
     Null is a source like any other. A sequence of weights is dealt out again and again over the
     sources in code point order, null last; a source that a mapping leaves out weighs nothing. A
     source without tokens is not taken. The draw is a hash of ``seed``, id and text, so reruns and
-    repeated rows agree.
+    repeated rows agree. Only a small source can miss its target by much: it then gets the first of
+    a few further draws that comes near, or else the nearest.
     """
-    rated, name = attach(docs, _source_targets(docs, weights, budget, max_rate), source=F.col("source"))
+    rated, name = attach(docs, _source_plans(docs, weights, budget, max_rate, seed), source=F.col("source"))
     source = F.col(name)
     added = {"size": _size(), "source_size": source["source_size"], "target": source["target"]}
-    return rated.withColumns({**added, "copies": _copies(source, seed)}).drop(name)
+    return rated.withColumns({**added, "copies": _copies(_hash(seed), source["rate"], source["draw_no"])}).drop(name)
 
 
 def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_rate: float = 2.0, seed: int = 0
 ) -> DataFrame:
     """Emit every document as often as :func:`plan_mix` decides, numbered from 0 in ``copy_no``."""
-    rated, name = attach(docs, _source_targets(docs, weights, budget, max_rate), source=F.col("source"))
+    rated, name = attach(docs, _source_plans(docs, weights, budget, max_rate, seed), source=F.col("source"))
     position, filler = spare_name(rated, "position"), spare_name(rated, "filler")
-    copies = F.posexplode(F.array_repeat(F.lit(True), _copies(F.col(name), seed).cast("int")))
-    repeated = rated.select("*", copies.alias(position, filler))
+    copies = _copies(_hash(seed), F.col(name)["rate"], F.col(name)["draw_no"]).cast("int")
+    repeated = rated.select("*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias(position, filler))
     return repeated.withColumn("copy_no", F.col(position)).drop(name, position, filler)
 
 
@@ -46,14 +49,29 @@ def _size() -> Column:
     return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def _copies(source: Column, seed: int) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-    return F.floor(source["rate"]) + (draw < source["rate"] % 1).cast("long")
+def _hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-def _source_targets(docs: DataFrame, weights: Weights, budget: float, max_rate: float) -> Stored:
+def _copies(document_hash: Column, rate: Column, draw_no: Column) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64(document_hash, draw_no.cast("long")), 11) / 2.0**53
+    return F.floor(rate) + (uniform < rate % 1).cast("long")
+
+
+def _source_plans(docs: DataFrame, weights: Weights, budget: float, max_rate: float, seed: int) -> Stored:
+    """Each source with its size, target and rate, and the number of the draw that it takes."""
+    sized = store(docs.select("source", _size().alias("size"), _hash(seed).alias("hash")), "document-sizes").rows
+    rated, name = attach(sized, _source_rates(sized, weights, budget, max_rate), source=F.col("source"))
+    rate, target = F.col(name)["rate"], F.col(name)["target"]
+    taken = F.array([F.sum(F.col("size") * _copies(F.col("hash"), rate, F.lit(no))) for no in range(DRAWS)])
+    misses = F.transform("taken", lambda words: F.greatest(F.abs(words - target), TOLERANCE * target))
+    draw_no = F.array_position(misses, F.array_min(misses)) - 1
+    return store(rated.groupBy(name).agg(taken.alias("taken")).select(f"{name}.*", draw_no.alias("draw_no")), "sources")
+
+
+def _source_rates(sized: DataFrame, weights: Weights, budget: float, max_rate: float) -> Stored:
     """One row for each source. There may be any number of them, so only their totals are collected."""
-    sizes = store(docs.groupBy("source").agg(F.sum(_size()).alias("source_size")), "source-sizes").rows
+    sizes = store(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes").rows
     sources = _weighted(sizes, weights).withColumn("ceiling", F.col("source_size") * float(max_rate))
     target = F.least("ceiling", F.col("weight") * _tokens_per_weight(sources, budget))
     rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(float(max_rate)))

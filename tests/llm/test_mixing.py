@@ -21,7 +21,7 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark, as_at_scale):
     for source, target in targets.items():
         own = [row for row in planned if row["source"] == source]
         assert sum(row["size"] for row in own) == own[0]["source_size"]
-        assert sum(row["size"] * row["copies"] for row in own) == pytest.approx(target, rel=0.04)
+        assert sum(row["size"] * row["copies"] for row in own) == pytest.approx(target, rel=0.03)
         assert all(abs(row["copies"] - target / max(row["source_size"], 1)) < 1 for row in own)
 
 

@@ -84,6 +84,8 @@ def test_source_mix_takes_half_as_much_again(spark, medium_data):
     total = sum(row.size for row in rows)
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(1.5 * total)
     assert sum(row.taken for row in rows) == pytest.approx(1.5 * total, rel=0.05)
+    for source, target in {(row.source, row.target) for row in rows}:
+        assert sum(row.taken for row in rows if row.source == source) == pytest.approx(target, rel=0.05)
     assert all(row.taken <= 2 * row.size for row in rows)
 
 
