@@ -31,12 +31,15 @@ _NEVER_SHOWN = frozenset("audio button canvas datalist object select svg templat
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that name furniture or the article.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup"
-    r"|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?:ads?|advert\w*|aside|banner|breadcrumbs?"
+    r"|colophon|comments?|complementary|consent|contentinfo|cookies?|copyright|footer|gdpr|masthead|menu|modal|nav"
+    r"|navbar|navigation|newsletter|notice|pagination|popup|promo|rail|related|replies|reply|share|sidebar|social"
+    r"|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:site|page|top)[-_]?)?(?:header|bar)(?!\S)")
 _ARTICLE_NAME = re.compile(r"(?<!\S)(?:article|main|main[-_]?content)(?!\S)")
+# An unmarked line is a menu if more than this share of it lies in links.
+_MENU_LINK_SHARE = 0.6
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
@@ -45,13 +48,15 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     Character references are decoded and white space becomes single spaces. Unclosed elements end
     with their parent, and stray end tags are ignored.
     """
-    lines, pieces = [], []
+    lines, pieces, linked = [], [], []
     stack, open_counts, zone = [("", UNMARKED)], Counter(), UNMARKED
 
     def end_line() -> None:
         if text := " ".join("".join(pieces).split()):
-            lines.append((text, zone))
+            is_menu = zone == UNMARKED and len("".join(linked)) > _MENU_LINK_SHARE * (len(text) - text.count(" "))
+            lines.append((text, FURNITURE if is_menu else zone))
         pieces.clear()
+        linked.clear()
 
     def close(name: str) -> None:
         while open_counts[name]:
@@ -60,7 +65,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             if closed == name:
                 break
 
-    parts = [None] * 4 + _MARKUP.split(html.removeprefix("﻿"))
+    parts = [None] * 4 + _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         if tag:
             tag = tag.lower()
@@ -71,7 +76,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
                 pieces.append(" ")
             elif closing:
                 close(tag)
-            elif tag not in _VOID and (is_block or not attributes.endswith("/")):
+            elif tag not in _VOID and not (tag in _NEVER_SHOWN and attributes.endswith("/")):
                 if is_block:
                     close("p")
                 if tag in _ENDED_BY_SIBLING and stack[-1][0] == tag:
@@ -81,12 +86,14 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             zone = stack[-1][1]
         if text and zone != HIDDEN:
             pieces.append(_decoded(text) if "&" in text else text)
+            if zone == UNMARKED and open_counts["a"]:
+                linked += pieces[-1].split()
     end_line()
     return lines
 
 
 def _decoded(text: str) -> str:
-    return unescape(re.sub("&#0+(?=[0-9])", "&#", _HUGE_REFERENCE.sub("�", text)))
+    return unescape(re.sub("&#0+(?=[0-9])", "&#", _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
 
 
 def _zone(tag: str, attributes: str, parent: int, in_form: bool) -> int:

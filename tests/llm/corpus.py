@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Names that the operators use inside, and names that need quoting.
 CLASHING_COLUMNS = ["attached", "WANTED", "computed", "digest", "node", "leader", "position", "key", "a.b", "c d"]
+CLASHING_COLUMNS += ["content", "hash", "spans", "variant", "views", "words", "page", "root", "rate"]
+# Names of results, which take the place of such columns.
+REPLACED_COLUMNS = ["kept", "class_id", "n_words", "clean_text", "size", "copy_no", "kept_bytes", "personal_data"]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -54,7 +57,7 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
 
 
 def with_clashes(df: DataFrame) -> DataFrame:
-    return df.select("*", *(F.lit(name).alias(name) for name in CLASHING_COLUMNS))
+    return df.select("*", *(F.lit(name).alias(name) for name in CLASHING_COLUMNS + REPLACED_COLUMNS))
 
 
 def collected(df: DataFrame) -> list[dict]:

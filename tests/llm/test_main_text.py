@@ -43,14 +43,16 @@ def test_alignment_is_a_longest_common_subsequence(one, other):
     ("html", "lines"),
     [
         ("<title>t</title><script>a='</p><p>'</script><style>p{}</style>x<!-- <p> -->y", [("xy", UNMARKED)]),
-        ("<P title='a>b'>a &amp;lt; &#x42;&eacute;\n <b>c</b>d<br>e<p>1 < 2", [("a &lt; Bé cd e", 0), ("1 < 2", 0)]),
-        ("<header>a</header><article><header><h1>b</h1></header></span>c", [("a", FURNITURE), ("b", 1), ("c", 1)]),
+        ("<P title='a>b'>a &amp;lt; &#x42;&eacute;\n <b>c</b>d<br>e", [("a &lt; Bé cd e", UNMARKED)]),
+        ("<p>1 < 2<p>3", [("1 < 2", UNMARKED), ("3", UNMARKED)]),
+        ("<header>a</header><article></span><header><h1>b</h1></header>", [("a", FURNITURE), ("b", ARTICLE)]),
         ("<p class=notice>a<p>b<span class=share>c</span><i hidden>d</i>e", [("a", FURNITURE), ("be", UNMARKED)]),
         ("<div class=has-sidebar><form>a<main>b</main></form></div>", [("a", FURNITURE), ("b", ARTICLE)]),
-        (f"&#{'9' * 5000};a<script>cut off", [("�a", UNMARKED)]),
+        ("<p><a href=/>Home</a> | <a>About</a><p>See <a>it</a>", [("Home | About", FURNITURE), ("See it", UNMARKED)]),
+        (f"&#{'9' * 5000};a<script>cut off", [("\N{REPLACEMENT CHARACTER}a", UNMARKED)]),
         ("<div>" * 20_000 + "deep" + "<a href='" * 20_000, [("deep", UNMARKED)]),
     ],
-    ids=["unseen", "references", "headers", "inline", "wrappers", "broken", "deep"],
+    ids=["unseen", "references", "signs", "headers", "inline", "wrappers", "menus", "broken", "deep"],
 )
 def test_lines_of_a_page(html, lines):
     assert page_lines(html) == lines
