@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.numbers import finite
 from holdfast.operators.customer_files import CustomerFiles
 from holdfast.operators.lifetime_value import (
     AMOUNTS,
@@ -31,14 +32,14 @@ def value_customers(
     """
     valued = with_lifetime_value(read_customers(spark, customers, VALUE_COLUMNS, [amount]))
     require_numbers(valued, amount)
-    chosen = f"`{amount}`"
-    valued = valued.selectExpr("*", f"double({chosen}) AS chosen_amount")
+    chosen = finite(f"double(`{amount}`)")
+    valued = valued.withColumn("chosen_amount", chosen)
     cuts = (approximate_segment_cuts if approximate else segment_cuts)(valued, "chosen_amount")
     columns = ("historical_ltv", "expected_total_tenure", "remaining_tenure", "predicted_ltv", "total_ltv")
-    columns += (chosen,) * (amount not in columns)
+    columns += () if amount in columns else (f"`{amount}`",)
     segmented = with_segments(valued, cuts, "chosen_amount").select("customer_id", *columns, "ltv_segment")
     stored = save_table(segmented, f"{output}/customers")
-    amounts = stored.selectExpr(f"double({chosen}) AS total_ltv")
+    amounts = stored.select(chosen.alias("total_ltv"))
     (averages,), segments, _ = concurrently(
         spark,
         lambda: report_rows(stored.selectExpr(*(f"avg({name}) AS {name}" for name in AMOUNTS))),
