@@ -17,7 +17,7 @@ from holdfast.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects."""
+    """Drop the documents that the co-trained classifier rejects as poor or toxic."""
     return drop_low_quality(docs, read(spark, sf_dir, "labels"))
 
 

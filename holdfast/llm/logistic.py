@@ -10,6 +10,11 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 
 
+def log_loss(scores: np.ndarray | float, targets: np.ndarray, counts: np.ndarray | float = 1.0) -> float:
+    """The negative log-likelihood of ``targets`` under the log-odds ``scores``."""
+    return np.sum(counts * (np.logaddexp(0, scores) - targets * scores))
+
+
 def fit_logistic(
     design, targets: np.ndarray, penalty: float, counts: np.ndarray | float = 1.0, iterations: int = 100
 ) -> np.ndarray:
@@ -20,7 +25,7 @@ def fit_logistic(
     """
 
     def loss(weights: np.ndarray, scores: np.ndarray) -> float:
-        return np.sum(counts * (np.logaddexp(0, scores) - targets * scores)) + penalty * (weights @ weights) / 2
+        return log_loss(scores, targets, counts) + penalty * (weights @ weights) / 2
 
     scores = np.zeros(len(targets))
     gradient = counts * (0.5 - targets) @ design

@@ -3,6 +3,9 @@
 One classifier reads the text and another the metadata of the page. In each exchange both score
 every unlabelled document, and each hands some of the labels that it is confident of to the other.
 In the end their calibrated scores are combined on held-out labels.
+
+Abusive text can be well written. Where the labels also say what is toxic, that is learnt in the
+same way from the same views, and a document must pass on both counts.
 """
 
 from collections.abc import Sequence
@@ -15,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import attach, computed_once, store
-from holdfast.llm.logistic import fit_logistic, sigmoid
+from holdfast.llm.logistic import fit_logistic, log_loss, sigmoid
 from holdfast.llm.quality_views import VIEWS, ViewClassifier, document_views, smoothed
 
-_SCORES = ("text_score", "metadata_score", "quality_score")
-_SCORES_TYPE = ", ".join(f"{name} double" for name in _SCORES)
+_COMBINED = "combined"
+_OPINIONS = (*VIEWS, _COMBINED)
+_OPINIONS_TYPE = f"struct<{', '.join(f'{name}: double' for name in _OPINIONS)}>"
 _HELD_OUT_EVERY = 4
+# The evidence that a model of mere noise reaches about once in a thousand times.
+_MIN_EVIDENCE = np.log(1000)
 
 
 @dataclass(frozen=True)
@@ -28,6 +34,8 @@ class CoTrainingSettings:
     """Fits see at most ``max_labelled`` labelled documents, and ``pseudo_labels`` more for each view and exchange."""
 
     label: str = "quality"
+    # The column that marks toxic documents. If it is None or the labels lack it, only quality decides.
+    toxic_label: str | None = "toxic"
     metadata_columns: Sequence[str] = ("source", "lang")
     max_labelled: int = 8000
     exchanges: int = 3
@@ -35,73 +43,113 @@ class CoTrainingSettings:
     # The calibrated probability from which a label is handed over, and what it weighs against a true one.
     confidence: float = 0.95
     pseudo_weight: float = 0.5
+    # A document is kept from this probability of good quality on, and below this one of being toxic.
     threshold: float = 0.5
+    toxic_threshold: float = 0.5
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """The calibrated classifier of each view, and the intercept and weights that combine their log-odds."""
+class CoTrainedModel:
+    """The calibrated classifier of each view, and the intercept and weights that combine their log-odds.
+
+    ``evidence`` is the log of how much likelier it makes the held-out labels than their base rate does.
+    """
 
     classifiers: dict[str, ViewClassifier]
     blend: np.ndarray
+    evidence: float
 
-    def scores(self, views: Column) -> Column:
-        """The probability of good quality by the text, by the metadata, and by both; 0 without words."""
-
-        def score(column: pa.Array) -> pa.Array:
-            odds = _log_odds(self.classifiers, column)
-            has_words = column.field("has_words").to_numpy(zero_copy_only=False)
-            scores = sigmoid(np.vstack([odds[1:], self.blend @ odds])) * has_words
-            return pa.StructArray.from_arrays(list(scores), _SCORES)
-
-        return F.arrow_udf(score, _SCORES_TYPE)(views)
+    def opinions(self, views: pa.StructArray) -> pa.StructArray:
+        """The probability of label 1 by the text, by the metadata, and by both; 0 without words."""
+        odds = _log_odds(self.classifiers, views)
+        has_words = views.field("has_words").to_numpy(zero_copy_only=False)
+        probabilities = sigmoid(np.vstack([odds[1:], self.blend @ odds])) * has_words
+        return pa.StructArray.from_arrays(list(probabilities), _OPINIONS)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()) -> DataFrame:
-    """Learn from ``labels`` (``doc_id`` and a column of 0 and 1), and score every document.
-
-    Adds ``text_score``, ``metadata_score``, ``quality_score`` and ``kept``. A text without words,
-    null included, scores 0. Null metadata is a value of its own. Labels that are null, neither 0
-    nor 1, or at odds for one id are ignored. With fewer than two labelled documents of either class
-    nothing can be learnt: scores are null and everything is kept. Repeated rows count once in
-    training and get the same scores.
+    """Learn from ``labels`` (``doc_id`` and one or two columns of 0 and 1), and score every document.
+
+    Adds ``quality_score`` with the ``text_score`` and ``metadata_score`` behind it, ``toxic_score``
+    and ``kept``. A text without words, null included, scores 0. Null metadata is a value of its
+    own. Labels that are null, neither 0 nor 1, or at odds for one id are ignored. Nothing can be
+    learnt from a column with fewer than two documents of either class: its scores are null and
+    reject nothing. So it is with a model of toxicity that does not clearly beat chance on held-out
+    labels. Repeated rows count once in training and get the same scores.
     """
-    scored, name = _scored(docs, labels, settings)
-    added = {score: F.col(name)[score] for score in _SCORES}
-    return scored.withColumns({**added, "kept": _is_kept(F.col(name), settings)}).drop(name)
+    scored, name, added = _scored(docs, labels, settings)
+    return scored.withColumns(added).drop(name)
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()
 ) -> DataFrame:
     """The documents that :func:`score_quality` keeps."""
-    scored, name = _scored(docs, labels, settings)
-    return scored.where(_is_kept(F.col(name), settings)).drop(name)
+    scored, name, added = _scored(docs, labels, settings)
+    return scored.where(added["kept"]).drop(name)
 
 
-def _is_kept(scores: Column, settings: CoTrainingSettings) -> Column:
-    return F.coalesce(scores["quality_score"] >= settings.threshold, F.lit(True))
+def _scored(
+    docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings
+) -> tuple[DataFrame, str, dict[str, Column]]:
+    """The documents with all opinions under a spare name, that name, and the results that follow from them."""
+    models = co_train(docs, labels, settings)
+    views = document_views(settings.metadata_columns)
+    scored, name = computed_once(docs, _opinions(models, views) if models else F.lit(None))
 
+    def score(target: str, opinion: str = _COMBINED) -> Column:
+        return F.col(name)[target][opinion] if target in models else F.lit(None).cast("double")
 
-def _scored(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings) -> tuple[DataFrame, str]:
-    model = co_train(docs, labels, settings)
-    views = document_views(settings.metadata_columns)
-    return computed_once(docs, model.scores(views) if model else F.lit(None).cast(f"struct<{_SCORES_TYPE}>"))
+    rejected = (score("quality") < settings.threshold) | (score("toxic") >= settings.toxic_threshold)
+    added = {f"{view}_score": score("quality", view) for view in VIEWS}
+    added |= {"quality_score": score("quality"), "toxic_score": score("toxic"), "kept": ~rejected.eqNullSafe(True)}
+    return scored, name, added
+
+
+def _opinions(models: dict[str, CoTrainedModel], views: Column) -> Column:
+    """A struct with the opinions of each model."""
+
+    def score(column: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([model.opinions(column) for model in models.values()], list(models))
+
+    return F.arrow_udf(score, ", ".join(f"{target} {_OPINIONS_TYPE}" for target in models))(views)
 
 
 def co_train(
     docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()
-) -> QualityModel | None:
-    """Train the model, if the labels allow it. The texts are read once; exchanges scan only the stored views."""
-    label = F.col(settings.label)
-    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
-    agreed = usable.groupBy("doc_id").agg(F.avg(label).alias("label"))
+) -> dict[str, CoTrainedModel]:
+    """The models of ``quality`` and ``toxic``, as far as the labels allow them.
+
+    The texts are read once; exchanges scan only the stored views.
+    """
+    targets = {"quality": settings.label}
+    if settings.toxic_label in labels.columns:
+        targets["toxic"] = settings.toxic_label
+    by_id = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
+    agreed = by_id.agg(*(_unanimous(F.col(column)).alias(target) for target, column in targets.items()))
     described = docs.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("key"), document_views(settings.metadata_columns).alias("views")
     )
-    marked, name = attach(described, store(agreed.where("label IN (0, 1)"), "labels"), doc_id=F.col("doc_id"))
-    examples = store(marked.select("key", f"{name}.label", "views"), "document-views").rows.where("views.has_words")
-
+    marked, name = attach(described, store(agreed, "labels"), doc_id=F.col("doc_id"))
+    stored = store(marked.select("key", "views", *(f"{name}.{target}" for target in targets)), "document-views")
+    examples = stored.rows.where("views.has_words")
+    models = {
+        target: _exchange_labels(examples.select("key", F.col(target).alias("label"), "views"), settings)
+        for target in targets
+    }
+    if models.get("toxic") and models["toxic"].evidence < _MIN_EVIDENCE:
+        del models["toxic"]
+    return {target: model for target, model in models.items() if model}
+
+
+def _unanimous(label: Column) -> Column:
+    """The 0 or 1 on which all such labels of a group agree, or else null."""
+    mean = F.avg(F.when(label.isin(0, 1), label))
+    return F.when(mean.isin(0, 1), mean)
+
+
+def _exchange_labels(examples: DataFrame, settings: CoTrainingSettings) -> CoTrainedModel | None:
+    """Co-train on ``key``, ``label`` and ``views``, where the label is null for the unlabelled."""
     labelled = _labelled_sample(examples.where("label IS NOT NULL"), settings.max_labelled)
     classes = [np.flatnonzero(labelled["label"].to_numpy() == value) for value in (0, 1)]
     if min(map(len, classes)) < 2:
@@ -132,11 +180,11 @@ def _labelled_sample(labelled: DataFrame, limit: int) -> pa.Table:
 
 
 def _confident_sample(
-    pool: DataFrame, model: QualityModel, quotas: list[int], seed: int, confidence: float
+    pool: DataFrame, model: CoTrainedModel, quotas: list[int], seed: int, confidence: float
 ) -> pa.Table:
     """Score the whole pool, and draw for each view and class about its quota of what the view is sure of."""
-    scored, name = computed_once(pool, model.scores(F.col("views")))
-    opinions = scored.select("key", *(F.col(name)[f"{view}_score"].alias(view) for view in VIEWS))
+    scored, name = computed_once(pool, _opinions({"label": model}, F.col("views")))
+    opinions = scored.select("key", *(F.col(name)["label"][view].alias(view) for view in VIEWS))
     sure = opinions.unpivot("key", list(VIEWS), "teacher", "score").where(f"greatest(score, 1 - score) >= {confidence}")
     votes = store(sure.selectExpr("key", "teacher", "round(score) AS label"), "confident-labels").rows
     totals = F.broadcast(votes.groupBy("teacher", "label").count())
@@ -150,7 +198,7 @@ def _confident_sample(
 
 def _fit(
     training: pa.Table, lessons: dict[str, pa.Table], held_out: pa.Table, settings: CoTrainingSettings
-) -> QualityModel:
+) -> CoTrainedModel:
     """Fit each view to the true labels and to those it was handed, then calibrate and combine them."""
     held_views, held_labels = held_out["views"].combine_chunks(), held_out["label"].to_numpy()
     classifiers = {}
@@ -160,7 +208,10 @@ def _fit(
         own_view = examples["views"].combine_chunks().field(view)
         fitted = ViewClassifier.fit(own_view, examples["label"].to_numpy(), counts)
         classifiers[view] = fitted.calibrated(held_views.field(view), held_labels)
-    return QualityModel(classifiers, fit_logistic(_log_odds(classifiers, held_views).T, smoothed(held_labels), 1.0))
+    odds = _log_odds(classifiers, held_views)
+    blend = fit_logistic(odds.T, smoothed(held_labels), 1.0)
+    base_odds = np.log(held_labels.mean() / (1 - held_labels.mean()))
+    return CoTrainedModel(classifiers, blend, log_loss(base_odds, held_labels) - log_loss(blend @ odds, held_labels))
 
 
 def _log_odds(classifiers: dict[str, ViewClassifier], views: pa.StructArray) -> np.ndarray:

@@ -19,7 +19,10 @@ from holdfast.llm.logistic import fit_logistic
 from holdfast.llm.text import Texts, spaced_words, text_blocks, text_bytes
 
 VIEWS = ("text", "metadata")
-_TAG_BITS = 15
+# A tag has 32 bits. Its first bits choose a weight that it shares with other tags, unless it is a cue.
+_SHARED_BITS = 15
+# The most cues that a classifier has, and the value of one that is present. It is large, to be spared by the penalty.
+_MAX_CUES, _CUE_VALUE = 4096, 10.0
 # Kinds of character. All other ASCII characters are symbols, and bytes beyond ASCII count as lower-case letters.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-", "!?")
 _KIND_OF_BYTE = bytes(
@@ -38,20 +41,20 @@ def document_views(metadata_columns: Sequence[str]) -> Column:
             raw, spaced = Texts(texts[rows]), Texts([spaced_words(text) for text in texts[rows]])
             starts, ends = spaced.tokens()
             words, counts = spaced.hashes(starts, ends), spaced.count(starts)
-            content = _view(*_distinct(words, counts, _TAG_BITS), [_kind_pairs(raw), *_repetition(words, counts)])
+            content = _view(*_distinct(words, counts, 32), [_kind_pairs(raw), *_repetition(words, counts)])
             origin = tags[rows].flatten().to_numpy(), np.full(len(counts), len(metadata_columns))
             metadata = _view(*origin, _outline(raw, counts))
             parts.append(pa.StructArray.from_arrays([pa.array(counts > 0), content, metadata], ["has_words", *VIEWS]))
         return pa.concat_arrays(parts)
 
-    tags = F.array(*(F.pmod(F.hash(F.lit(name), name), F.lit(2**_TAG_BITS)) for name in metadata_columns))
+    tags = F.array(*(F.hash(F.lit(name), name) for name in metadata_columns))
     described = F.arrow_udf(describe, f"has_words boolean, text {view}, metadata {view}")
     return described(text_bytes(), tags.cast("array<int>"))
 
 
 def _view(tags: np.ndarray, tag_counts: np.ndarray, measures: list[np.ndarray]) -> pa.Array:
     matrix = np.column_stack(measures).astype(np.float16)
-    columns = to_binary(tags.astype(np.uint16), tag_counts), to_binary(matrix, np.ones(len(matrix), int))
+    columns = to_binary(tags.astype(np.uint32), tag_counts), to_binary(matrix, np.ones(len(matrix), int))
     return pa.StructArray.from_arrays(columns, ["tags", "measures"])
 
 
@@ -97,30 +100,36 @@ def _outline(texts: Texts, word_counts: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class _Design:
-    """Dense columns, followed by one sparse column for each tag. It multiplies like a matrix."""
+    """Dense columns, followed by ``width`` sparse ones that are listed by entry. It multiplies like a matrix."""
 
     dense: np.ndarray
     row: np.ndarray
-    tag: np.ndarray
-    scale: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    width: int
     __array_ufunc__ = None
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
         of_measures, of_tags = np.split(weights, [self.dense.shape[1]])
-        return self.dense @ of_measures + self.scale * np.bincount(self.row, of_tags[self.tag], len(self.scale))
+        return self.dense @ of_measures + np.bincount(self.row, of_tags[self.column] * self.value, len(self.dense))
 
     def __rmatmul__(self, errors: np.ndarray) -> np.ndarray:
-        of_tags = np.bincount(self.tag, (errors * self.scale)[self.row], 2**_TAG_BITS)
+        of_tags = np.bincount(self.column, errors[self.row] * self.value, self.width)
         return np.concatenate([errors @ self.dense, of_tags])
 
 
 @dataclass(frozen=True)
 class ViewClassifier:
-    """Logistic regression on the tags and on the measures, whose effect may bend at three ``knots``."""
+    """Logistic regression on the tags and on the measures, whose effect may bend at three ``knots``.
+
+    An ordinary tag counts for less in a longer document. The ``cues`` are tags that tell a class on
+    their own, as an insult does; each has its own weight, whatever the document's length.
+    """
 
     center: np.ndarray
     spread: np.ndarray
     knots: np.ndarray
+    cues: np.ndarray
     weights: np.ndarray | None = None
 
     @classmethod
@@ -128,7 +137,8 @@ class ViewClassifier:
         """Fit to examples that each weigh as much as ``counts`` says."""
         measures = _measures(view)
         center, spread = measures.mean(axis=0), measures.std(axis=0) + 0.05
-        unfitted = cls(center, spread, np.quantile((measures - center) / spread, [0.05, 0.5, 0.95], axis=0))
+        knots = np.quantile((measures - center) / spread, [0.05, 0.5, 0.95], axis=0)
+        unfitted = cls(center, spread, knots, _cues(view, labels))
         return replace(unfitted, weights=fit_logistic(unfitted._design(view), labels, 1.0, counts, iterations=60))
 
     def calibrated(self, view: pa.StructArray, labels: np.ndarray) -> "ViewClassifier":
@@ -147,8 +157,28 @@ class ViewClassifier:
         measures = (_measures(view) - self.center) / self.spread
         bends = (np.maximum(measures - knot, 0) for knot in self.knots)
         dense = np.column_stack([np.ones(len(view)), measures, *bends])
-        tags, counts = from_binary(view.field("tags"), np.uint16)
-        return _Design(dense, owners(counts), tags.astype(np.intp), np.maximum(counts, 1) ** -0.5)
+        tags, counts = from_binary(view.field("tags"), np.uint32)
+        column = (tags >> 32 - _SHARED_BITS).astype(np.intp)
+        value = np.repeat(np.maximum(counts, 1).astype(np.float32) ** -0.5, counts)
+        near_cue = np.zeros(2**_SHARED_BITS, bool)
+        near_cue[self.cues >> 32 - _SHARED_BITS] = True
+        found = np.flatnonzero(near_cue[column])
+        found = found[np.isin(tags[found], self.cues)]
+        column[found], value[found] = 2**_SHARED_BITS + np.searchsorted(self.cues, tags[found]), _CUE_VALUE
+        return _Design(dense, owners(counts), column, value, 2**_SHARED_BITS + len(self.cues))
+
+
+def _cues(view: pa.StructArray, labels: np.ndarray) -> np.ndarray:
+    """The tags that occur mostly in the rarer class, more so than chance would allow any of them to; ascending."""
+    tags, counts = from_binary(view.field("tags"), np.uint32)
+    in_rarer = np.repeat(labels == (labels.mean() < 0.5), counts)
+    candidates, hits = np.unique(tags[in_rarer], return_counts=True)
+    candidates, hits, ordered = candidates[hits > 1], hits[hits > 1], np.sort(tags)
+    holders = np.searchsorted(ordered, candidates, "right") - np.searchsorted(ordered, candidates)
+    share, misses = (in_rarer.sum() + 1) / (len(tags) + 2), holders - hits
+    evidence = hits * np.log(hits / holders / share) + misses * np.log(np.maximum(misses, 1) / holders / (1 - share))
+    telling = np.flatnonzero((hits > np.maximum(3 * misses, share * holders)) & (evidence > np.log(len(hits) + 1)))
+    return np.sort(candidates[telling[np.argsort(-evidence[telling], kind="stable")[:_MAX_CUES]]])
 
 
 def smoothed(labels: np.ndarray) -> np.ndarray:

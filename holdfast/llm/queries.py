@@ -45,9 +45,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each document is of good quality, overall and by each view."""
+    """The probability that each document is of good quality, overall and by each view, and that it is toxic."""
     scored = score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
-    return scored.select("doc_id", "quality_score", "kept", "text_score", "metadata_score")
+    return scored.select("doc_id", "quality_score", "kept", "text_score", "metadata_score", "toxic_score")
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from holdfast.llm import quality
 from holdfast.llm.logistic import fit_logistic, sigmoid
-from holdfast.llm.quality import CoTrainingSettings, score_quality
+from holdfast.llm.quality import CoTrainingSettings, drop_low_quality, score_quality
 from holdfast.llm.queries import read
 from holdfast.session import small_table
 from tests.llm.corpus import collected, documents, odd_documents, prose, words
@@ -22,8 +22,23 @@ def test_scores_are_accurate_and_calibrated_on_held_out_labels(spark, medium_dat
     labels = read(spark, medium_data, "labels")
     scored = score_quality(read(spark, medium_data, "documents"), labels.where("doc_id % 3 > 0"))
     held_out = scored.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
-    assert (held_out.kept == (held_out.quality == 1)).mean() >= 0.96
+    assert ((held_out.quality_score >= 0.5) == (held_out.quality == 1)).mean() >= 0.96
     assert ((held_out.quality_score - held_out.quality) ** 2).mean() < 0.03
+    assert (held_out.kept == ((held_out.quality_score >= 0.5) & (held_out.toxic_score < 0.5))).all()
+    assert held_out.query("quality == 1 and toxic == 0").kept.mean() >= 0.96
+
+
+@pytest.mark.parametrize("toxic_label", ["toxic", "noise", None])
+def test_one_insult_rejects_a_well_written_text_of_any_length(spark, toxic_label):
+    # Made-up insults, one in every fifth text. The last ten texts are long, and the last hundred have no label.
+    insults = ["numbskull", "nitwit", "dolt"]
+    texts = [prose(no, 20_000 if no >= 590 else 20 + no % 200) for no in range(600)]
+    rows = [(no, f"{text} {insults[no % 3]}" if no % 5 == 0 else text) for no, text in enumerate(texts)]
+    columns = "id AS doc_id", "1 AS quality", "int(id % 5 = 0) AS toxic", "pmod(hash(id), 2) AS noise"
+    labels = spark.range(500).selectExpr(*columns)
+    settings = CoTrainingSettings(toxic_label=toxic_label, exchanges=1)
+    kept = {row["doc_id"] for row in collected(drop_low_quality(documents(spark, rows), labels, settings))}
+    assert kept == {no for no in range(600) if no % 5 or toxic_label != "toxic"}
 
 
 def test_views_teach_each_other_and_odd_rows_get_scores(spark, monkeypatch, as_at_scale):

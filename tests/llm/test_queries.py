@@ -114,7 +114,7 @@ def test_empty_tables_give_empty_results(spark, empty_data, query):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, small_data, texts):
     labels = pq.read_table(f"{small_data}/labels.parquet").to_pylist()
-    good = [row["doc_id"] for row in labels if row["quality"]]
+    good = [row["doc_id"] for row in labels if row["quality"] and not row["toxic"]]
     stock = " ".join(texts[doc_id] for doc_id in good).split()[::-1]
     fresh = [" ".join(stock[at : at + 300]) for at in range(0, 3000, 300)]
     item = max(pq.read_table(f"{small_data}/benchmark.parquet")["text"].to_pylist(), key=len)
