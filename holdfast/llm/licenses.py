@@ -43,17 +43,19 @@ TEMPLATES = (
     ("reserved", "All rights reserved"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+# A line break, unless it merely wraps a long line in the middle of a sentence.
+BLOCK_BREAK = r"\n(?<![^\n]{50}[\p{L},]\r?\n)"
 _NOTICES = "array<struct<block_no: int, label: string, containment: double>>"
 
 
 @dataclass(frozen=True)
 class LicenseSettings:
-    """``templates`` are pairs of label and text. Blocks are lines, unless another separator pattern is given."""
+    """``templates`` are pairs of label and text. ``block_separator`` is the pattern between blocks."""
 
     templates: Sequence[tuple[str, str]] = TEMPLATES
     phrases: Mapping[str, str] = field(default_factory=PHRASES.copy)
     threshold: float = 0.8
-    block_separator: str = "\n"
+    block_separator: str = BLOCK_BREAK
 
 
 def scan_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings()) -> DataFrame:
@@ -61,19 +63,21 @@ def scan_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings()
 
     A mention is the ``word_no`` where a phrase starts, with its label. A notice is a block with the
     label and containment of a template that it matches, unless another template explains the same
-    words better or explains more. Null and empty texts have no words and give empty lists. Repeated
-    rows get the same answer.
+    words better or explains more. A block is a line, or the lines over which a sentence is wrapped.
+    Null and empty texts have no words and give empty lists. Repeated rows get the same answer.
     """
     texts = docs.select(digest(text_bytes()).alias("digest"), "text")
     blocks = texts.select("digest", F.posexplode(F.split("text", settings.block_separator)).alias("block_no", "block"))
     notices = store(_best_matches(match_templates(blocks, settings)), "license-notices")
-    marked, found = attach(docs, notices, digest=digest(text_bytes()))
-    marked, words = computed_once(marked, words_of(F.col("text")))
-    marked, mentions = computed_once(marked, _mentions(F.col(words), settings.phrases))
-    own_notices = F.coalesce(F.col(found)["notices"], F.array().cast(_NOTICES))
-    labels = F.array_sort(F.array_union(F.col(mentions)["label"], own_notices["label"]))
-    added = {"n_words": F.size(words).cast("long"), "mentions": F.col(mentions), "notices": own_notices}
-    return marked.withColumns({**added, "licenses": labels}).drop(found, words, mentions)
+    # The texts are read to the end before the join, so that it shuffles them only for a caller who keeps them.
+    marked, words = computed_once(docs, words_of(F.col("text")))
+    n_words, mentions = F.size(words).cast("long"), _mentions(F.col(words), settings.phrases)
+    marked, summary = computed_once(marked, F.struct(n_words.alias("n_words"), mentions.alias("mentions")))
+    marked, found = attach(marked.drop(words), notices, digest=digest(text_bytes()))
+    added = {name: F.col(summary)[name] for name in ("n_words", "mentions")}
+    added["notices"] = F.coalesce(F.col(found)["notices"], F.array().cast(_NOTICES))
+    added["licenses"] = F.array_sort(F.array_union(added["mentions"]["label"], added["notices"]["label"]))
+    return marked.withColumns(added).drop(found, summary)
 
 
 def match_templates(blocks: DataFrame, settings: LicenseSettings = LicenseSettings()) -> DataFrame:

@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts are made up."""
 
+import io
 import random
 import re
 import string
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +71,15 @@ def collected(df: DataFrame) -> list[dict]:
     return rows
 
 
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The columns that enter the shuffles of a plan, which must have some."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert inputs
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def components(size: int, links) -> list[int]:
     """A number for each of ``size`` items that is equal exactly for connected ones."""
     label = list(range(size))

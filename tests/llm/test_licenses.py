@@ -5,8 +5,9 @@ import random
 import pytest
 
 from holdfast.llm.licenses import TEMPLATES, LicenseSettings, match_templates, scan_licenses
+from holdfast.llm.queries import license_labels
 from holdfast.session import small_table
-from tests.llm.corpus import collected, documents, odd_documents, prose, words
+from tests.llm.corpus import collected, documents, odd_documents, prose, shuffled_columns, words
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -29,6 +30,24 @@ def test_filters_lose_no_match(spark, threshold):
     assert len(expected) > 100
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_a_notice_wrapped_over_lines_is_one_block(spark, line_break):
+    lines = [
+        "# Copyright of the made-up authors.",
+        "# Redistribution and use in source and binary forms, with",
+        "# or without modification, are permitted.",
+        "# Every other file of this folder was written by students under the",
+        "",
+        "# MIT staff paid the license fee.",
+    ]
+    [row] = collected(scan_licenses(documents(spark, [(1, line_break.join(lines))])))
+    assert row["notices"] == [{"block_no": 1, "label": "bsd", "containment": 1.0}]
+
+
+def test_texts_are_not_shuffled_for_their_labels(spark, small_data, as_at_scale):
+    assert "text" not in shuffled_columns(license_labels(spark, small_data))
+
+
 def test_phrases_and_notices(spark, as_at_scale):
     cases = {
         "Intro.\nLicensed under CC BY-NC 4.0.": (["cc-by", "cc-by-nc"], [3]),
