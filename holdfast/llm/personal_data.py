@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.frames import attach, store
 from holdfast.llm.logistic import fit_logistic, sigmoid
 from holdfast.llm.personal_data_kinds import IMPERSONAL_CUES, KINDS, Kind
-from holdfast.llm.text import digest, text_bytes
+from holdfast.llm.text import digest, text_bytes, with_text
 
 AGAINST, ABSTAIN, FOR = range(3)
 LABELERS = ("check", "layout", "gazetteer", "cue", "boundary")
@@ -49,6 +49,34 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     of different kinds may overlap. Null and empty texts give an empty list. Copies of a text count
     once in training and get the same spans.
     """
+    marked, name = _with_spans(docs, threshold)
+    return marked.withColumn("personal_data", F.coalesce(F.col(name)["spans"], F.array().cast(_SPANS))).drop(name)
+
+
+def redact_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The same rows and columns, with a mark such as ``<email>`` for each span of :func:`find_personal_data`.
+
+    Overlapping spans become one mark, named after the first. A text without spans, null included,
+    stays as it is.
+    """
+
+    def cover(done: Column, span: Column) -> Column:
+        gap = F.substr("text", done["end"] + 1, span["start"] - done["end"])
+        mark = F.when(span["start"] >= done["end"], F.concat(gap, F.lit("<"), span["kind"], F.lit(">")))
+        end = F.greatest(done["end"], span["end"])
+        return F.struct(F.concat_ws("", done["text"], mark).alias("text"), end.alias("end"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr("text", done["end"] + 1))
+
+    marked, name = _with_spans(docs, threshold)
+    spans = F.sort_array(F.expr(f"transform({name}.spans, span -> struct(span.start, span.end, span.kind))"))
+    nothing = F.expr("named_struct('text', '', 'end', 0L)")
+    return with_text(marked, F.coalesce(F.aggregate(spans, nothing, cover, finish), "text")).drop(name)
+
+
+def _with_spans(docs: DataFrame, threshold: float) -> tuple[DataFrame, str]:
+    """Attach its ``spans`` to every document that has any."""
     candidates = store(candidate_spans(docs), "candidate-spans").rows
     scored = candidates.withColumn("probability", _probability(fit_span_models(candidates)))
     found = scored.where(F.col("certain") | (F.col("probability") >= threshold))
@@ -56,8 +84,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     spans = found.groupBy("digest").agg(F.sort_array(F.collect_list(span))["span"].alias("spans"))
     inside_certain = "exists(spans, other -> other.certain AND other.start <= one.start AND one.end <= other.end)"
     distinct = spans.selectExpr("digest", f"filter(spans, one -> one.certain OR NOT {inside_certain}) AS spans")
-    marked, name = attach(docs, store(distinct, "personal-data"), digest=digest(text_bytes()))
-    return marked.withColumn("personal_data", F.coalesce(F.col(name)["spans"], F.array().cast(_SPANS))).drop(name)
+    return attach(docs, store(distinct, "personal-data"), digest=digest(text_bytes()))
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
