@@ -1,19 +1,14 @@
 """Keeping customer tables current from arriving files and updates."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.customer_files import CustomerFiles, set_malformed_aside
-from holdfast.operators.joins import lookup_join
 from holdfast.plans.ingestion import CustomerStore
 from holdfast.schema import CUSTOMER_TYPES, FILE_LINES, UPDATES, ddl
-from holdfast.session import concurrently
 from holdfast.sources.tables import stored_customers
 from holdfast.sources.text_lines import FILE_ID, SourceFormat, number_lines, with_file_position
-from holdfast.streaming.runtime import ALL_FILES, CATCH_UP, GrowingTable, Pace, arriving, start
+from holdfast.streaming.file_loader import FileLoader
+from holdfast.streaming.runtime import CATCH_UP, GrowingTable, Pace, arriving, start
 
 
 def stream_files(
@@ -24,32 +19,19 @@ def stream_files(
     loose_headers: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Load CSV customer files into a growing table as they land, each file exactly once.
+    """Load CSV customer files into a growing table as they land, each line exactly once.
 
-    All lines of a file must arrive together. Appends to ``customers``, ``quarantine`` and
-    ``loaded_files``; the last is how a file that is delivered again is recognized.
+    A file may be delivered again, or in pieces and in any order, so a backlog can be cut anywhere.
+    The tables below ``output`` are those of :class:`FileLoader`.
     """
     if source_format == "csv":
         stream = with_file_position(arriving(spark, source, "value string", pace, "text"))
     else:
-        # The lines of one file may lie in several Parquet files, so increments take all that has arrived.
-        stream = arriving(spark, source, FILE_LINES, replace(pace, files_per_increment=ALL_FILES))
-    customers = GrowingTable(spark, f"{output}/customers")
-    quarantine = GrowingTable(spark, f"{output}/quarantine")
-    loaded_files = GrowingTable(spark, f"{output}/loaded_files")
+        stream = arriving(spark, source, FILE_LINES, pace)
+    loader = FileLoader(spark, output, source_format, loose_headers)
 
     def load(increment: DataFrame, number: int) -> None:
-        lines = number_lines(increment) if source_format == "csv" else increment
-        delivered = lines.where("line_no = 0").select("file_id")
-        known = loaded_files.read(FILE_ID[source_format], before=number)
-        customer_files = CustomerFiles(_without_repeated_files(lines, delivered, known), loose_headers)
-        records, malformed = set_malformed_aside(customer_files.parsed_lines().drop("in_header"))
-        concurrently(
-            spark,
-            lambda: customers.append(records, number),
-            lambda: quarantine.append(malformed, number),
-            lambda: loaded_files.append(delivered, number),
-        )
+        loader.load(number_lines(increment) if source_format == "csv" else increment, number)
 
     return start(stream, load, output, pace)
 
@@ -76,17 +58,3 @@ def stream_updates(
 def read_current_customers(spark: SparkSession, output: str) -> DataFrame:
     """One row per customer, with the id of the update that last changed it."""
     return stored_customers(spark, f"{output}/customers").read().drop("exported_at")
-
-
-def _without_repeated_files(lines: DataFrame, delivered: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop known files and second copies. Repeats are rare, so the lines are shuffled only if there is one."""
-    sightings = delivered.withColumn("is_known", F.lit(False)).union(known.withColumn("is_known", F.lit(True)))
-    repeated = (
-        sightings.groupBy("file_id")
-        .agg(F.expr("any(is_known) AS is_known"), F.expr("count(*) > 1 AND NOT every(is_known) AS is_repeat"))
-        .where("is_repeat")
-    )
-    if repeated.isEmpty():
-        return lines
-    marked = lookup_join(lines, repeated, "file_id", "left")
-    return marked.where("is_known IS NOT TRUE").select(lines.columns).distinct()

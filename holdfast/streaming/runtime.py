@@ -34,7 +34,6 @@ class Pace:
 
 
 CATCH_UP = Pace()
-ALL_FILES = 2**31 - 1
 
 
 def arriving(spark: SparkSession, location: str, schema: str, pace: Pace, file_format: str = "parquet") -> DataFrame:
@@ -83,6 +82,10 @@ class GrowingTable:
 
     def read(self, schema: str, before: int | None = None) -> DataFrame:
         """The rows of all increments, or of those ``before`` a given one; none if nothing has arrived yet."""
+        return self.with_increments(schema, before).drop("increment")
+
+    def with_increments(self, schema: str, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read`, each with the number of its ``increment``."""
         reader = self.spark.read.schema(f"{schema}, increment bigint")
         stored = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
-        return (stored if before is None else stored.where(f"increment < {before}")).drop("increment")
+        return stored if before is None else stored.where(f"increment < {before}")

@@ -14,9 +14,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.errors import MissingModelError
+from holdfast.operators.joins import BROADCAST_SETTING
 from holdfast.queries import ingestion, serving, streams
 from holdfast.queries.data_folder import path
-from holdfast.schema import BILLING_EXPORT, REQUESTS
+from holdfast.schema import BILLING_EXPORT, FILE_LINES, REQUESTS
 from holdfast.session import default_settings
 from holdfast.sources.reports import read_report
 from holdfast.streaming import answers, customers, risk, runtime
@@ -176,6 +177,36 @@ def test_csv_files_are_loaded_as_they_land_whatever_their_timestamp(spark, tmp_p
     assert spark.read.parquet(f"{output}/quarantine").select("line_no", "line").collect() == [(1, "1,2,3")]
 
 
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_SETTING: "-1"}], ids=["broadcast", "shuffled"])
+def test_a_backlog_of_lines_may_be_cut_anywhere(spark, tmp_path, output, settings):
+    texts = {
+        1: ["customer_id,tenure", "a,1", "b,2,surplus", "", "c,3"],
+        2: ["tenure,customer_id", "4,d", "5,e"],
+        3: ["customer_id", "f"],
+        4: ["a header that never arrives", "g"],
+    }
+    pieces = [
+        [(1, 1), (1, 2), (2, 0), (2, 1), (2, 1), (4, 1)],
+        [(1, 0), (1, 1), (1, 3), (3, 0), (3, 1)],
+        [(1, 2), (1, 4), (2, 0), (2, 1), (2, 2)],
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, piece in enumerate(pieces):
+        rows = [{"file_id": file_id, "line_no": no, "line": texts[file_id][no]} for file_id, no in piece]
+        pq.write_table(pa.Table.from_pylist(rows), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
+    with default_settings(spark, settings):
+        query = customers.stream_files(spark, str(inbox), output, "lines", pace=Pace(files_per_increment=1))
+        query.awaitTermination()
+
+    loaded = spark.read.parquet(f"{output}/customers").select("customer_id", "tenure", "increment")
+    assert sorted(loaded.collect()) == [("a", 1, 1), ("c", 3, 2), ("d", 4, 0), ("e", 5, 2), ("f", None, 1)]
+    assert spark.read.parquet(f"{output}/quarantine").select("file_id", "line_no").collect() == [(1, 2)]
+    assert sorted(row.file_id for row in spark.read.parquet(f"{output}/loaded_files").collect()) == [1, 2, 3]
+    assert (4, 1, "g") in runtime.GrowingTable(spark, f"{output}/early_lines").read(FILE_LINES).collect()
+
+
 def test_no_alert_is_raised_when_nobody_is_worth_retaining(spark, small_data, tmp_path, output):
     all_gone = add_file([customer("a", churn="Yes")], BILLING_EXPORT, tmp_path / "customers")
     requests, model = path(small_data, "score_requests"), path(small_data, "churn_model")
