@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import GOLDEN, mix, offsets, owners, ranges, runs, shared_counts, smallest_connected, sums
-from holdfast.llm.frames import Stored, attach, spare_name, store
+from holdfast.llm.frames import Stored, attach, computed_once, store
 from holdfast.llm.linking import compare_blocks, connected_components, with_component
 from holdfast.llm.text import Texts, digest, spaced_words, text_blocks, text_bytes
 
@@ -59,9 +59,12 @@ def mark_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Keep exactly one row of each class of :func:`mark_near_duplicates`, even if that row is repeated."""
     marked, found = _with_class(docs, settings)
-    key = spare_name(marked, "leader")
-    leaders = marked.where(_leads_class(F.col(found))).withColumn(key, F.col(found)["digest"]).dropDuplicates([key])
-    return marked.where(F.col(found).isNull()).union(leaders.drop(key)).drop(found)
+    copies, alone = F.col(found), F.lit(b"")
+    # Filters on this key cannot move into the join, so both halves of the union share one shuffle of the texts.
+    keyed, key = computed_once(marked, F.when(copies.isNull(), alone).when(_leads_class(copies), copies["digest"]))
+    keyed = keyed.drop(found)
+    leaders = keyed.where(F.col(key) != alone).dropDuplicates([key])
+    return keyed.where(F.col(key) == alone).union(leaders).drop(key)
 
 
 def _leads_class(copies: Column) -> Column:
