@@ -9,12 +9,13 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import attach, computed_once, store
-from holdfast.llm.text import digest, spaced_words, text_bytes, words_of
+from holdfast.llm.text import GAP, WORD, digest, spaced_words, text_bytes, words_of
 
 # Phrases that name a license wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -69,9 +70,12 @@ def scan_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings()
     texts = docs.select(digest(text_bytes()).alias("digest"), "text")
     blocks = texts.select("digest", F.posexplode(F.split("text", settings.block_separator)).alias("block_no", "block"))
     notices = store(_best_matches(match_templates(blocks, settings)), "license-notices")
+    text = F.coalesce("text", F.lit(""))
+    any_phrase = "(?i)" + "|".join(f"[{GAP}]+".join(_words(phrase)) for phrase in settings.phrases)
     # The texts are read to the end before the join, so that it shuffles them only for a caller who keeps them.
-    marked, words = computed_once(docs, words_of(F.col("text")))
-    n_words, mentions = F.size(words).cast("long"), _mentions(F.col(words), settings.phrases)
+    marked, words = computed_once(docs, F.when(text.rlike(any_phrase), words_of(text)))
+    n_words = F.regexp_count(text, F.lit(WORD)).cast("long")
+    mentions = _mentions(F.col(words), settings.phrases)
     marked, summary = computed_once(marked, F.struct(n_words.alias("n_words"), mentions.alias("mentions")))
     marked, found = attach(marked.drop(words), notices, digest=digest(text_bytes()))
     added = {name: F.col(summary)[name] for name in ("n_words", "mentions")}
@@ -88,8 +92,7 @@ def match_templates(blocks: DataFrame, settings: LicenseSettings = LicenseSettin
     """
     spark, templates = blocks.sparkSession, [(label, set(_words(text))) for label, text in settings.templates]
     vocabulary = sorted(set().union(*(words for _, words in templates)))
-    known = F.array_distinct(F.filter(words_of(F.col("block")), lambda word: word.isin(vocabulary)))
-    sets, name = computed_once(blocks, known)
+    sets, name = computed_once(blocks, _words_among(F.col("block"), vocabulary))
     sets = sets.select("digest", "block_no", F.col(name).alias("words"))
     sets = store(sets.where("size(words) > 0"), "block-words").rows
 
@@ -121,6 +124,17 @@ def _words(text: str) -> list[str]:
     return [word.decode() for word in spaced_words(text.encode()).split()]
 
 
+def _words_among(text: Column, vocabulary: list[str]) -> Column:
+    """The distinct words of a text that a sorted ``vocabulary`` has.
+
+    No other word is copied or lower-cased: the pattern's own case folding covers exactly A to Z.
+    """
+    by_initial = groupby(vocabulary, key=lambda word: word[0])
+    choices = "|".join(f"{initial}(?:{'|'.join(word[1:] for word in words)})" for initial, words in by_initial)
+    found = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"[{GAP}]((?i:{choices}))(?![^{GAP}])"), 1)
+    return F.array_distinct(words_of(F.array_join(F.array_distinct(found), " ")))
+
+
 def _prefix_index(templates: list[tuple[str, set[str]]], rank: dict[str, int], threshold: float) -> list[dict]:
     """The rarest words of each template: so many that a block without any of them cannot reach the threshold."""
     index = []

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import blocks, mix, offsets, ranges, sums
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The characters between words, one by one: Spark matches such a class many times faster than one of several ranges.
+GAP = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{GAP}]+"
 # Lower-cases A to Z and turns every byte outside words into a space.
 _TO_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # Tasks work on this much text at a time, and count every text as somewhat longer than it is.

@@ -65,3 +65,13 @@ def test_phrases_and_notices(spark, as_at_scale):
     assert [row["notices"] for row in scanned if row["doc_id"] == 2] == [
         [{"block_no": 0, "label": "apache-2.0", "containment": 7 / 8}]
     ]
+
+
+def test_only_a_to_z_are_folded_and_only_whole_words_count(spark):
+    settings = LicenseSettings(templates=[("own", "kept été")], phrases={"kept été": "named"})
+    matching = ["KEPT_éTé", "😀 Kept--été."]
+    others = ["\N{KELVIN SIGN}ept été", "kept ÉTÉ", "😀kept été", "kept étés", "unkept été"]
+    found = collected(scan_licenses(documents(spark, list(enumerate(matching + others))), settings))
+    for row in found:
+        assert row["licenses"] == (["named", "own"] if row["text"] in matching else [])
+        assert row["n_words"] == len(words(row["text"]))
